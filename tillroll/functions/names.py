@@ -67,11 +67,13 @@ def _loose(text: str | None) -> str | None:
     return _WHITE_RUN.sub(" ", stripped).strip(" ")
 
 
-@pandas_udf("string")
-def _loose_udf(names: pd.Series) -> pd.Series:
+def _loose_series(names: pd.Series) -> pd.Series:
     return names.map(_loose, na_action="ignore")
 
 
+_LOOSE_UDF = []  # built on first use: a pandas UDF needs an active SparkContext
+
+
 def loose_form(c: Column) -> Column:
     """Case-folded spelling with combining marks removed and white space runs collapsed.
 
@@ -79,4 +81,6 @@ def loose_form(c: Column) -> Column:
     accents; every run of Unicode white space (tabs, no-break spaces) becomes one space and
     outer spaces go. Apply it to distinct spellings, not to every fact row.
     """
-    return _loose_udf(c)
+    if not _LOOSE_UDF:
+        _LOOSE_UDF.append(pandas_udf(_loose_series, "string"))
+    return _LOOSE_UDF[0](c)
