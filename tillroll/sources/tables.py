@@ -22,6 +22,13 @@ VERSION_PREFIX = "v-"
 COMMIT_MARKER = "_SUCCESS"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the input table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(path_join(data_dir, f"{name}.parquet"))
