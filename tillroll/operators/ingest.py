@@ -18,6 +18,8 @@ AQE broadcasts back to the lines, so a large file never becomes one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +33,19 @@ from tillroll.functions.parsing import (
 from tillroll.sources.csv import SALES_HEADER_LINE
 
 RAW_FIELDS = ["transaction_id", "customer_name", "product_name", "quantity", "price", "sale_date"]
+LINE_COLUMNS = ["source_file", "line_no", *RAW_FIELDS, "field_count"]
 FACT_COLUMNS = ["transaction_id", "source_file", "customer_name", "product_name", "quantity", "price", "sale_date"]
 NAME_LIMIT = 255
 
 
 def distinct_lines(feed_rows: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no); replayed copies are identical, so any one is kept."""
-    return feed_rows.dropDuplicates(["source_file", "line_no"])
+    """One row per (source_file, line_no).
+
+    Replayed copies of a line are identical in every field, so a plain ``distinct`` keeps
+    one per line; it runs as a hash aggregation with partial de-duplication before the
+    shuffle, cheaper than the sort-based ``dropDuplicates``.
+    """
+    return feed_rows.select(*LINE_COLUMNS).distinct()
 
 
 def type_fields(lines: DataFrame) -> DataFrame:
@@ -107,40 +115,59 @@ def duplicate_transaction_keys(feed_rows: DataFrame) -> DataFrame:
     )
 
 
-def assess_feed(feed_rows: DataFrame, feed_files: DataFrame) -> DataFrame:
+def typed_lines(feed_rows: DataFrame) -> DataFrame:
+    """Distinct feed lines with typed fields, reject_reason and the ``_too_long`` flag."""
+    lines = type_fields(distinct_lines(feed_rows))
+    accepted = F.col("reject_reason").isNull()
+    too_long = accepted & (
+        (F.length("t_customer_name") > NAME_LIMIT) | (F.length("t_product_name") > NAME_LIMIT)
+    )
+    return lines.withColumn("_too_long", F.coalesce(too_long, F.lit(False)))
+
+
+def assess_feed(
+    feed_rows: DataFrame,
+    feed_files: DataFrame,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Every distinct feed line with its typed fields and load outcome.
 
     Columns: the raw line (source_file, line_no, six raw fields, field_count), typed
     fields ``t_*``, reject_reason, ``reason`` (NULL when the line loads, else the first of
     unknown_file, bad_header, the line's reject_reason, too_long, duplicate_id,
     file_failed), ``loaded``, and the file's ``landed_at``, ``producer``, ``file_failure``.
+
+    The typed lines feed three branches (the lines themselves, repeated ids, files with
+    long names). ``keep`` may materialise them once, for example by writing them to a
+    table store, so the feed is de-duplicated and typed once. The two side branches are
+    small, one row per repeated id or offending file, and are joined back by broadcast.
     """
-    lines = type_fields(distinct_lines(feed_rows))
+    lines = typed_lines(feed_rows)
+    if keep is not None:
+        lines = keep(lines)
     accepted = F.col("reject_reason").isNull()
-    too_long = accepted & (
-        (F.length("t_customer_name") > NAME_LIMIT) | (F.length("t_product_name") > NAME_LIMIT)
-    )
-    lines = lines.withColumn("_too_long", F.coalesce(too_long, F.lit(False)))
-
-    id_counts = (
+    repeated = (
         lines.where(accepted)
         .groupBy("source_file", "t_transaction_id")
         .agg(F.count(F.lit(1)).alias("_id_lines"))
+        .where(F.col("_id_lines") > 1)
+        .select("source_file", "t_transaction_id", F.lit(True).alias("_dup"))
     )
-    lines = lines.join(id_counts, ["source_file", "t_transaction_id"], "left").withColumn(
-        "_dup", F.coalesce(F.col("_id_lines") > 1, F.lit(False)) & accepted
-    )
-    per_file = lines.groupBy("source_file").agg(
-        F.max(F.col("_dup").cast("int")).alias("_file_dup"),
-        F.max(F.col("_too_long").cast("int")).alias("_file_long"),
-    )
+    dup_files = repeated.select("source_file", F.lit(1).alias("_file_dup")).distinct()
+    long_files = lines.where(F.col("_too_long")).select("source_file", F.lit(1).alias("_file_long")).distinct()
     files = feed_files.select(
         F.col("file_name").alias("source_file"),
         (F.col("header_line") == F.lit(SALES_HEADER_LINE)).alias("_header_ok"),
         "landed_at",
         "producer",
     )
-    judged = lines.join(per_file, "source_file", "left").join(files, "source_file", "left")
+    judged = (
+        lines.join(repeated, ["source_file", "t_transaction_id"], "left")
+        .join(dup_files, "source_file", "left")
+        .join(long_files, "source_file", "left")
+        .join(files, "source_file", "left")
+        .withColumn("_dup", F.coalesce(F.col("_dup"), F.lit(False)) & accepted)
+    )
     known = F.col("_header_ok").isNotNull()
     file_failure = (
         F.when(~F.col("_header_ok"), "bad_header")

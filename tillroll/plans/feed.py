@@ -100,8 +100,7 @@ def incremental_feed_load(
 def upsert_fact_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the loaded feed into the stored fact table by transaction key."""
     inputs = Inputs(spark, data_dir)
-    new_rows = ingest.loaded_rows(ingest.assess_feed(inputs.feed_rows, inputs.feed_files))
-    result = pipeline.upsert_fact_by_key(
-        _state_store(spark, "upsert_fact_by_key", data_dir), inputs.transactions, new_rows, _now()
-    )
+    state = _state_store(spark, "upsert_fact_by_key", data_dir)
+    new_rows = state.write(ingest.loaded_rows(ingest.assess_feed(inputs.feed_rows, inputs.feed_files)), "feed_loaded")
+    result = pipeline.upsert_fact_by_key(state, inputs.transactions, new_rows, _now())
     return result.table.drop("created_at")

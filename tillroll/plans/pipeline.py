@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,10 @@ def load_sales_feed(
     (``feed_file_report``) are all cut from it, so the feed is typed and judged once. The
     fact table is written last, stamped with ``run_time``.
     """
-    assessed = store.write(ingest.assess_feed(feed_rows, feed_files), "feed_assessment")
+    assessed = store.write(
+        ingest.assess_feed(feed_rows, feed_files, keep=lambda lines: store.write(lines, "feed_lines")),
+        "feed_assessment",
+    )
     report = store.write(ingest.file_load_report(assessed, feed_rows, feed_files), "feed_file_report")
     store.write(ingest.quarantined_lines(assessed), "feed_quarantine")
     fact = ingest.loaded_rows(assessed).withColumn("created_at", F.lit(run_time).cast("timestamp"))
@@ -203,10 +207,15 @@ def upsert_fact_by_key(
         action.alias("merge_action"),
         F.when(action.isin("insert", "update"), ts).otherwise(F.col("o.created_at")).alias("created_at"),
     )
-    inserts = with_dense_ids(
-        merged.where(F.col("merge_action") == "insert").drop("id"), key, name="id",
-        start=max_id(fact, "id") + F.lit(1),
-    )
-    out = merged.where(F.col("merge_action") != "insert").unionByName(inserts.select(*merged.columns))
-    written = store.write(out, fact_table)
+    # Both branches below read the merge; keep it rather than join twice.
+    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        inserts = with_dense_ids(
+            merged.where(F.col("merge_action") == "insert").drop("id"), key, name="id",
+            start=max_id(fact, "id") + F.lit(1),
+        )
+        out = merged.where(F.col("merge_action") != "insert").unionByName(inserts.select(*merged.columns))
+        written = store.write(out, fact_table)
+    finally:
+        merged.unpersist()
     return JobResult(written, {})
