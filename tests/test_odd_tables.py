@@ -45,7 +45,7 @@ def test_load_covers_every_line_once(odd):
     loaded = ingest.loaded_rows(assessed)
     assert loaded.count() + ingest.quarantined_lines(assessed).count() == lines
     assert loaded.select("transaction_id", "source_file").distinct().count() == loaded.count()
-    report = ingest.file_load_report(assessed, odd.feed_rows, odd.feed_files)
+    report = ingest.file_load_report(assessed, odd.feed_files)
     assert report.agg(F.sum("lines_loaded")).collect()[0][0] == loaded.count()
 
 

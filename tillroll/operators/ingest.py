@@ -38,13 +38,16 @@ FACT_COLUMNS = ["transaction_id", "source_file", "customer_name", "product_name"
 NAME_LIMIT = 255
 
 
-def distinct_lines(feed_rows: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no).
+def distinct_lines(feed_rows: DataFrame, with_copies: bool = False) -> DataFrame:
+    """One row per (source_file, line_no); with ``with_copies`` also ``copies``, its row count.
 
-    Replayed copies of a line are identical in every field, so a plain ``distinct`` keeps
-    one per line; it runs as a hash aggregation with partial de-duplication before the
-    shuffle, cheaper than the sort-based ``dropDuplicates``.
+    Replayed copies of a line are identical in every field, so grouping on all fields
+    keeps one row per line. It runs as a hash aggregation with partial aggregation before
+    the shuffle, cheaper than the sort-based ``dropDuplicates``, and counts the copies in
+    the same pass.
     """
+    if with_copies:
+        return feed_rows.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return feed_rows.select(*LINE_COLUMNS).distinct()
 
 
@@ -117,7 +120,7 @@ def duplicate_transaction_keys(feed_rows: DataFrame) -> DataFrame:
 
 def typed_lines(feed_rows: DataFrame) -> DataFrame:
     """Distinct feed lines with typed fields, reject_reason and the ``_too_long`` flag."""
-    lines = type_fields(distinct_lines(feed_rows))
+    lines = type_fields(distinct_lines(feed_rows, with_copies=True))
     accepted = F.col("reject_reason").isNull()
     too_long = accepted & (
         (F.length("t_customer_name") > NAME_LIMIT) | (F.length("t_product_name") > NAME_LIMIT)
@@ -190,6 +193,7 @@ def assess_feed(
         reason.isNull().alias("loaded"),
         "landed_at", "producer",
         file_failure.alias("file_failure"),
+        "copies",
     )
 
 
@@ -209,15 +213,15 @@ def quarantined_lines(assessed: DataFrame) -> DataFrame:
     )
 
 
-def file_load_report(assessed: DataFrame, feed_rows: DataFrame, feed_files: DataFrame) -> DataFrame:
+def file_load_report(assessed: DataFrame, feed_files: DataFrame) -> DataFrame:
     """One row per delivered file: lines read, replayed, loaded, rejected, status, failure."""
     per_file = assessed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines_read"),
         F.count(F.when(F.col("loaded"), 1)).alias("lines_loaded"),
         F.first("file_failure", ignorenulls=True).alias("_failure"),
+        F.sum("copies").alias("_rows"),
     )
-    raw = feed_rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("_rows"))
-    return file_report_from_counts(feed_files, per_file.join(raw, "source_file"))
+    return file_report_from_counts(feed_files, per_file)
 
 
 def file_report_from_counts(feed_files: DataFrame, counts: DataFrame) -> DataFrame:

@@ -54,9 +54,7 @@ def quarantine_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the per-file load report next to the loaded table."""
     inputs = Inputs(spark, data_dir)
-    report = ingest.file_load_report(
-        ingest.assess_feed(inputs.feed_rows, inputs.feed_files), inputs.feed_rows, inputs.feed_files
-    )
+    report = ingest.file_load_report(ingest.assess_feed(inputs.feed_rows, inputs.feed_files), inputs.feed_files)
     return store(spark).write(report, "feed_file_report")
 
 

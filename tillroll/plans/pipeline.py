@@ -48,7 +48,7 @@ def load_sales_feed(
         ingest.assess_feed(feed_rows, feed_files, keep=lambda lines: store.write(lines, "feed_lines")),
         "feed_assessment",
     )
-    report = store.write(ingest.file_load_report(assessed, feed_rows, feed_files), "feed_file_report")
+    report = store.write(ingest.file_load_report(assessed, feed_files), "feed_file_report")
     store.write(ingest.quarantined_lines(assessed), "feed_quarantine")
     fact = ingest.loaded_rows(assessed).withColumn("created_at", F.lit(run_time).cast("timestamp"))
     loaded = store.write(fact, fact_table)

@@ -239,9 +239,9 @@ class FeedBatchWriter:
             F.count(F.lit(1)).cast("long").alias("lines_read"),
             F.count(F.when(F.col("loaded"), 1)).cast("long").alias("lines_loaded"),
             F.first("file_failure", ignorenulls=True).alias("_failure"),
+            F.sum("copies").cast("long").alias("_rows"),
         )
-        raw = fresh.groupBy("source_file").agg(F.count(F.lit(1)).alias("_rows"))
-        out.write(per_file.join(raw, "source_file").unionByName(replays), "file_counts", batch_id)
+        out.write(per_file.unionByName(replays), "file_counts", batch_id)
 
         revenue = F.col("price") * F.col("quantity")
         product = fact.groupBy(standardize_name(F.col("product_name")).alias("product_name")).agg(
