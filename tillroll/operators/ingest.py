@@ -104,6 +104,23 @@ def coerce_feed_rows(feed_rows: DataFrame) -> DataFrame:
              "quantity", "price", "sale_date", "reject_reason")
 
 
+def split_rejects(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) lines of :func:`coerce_feed_rows` output, by reject_reason."""
+    accepted = typed.where(F.col("reject_reason").isNull())
+    rejected = typed.where(F.col("reject_reason").isNotNull())
+    return accepted, rejected
+
+
+def with_audit_columns(fact: DataFrame, run_time, default_source: str = "sales_data.csv") -> DataFrame:
+    """Default a missing ``source_file`` and stamp ``created_at`` with the run time."""
+    return fact.withColumns(
+        {
+            "source_file": F.coalesce(F.col("source_file"), F.lit(default_source)),
+            "created_at": F.lit(run_time).cast("timestamp"),
+        }
+    )
+
+
 def duplicate_transaction_keys(feed_rows: DataFrame) -> DataFrame:
     """(transaction_id, source_file) keys held by two or more distinct accepted lines."""
     accepted = coerce_feed_rows(feed_rows).where(F.col("reject_reason").isNull())

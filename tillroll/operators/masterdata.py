@@ -22,6 +22,24 @@ ENTITY_COLUMNS = {"customers": "customer_name", "products": "product_name"}
 KEY_COLUMNS = {"customers": "customer_key", "products": "product_key"}
 
 
+def distinct_names(tx: DataFrame, column: str) -> DataFrame:
+    """Distinct non-NULL raw spellings of ``column`` as ``original_name``."""
+    return tx.select(F.col(column).alias("original_name")).where(F.col("original_name").isNotNull()).distinct()
+
+
+def master_lookup(master: DataFrame, entity: str) -> DataFrame:
+    """A master projected for joining on the raw name.
+
+    Columns: ``<entity>_name``, ``standardized_<entity>_name``, ``<entity>_key`` with
+    ``entity`` 'customer' or 'product'.
+    """
+    return master.select(
+        F.col("original_name").alias(f"{entity}_name"),
+        F.col("standardized_name").alias(f"standardized_{entity}_name"),
+        F.col(f"{entity}_key"),
+    )
+
+
 def name_counts(tx: DataFrame) -> DataFrame:
     """Sales per raw customer spelling and per raw product spelling, NULL as one group.
 

@@ -119,6 +119,28 @@ def check_masters(customers: DataFrame, products: DataFrame, quality: DataFrame)
     )
 
 
+def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Key values occurring on more than one row, with their row count.
+
+    Rows with a NULL in any key column never conflict, as in a unique index.
+    """
+    return (
+        df.dropna(subset=keys)
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .where(F.col("row_count") > 1)
+    )
+
+
+def count_rows(frames: dict[str, DataFrame]) -> DataFrame:
+    """One row per named frame with its row count, from one union and one aggregation."""
+    tagged = None
+    for name, df in frames.items():
+        part = df.select(F.lit(name).alias("table_name"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    return tagged.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def domain_violations(tx: DataFrame) -> DataFrame:
     """(id, column_name, length) for each text value longer than its declared length.
 

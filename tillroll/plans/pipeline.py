@@ -50,7 +50,7 @@ def load_sales_feed(
     )
     report = store.write(ingest.file_load_report(assessed, feed_files), "feed_file_report")
     store.write(ingest.quarantined_lines(assessed), "feed_quarantine")
-    fact = ingest.loaded_rows(assessed).withColumn("created_at", F.lit(run_time).cast("timestamp"))
+    fact = ingest.with_audit_columns(ingest.loaded_rows(assessed), run_time)
     loaded = store.write(fact, fact_table)
     totals = report.agg(
         F.coalesce(F.sum("lines_read"), F.lit(0)).alias("lines_read"),

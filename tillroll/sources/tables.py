@@ -84,6 +84,10 @@ class TableStore:
         """The newest committed version of ``name``."""
         return self.spark.read.parquet(self.table_path(name))
 
+    def clear(self, name: str, schema) -> DataFrame:
+        """Publish an empty version of ``name`` with ``schema`` (a DDL string or StructType)."""
+        return self.write(self.spark.createDataFrame([], schema), name)
+
     def write(
         self,
         df: DataFrame,
