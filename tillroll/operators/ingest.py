@@ -265,7 +265,9 @@ def file_report_from_counts(feed_files: DataFrame, counts: DataFrame) -> DataFra
 def late_arrival_report(assessed: DataFrame) -> DataFrame:
     """Loaded lines by delay between sale day and the file's landing day (UTC)."""
     rows = assessed.where(F.col("loaded"))
-    delay = F.datediff(F.to_date("landed_at"), F.col("t_sale_date"))
+    # The UTC calendar day of the landing instant, whatever the session time zone.
+    landed_day = F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / 86400).cast("int"))
+    delay = F.datediff(landed_day, F.col("t_sale_date"))
     bucket = (
         F.when(F.col("t_sale_date").isNull(), "no_date")
         .when(delay < 0, "future")
