@@ -75,7 +75,11 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_feed_load(
-    spark: SparkSession, data_dir: str, since: datetime | None = None, files_per_commit: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime | None = None,
+    files_per_commit: int | None = None,
+    max_commits: int | None = None,
 ) -> DataFrame:
     """Apply files landed after ``since`` to the stored fact table; return its rows.
 
@@ -91,6 +95,7 @@ def incremental_feed_load(
         since,
         _now(),
         files_per_commit,
+        max_commits=max_commits,
     )
     return result.table.select(*ingest.FACT_COLUMNS)
 

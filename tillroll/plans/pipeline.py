@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import ingest, masterdata as md, quality as qc, revenue as rv
 from tillroll.operators.ids import max_id, with_dense_ids
-from tillroll.sources.tables import TableStore
+from tillroll.config import checkpoint_root, path_join
+from tillroll.sources.tables import TableStore, path_exists
 
 FACT_TABLE = "transactions"
 
@@ -115,11 +116,12 @@ def run_daily_sales_job(
     return JobResult(reports.table, {**load.counts, **masters.counts, **reports.counts})
 
 
-def _checkpoint_value(store: TableStore, name: str):
-    if not store.exists(name):
-        return None
-    row = store.read(name).collect()
-    return (row[0]["landed_at"], row[0]["file_name"]) if row else None
+FILE_BUCKETS = 64
+
+
+def _file_bucket(col: str = "source_file"):
+    """The fact-table bucket of a source file: all rows of one file share a bucket."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(FILE_BUCKETS)).cast("int")
 
 
 def incremental_feed_load(
@@ -130,48 +132,85 @@ def incremental_feed_load(
     since: datetime | None,
     run_time: datetime,
     files_per_commit: int | None = None,
-    fact_table: str = FACT_TABLE,
     checkpoint_table: str = "feed_checkpoint",
+    max_commits: int | None = None,
 ) -> JobResult:
-    """Apply files landed after a checkpoint to the fact table, file by file.
+    """Apply files landed after a checkpoint to a fact table bucketed by source file.
 
     A file that loads replaces every earlier row of its name; a failing file changes
-    nothing. Files are taken in (landed_at, file_name) order in commits of
-    ``files_per_commit`` files (all at once by default). Each commit writes a new fact
-    version, then records the last file applied in ``checkpoint_table``. A restart
-    resumes after that file; if it stopped between the two writes, the commit is applied
-    again, which replaces the same rows with the same content, so no file loads twice.
+    nothing and is reported in ``feed_file_report``. Files are taken in (landed_at,
+    file_name) order in commits of ``files_per_commit`` files (all at once by default).
+
+    The fact table lives at ``<store>/fact``, partitioned by ``file_bucket`` (a hash of
+    source_file), so a commit rewrites only the buckets of the files it replaces, with
+    dynamic partition overwrite; new files land in their buckets the same way. After the
+    buckets are written, the commit's last file and the highest id used are recorded in
+    ``checkpoint_table``. A restart resumes after that file. A commit interrupted half way
+    is applied again: replacing a file's rows is idempotent, so no file loads twice.
     Kept rows keep their id; new rows get ids above every id used so far.
+    ``max_commits`` stops after that many commits; the next run continues.
     """
-    fact = store.read(fact_table) if store.exists(fact_table) else store.write(initial_fact, fact_table)
-    resume = _checkpoint_value(store, checkpoint_table)
+    spark = store.spark
+    checkpoint_root(spark)
+    fact_path = path_join(store.root, "fact")
+    if not path_exists(spark, fact_path):
+        initial_fact.withColumn("file_bucket", _file_bucket()).write.partitionBy("file_bucket").parquet(fact_path)
+    resume = store.read(checkpoint_table).collect() if store.exists(checkpoint_table) else []
+    if resume:
+        last_landed, last_file, next_id = resume[0]["landed_at"], resume[0]["file_name"], resume[0]["next_id"]
+    else:
+        last_landed = last_file = None
+        next_id = spark.read.parquet(fact_path).agg(F.coalesce(F.max("id"), F.lit(0))).collect()[0][0] + 1
     files = feed_files
     if since is not None:
         files = files.where(F.col("landed_at") > F.lit(since).cast("timestamp"))
-    if resume is not None:
+    if last_landed is not None:
         files = files.where(
-            (F.col("landed_at") > F.lit(resume[0])) | ((F.col("landed_at") == F.lit(resume[0])) & (F.col("file_name") > F.lit(resume[1])))
+            (F.col("landed_at") > F.lit(last_landed))
+            | ((F.col("landed_at") == F.lit(last_landed)) & (F.col("file_name") > F.lit(last_file)))
         )
-    ordered = with_dense_ids(files, ["landed_at", "file_name"], name="_order", start=0)
     size = files_per_commit or (1 << 62)
+    ordered = with_dense_ids(files, ["landed_at", "file_name"], name="_order", start=0)
     ordered = store.write(ordered.withColumn("_commit", F.floor(F.col("_order") / size)), "_pending_files")
     commits = ordered.agg(F.max("_commit")).collect()[0][0]
     applied = 0
-    for commit in range(0 if commits is None else int(commits) + 1):
+    todo = 0 if commits is None else int(commits) + 1
+    if max_commits is not None:
+        todo = min(todo, max_commits)
+    for commit in range(todo):
         batch = ordered.where(F.col("_commit") == commit).drop("_order", "_commit")
         lines = feed_rows.join(batch.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
-        assessed = ingest.assess_feed(lines, batch)
-        new_rows = ingest.loaded_rows(assessed)
-        loading = new_rows.select("source_file").distinct()
-        kept = fact.join(loading, "source_file", "left_anti")
-        numbered = with_dense_ids(
-            new_rows, ["source_file", "transaction_id"], name="id", start=max_id(fact, "id") + F.lit(1)
-        ).withColumn("created_at", F.lit(run_time).cast("timestamp"))
-        fact = store.write(kept.unionByName(numbered.select(*fact.columns)), fact_table)
-        last = batch.orderBy(F.desc("landed_at"), F.desc("file_name")).limit(1).select("landed_at", "file_name")
-        store.write(last, checkpoint_table)
+        assessed = store.write(ingest.assess_feed(lines, batch), "_commit_assessment")
+        store.write(ingest.file_load_report(assessed, batch), "feed_file_report")
+        new_rows = ingest.loaded_rows(assessed).withColumn("file_bucket", _file_bucket())
+        loading = new_rows.select("source_file", "file_bucket").distinct()
+        # One small int per touched bucket: the driver uses them to prune the fact scan.
+        buckets = [r[0] for r in loading.select("file_bucket").distinct().collect()]
+        if buckets:
+            fact = spark.read.parquet(fact_path)
+            kept = fact.where(F.col("file_bucket").isin(buckets)).join(
+                loading.select("source_file"), "source_file", "left_anti"
+            )
+            numbered = with_dense_ids(
+                new_rows, ["source_file", "transaction_id"], name="id", start=next_id
+            ).withColumn("created_at", F.lit(run_time).cast("timestamp"))
+            replacement = kept.unionByName(numbered.select(*fact.columns)).checkpoint()
+            (
+                replacement.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("file_bucket")
+                .parquet(fact_path)
+            )
+            next_id += new_rows.count()
+        last = batch.orderBy(F.desc("landed_at"), F.desc("file_name")).limit(1).collect()[0]
+        store.write(
+            spark.createDataFrame(
+                [(last["landed_at"], last["file_name"], next_id)], "landed_at timestamp, file_name string, next_id long"
+            ),
+            checkpoint_table,
+        )
         applied += 1
-    return JobResult(fact, {"commits": applied})
+    return JobResult(spark.read.parquet(fact_path).drop("file_bucket"), {"commits": applied})
 
 
 def upsert_fact_by_key(

@@ -391,3 +391,10 @@ pairs AS (SELECT x.std_product AS product_a, y.std_product AS product_b, count(*
   GROUP BY 1, 2)
 SELECT product_a, product_b, support, CAST(support AS DOUBLE) / n AS confidence
 FROM pairs JOIN single ON single.std_product = pairs.product_a WHERE support >= 20"""
+
+INCREMENTAL_FEED_LOAD = f"""WITH {ASSESSED}, loaded AS (
+  SELECT t_tid AS transaction_id, source_file, t_cust AS customer_name, t_prod AS product_name,
+         t_qty AS quantity, t_price AS price, t_date AS sale_date FROM assessed WHERE reason IS NULL)
+SELECT transaction_id, source_file, customer_name, product_name, quantity, price, sale_date FROM store_transactions
+WHERE source_file NOT IN (SELECT source_file FROM loaded)
+UNION ALL SELECT * FROM loaded"""
