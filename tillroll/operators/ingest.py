@@ -284,6 +284,28 @@ def late_arrival_report(assessed: DataFrame) -> DataFrame:
     )
 
 
+def store_monthly_sales(assessed: DataFrame) -> DataFrame:
+    """Loaded lines, units and revenue per store (producer) and calendar month of sale.
+
+    Shows each store's contribution over time and makes gaps in a store's deliveries
+    visible; undated lines fall in a NULL month.
+    """
+    revenue = F.col("t_price") * F.col("t_quantity")
+    return (
+        assessed.where(F.col("loaded"))
+        .groupBy(
+            "producer",
+            F.year("t_sale_date").alias("year"),
+            F.month("t_sale_date").alias("month"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("t_quantity").cast("bigint").alias("units"),
+            F.sum(revenue).cast("decimal(31,2)").alias("revenue"),
+        )
+    )
+
+
 def rejected_lines_by_reason(assessed: DataFrame) -> DataFrame:
     """Quarantined lines per (producer, reason), with the number of files they come from."""
     return (

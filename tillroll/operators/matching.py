@@ -20,7 +20,7 @@ stays short and a lost executor recomputes one round at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import checkpoint_root
@@ -43,8 +43,10 @@ def deletion_variants(forms: DataFrame, min_length: int = MIN_FUZZY_LENGTH) -> D
 def fuzzy_links(forms: DataFrame, min_length: int = MIN_FUZZY_LENGTH) -> DataFrame:
     """Undirected links (src, dst) between distinct loose forms one edit apart."""
     variants = deletion_variants(forms, min_length)
-    roots = variants.groupBy("variant", "pos").agg(F.min("form").alias("root"))
-    replaced = variants.join(roots, ["variant", "pos"]).where(F.col("form") != F.col("root")).select(
+    # Forms sharing (variant, pos) differ only at pos; a group holds at most one form per
+    # character that can stand there, so a window over it stays small.
+    root = F.min("form").over(Window.partitionBy("variant", "pos"))
+    replaced = variants.select("form", root.alias("root")).where(F.col("form") != F.col("root")).select(
         F.col("form").alias("src"), F.col("root").alias("dst")
     )
     targets = forms.where(F.length("form") >= min_length).select(F.col("form").alias("variant"))

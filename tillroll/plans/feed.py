@@ -58,6 +58,11 @@ def feed_file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(spark).write(report, "feed_file_report")
 
 
+def store_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded lines, units and revenue per store and calendar month of sale."""
+    return ingest.store_monthly_sales(_assessed(spark, data_dir))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded lines by delay between sale and landing."""
     return ingest.late_arrival_report(_assessed(spark, data_dir))
@@ -88,7 +93,7 @@ def incremental_feed_load(
     """
     inputs = Inputs(spark, data_dir)
     result = pipeline.incremental_feed_load(
-        _state_store(spark, "incremental_feed_load", data_dir),
+        _state_store(spark, "incremental_feed_load_bucketed", data_dir),
         inputs.transactions,
         inputs.feed_rows,
         inputs.feed_files,

@@ -398,3 +398,8 @@ INCREMENTAL_FEED_LOAD = f"""WITH {ASSESSED}, loaded AS (
 SELECT transaction_id, source_file, customer_name, product_name, quantity, price, sale_date FROM store_transactions
 WHERE source_file NOT IN (SELECT source_file FROM loaded)
 UNION ALL SELECT * FROM loaded"""
+
+STORE_MONTHLY_SALES = f"""WITH {ASSESSED}
+SELECT producer, CAST(year(t_date) AS INTEGER) AS year, CAST(month(t_date) AS INTEGER) AS month, count(*) AS lines,
+       CAST(sum(t_qty) AS BIGINT) AS units, CAST(sum(t_price * t_qty) AS DECIMAL(31,2)) AS revenue
+FROM assessed WHERE reason IS NULL GROUP BY 1, 2, 3"""
