@@ -403,3 +403,46 @@ STORE_MONTHLY_SALES = f"""WITH {ASSESSED}
 SELECT producer, CAST(year(t_date) AS INTEGER) AS year, CAST(month(t_date) AS INTEGER) AS month, count(*) AS lines,
        CAST(sum(t_qty) AS BIGINT) AS units, CAST(sum(t_price * t_qty) AS DECIMAL(31,2)) AS revenue
 FROM assessed WHERE reason IS NULL GROUP BY 1, 2, 3"""
+
+MERGE_CUSTOMER_MASTER = f"""WITH run AS (SELECT max(created_at) AS r FROM store_transactions),
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY original_name ORDER BY customer_id) AS rn
+                     FROM customer_master_prior) WHERE rn = 1),
+f AS ({MASTER_CUSTOMERS}),
+j AS (SELECT coalesce(f.original_name, p.original_name) AS original_name, f.record_count AS f_count,
+             f.standardized_name AS f_std, f.customer_key AS f_key, p.customer_id, p.customer_key AS p_key,
+             p.standardized_name AS p_std, p.created_at, p.updated_at, p.record_count AS p_count
+      FROM f FULL OUTER JOIN p ON f.original_name = p.original_name),
+n AS (SELECT original_name, (SELECT max(customer_id) FROM customer_master_prior)
+             + row_number() OVER (ORDER BY original_name) AS new_id FROM j WHERE customer_id IS NULL)
+SELECT coalesce(j.customer_id, n.new_id) AS customer_id,
+       CASE WHEN f_count IS NOT NULL THEN f_key ELSE p_key END AS customer_key,
+       j.original_name,
+       CASE WHEN f_count IS NOT NULL THEN f_std ELSE p_std END AS standardized_name,
+       CASE WHEN j.customer_id IS NOT NULL THEN j.created_at ELSE (SELECT r FROM run) END AS created_at,
+       CASE WHEN f_count IS NOT NULL AND (j.customer_id IS NULL OR f_std IS DISTINCT FROM p_std
+                 OR f_key IS DISTINCT FROM p_key OR f_count IS DISTINCT FROM p_count)
+            THEN (SELECT r FROM run) ELSE j.updated_at END AS updated_at,
+       CAST(coalesce(f_count, p_count) AS BIGINT) AS record_count
+FROM j LEFT JOIN n ON n.original_name = j.original_name"""
+
+UPSERT_FACT_BY_KEY = f"""WITH {ASSESSED}, nw AS (
+  SELECT t_tid AS transaction_id, source_file, t_cust AS customer_name, t_prod AS product_name,
+         t_qty AS quantity, t_price AS price, t_date AS sale_date FROM assessed WHERE reason IS NULL),
+j AS (SELECT coalesce(o.transaction_id, nw.transaction_id) AS transaction_id,
+             coalesce(o.source_file, nw.source_file) AS source_file, o.id,
+             nw.transaction_id IS NOT NULL AS in_new,
+             o.customer_name AS o_c, o.product_name AS o_p, o.quantity AS o_q, o.price AS o_pr, o.sale_date AS o_d,
+             nw.customer_name AS n_c, nw.product_name AS n_p, nw.quantity AS n_q, nw.price AS n_pr, nw.sale_date AS n_d
+      FROM store_transactions o FULL OUTER JOIN nw
+        ON o.transaction_id = nw.transaction_id AND o.source_file = nw.source_file),
+a AS (SELECT *, CASE WHEN id IS NULL THEN 'insert' WHEN NOT in_new THEN 'keep'
+                     WHEN o_c IS DISTINCT FROM n_c OR o_p IS DISTINCT FROM n_p OR o_q IS DISTINCT FROM n_q
+                          OR o_pr IS DISTINCT FROM n_pr OR o_d IS DISTINCT FROM n_d THEN 'update' ELSE 'same' END AS merge_action
+      FROM j)
+SELECT coalesce(id, (SELECT max(id) FROM store_transactions)
+                + row_number() OVER (PARTITION BY id IS NULL ORDER BY transaction_id, source_file)) AS id,
+       transaction_id, source_file,
+       CASE WHEN in_new THEN n_c ELSE o_c END AS customer_name, CASE WHEN in_new THEN n_p ELSE o_p END AS product_name,
+       CASE WHEN in_new THEN n_q ELSE o_q END AS quantity, CASE WHEN in_new THEN n_pr ELSE o_pr END AS price,
+       CASE WHEN in_new THEN n_d ELSE o_d END AS sale_date, merge_action
+FROM a"""
