@@ -27,6 +27,11 @@ def line_revenue(price: Column, quantity: Column) -> Column:
     return to_money(price) * quantity
 
 
+def sale_month(c: Column) -> Column:
+    """Month of year 1–12 of a sale date; NULL for an undated sale."""
+    return F.month(c)
+
+
 def month_label(month: Column) -> Column:
     """``Jan`` … ``Dec`` for months 1–12, NULL otherwise."""
     names = F.array(*[F.lit(n) for n in MONTH_NAMES])

@@ -40,6 +40,15 @@ def master_lookup(master: DataFrame, entity: str) -> DataFrame:
     )
 
 
+def attach_counts(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add each spelling's ``record_count`` to a list of spellings; the NULL group drops out.
+
+    The masters compute names and counts in one aggregation; this join is for callers
+    that hold the two separately.
+    """
+    return names.join(counts, "original_name", "inner")
+
+
 def name_counts(tx: DataFrame) -> DataFrame:
     """Sales per raw customer spelling and per raw product spelling, NULL as one group.
 

@@ -30,17 +30,18 @@ _CSV_OPTIONS = {
 }
 
 
-def write_sales_csv(df: DataFrame, path: str) -> None:
+def write_sales_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write sales rows as CSV files under ``path`` with the standard header.
 
     ``df`` has the fact columns of :data:`FACT_FIELDS`. Prices keep their two decimals.
     Every task writes its own part file with a header, so the write is fully parallel.
-    Failures propagate; nothing is swallowed.
+    By default the folder must not exist yet; pass ``mode="overwrite"`` to let Spark
+    replace it. Failures propagate; nothing is swallowed.
     """
     out = df.select(
         *[F.col(fact).cast("string").alias(head) for fact, head in zip(FACT_FIELDS, SALES_HEADER)]
     )
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    out.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
