@@ -42,8 +42,10 @@ def load_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _assessed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed assessment, with the typed lines stored once and read by every branch."""
     inputs = Inputs(spark, data_dir)
-    return ingest.assess_feed(inputs.feed_rows, inputs.feed_files)
+    tables = store(spark)
+    return ingest.assess_feed(inputs.feed_rows, inputs.feed_files, keep=lambda lines: tables.write(lines, "feed_lines"))
 
 
 def quarantine_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def quarantine_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the per-file load report next to the loaded table."""
     inputs = Inputs(spark, data_dir)
-    report = ingest.file_load_report(ingest.assess_feed(inputs.feed_rows, inputs.feed_files), inputs.feed_files)
+    report = ingest.file_load_report(_assessed(spark, data_dir), inputs.feed_files)
     return store(spark).write(report, "feed_file_report")
 
 
@@ -76,7 +78,7 @@ def rejected_lines_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store: delivery recency, regularity and last loaded sale day."""
     inputs = Inputs(spark, data_dir)
-    return ingest.feed_freshness(ingest.assess_feed(inputs.feed_rows, inputs.feed_files), inputs.feed_files)
+    return ingest.feed_freshness(_assessed(spark, data_dir), inputs.feed_files)
 
 
 def incremental_feed_load(
@@ -109,6 +111,6 @@ def upsert_fact_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the loaded feed into the stored fact table by transaction key."""
     inputs = Inputs(spark, data_dir)
     state = _state_store(spark, "upsert_fact_by_key", data_dir)
-    new_rows = state.write(ingest.loaded_rows(ingest.assess_feed(inputs.feed_rows, inputs.feed_files)), "feed_loaded")
+    new_rows = state.write(ingest.loaded_rows(_assessed(spark, data_dir)), "feed_loaded")
     result = pipeline.upsert_fact_by_key(state, inputs.transactions, new_rows, _now())
     return result.table.drop("created_at")
