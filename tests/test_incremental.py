@@ -57,3 +57,20 @@ def test_upsert_actions_and_rerun(spark, sf0001):
     ).count()
     again = pipeline.upsert_fact_by_key(_store(spark), merged.drop("merge_action"), new_rows, RUN).table
     assert {r[0] for r in again.select("merge_action").distinct().collect()} <= {"same", "keep"}
+
+
+def test_upsert_keeps_every_key_under_default_partitioning(spark, sf001):
+    i = Inputs(spark, sf001)
+    new_rows = ingest.loaded_rows(ingest.assess_feed(i.feed_rows, i.feed_files))
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "200")
+        merged = pipeline.upsert_fact_by_key(_store(spark), i.transactions, new_rows, RUN).table
+        key = ["transaction_id", "source_file"]
+        expected = i.transactions.select(*key).unionByName(new_rows.select(*key)).distinct().count()
+        inserts = new_rows.select(*key).join(i.transactions.select(*key), key, "left_anti").count()
+        assert merged.count() == expected
+        assert merged.where(F.col("merge_action") == "insert").count() == inserts
+        assert merged.select("id").distinct().count() == expected
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)

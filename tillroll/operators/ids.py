@@ -22,15 +22,21 @@ def with_dense_ids(
     order_by: Sequence[str | Column],
     name: str = "seq",
     start: int | Column = 1,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name`` numbering the rows ``start, start+1, …`` in ``order_by`` order.
 
     ``order_by`` must be a total order (add a unique column as the last tiebreaker);
     then the numbering is the same on every run and every partitioning. ``start`` may be
     a literal or a Column of a one-row-per-row constant such as an offset.
+    ``partitions`` sets the number of ranges (default: the session's shuffle partitions).
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ordered = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    # An explicit partition count keeps AQE from coalescing the range partitions, so the
+    # branch counting rows per partition and the branch numbering them see the same
+    # partitions; the range bounds come from deterministic sampling.
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols)
     tagged = ordered.withColumn("_row_tag", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright("_row_tag", _PARTITION_BITS)).withColumn(
         "_local", F.col("_row_tag") - F.shiftleft(F.col("_part"), _PARTITION_BITS)
