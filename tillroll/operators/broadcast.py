@@ -1,0 +1,21 @@
+"""Broadcasting small dimension tables behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table, in rows, that is broadcast without asking AQE.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``limit`` rows, else unchanged.
+
+    The count is one small job over the dimension table. Above the limit the join is
+    left to AQE, which still broadcasts at run time if the actual size is small and
+    otherwise shuffles both sides.
+    """
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df

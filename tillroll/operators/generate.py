@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import MONEY
+from tillroll.operators.broadcast import broadcast_if_small
 
 # Invented given names and family names that generated customers are made of.
 FIRST_NAMES = [
@@ -65,6 +66,6 @@ def generate_sales(spark: SparkSession, catalog: DataFrame, n: int, seed: int, a
         ((draw(seed, "price", tid, 145_001) + 5_000) / 100).cast(MONEY).alias("price"),
         F.date_sub(F.lit(as_of), draw(seed, "date", tid, 366).cast("int")).alias("sale_date"),
     )
-    return rows.join(F.broadcast(slots), "_slot").select(
+    return rows.join(broadcast_if_small(slots), "_slot").select(
         "transaction_id", "customer_name", "product_name", "quantity", "price", "sale_date"
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import REVENUE_SUM
 from tillroll.functions.names import has_visible_char, standardize_name
+from tillroll.operators.broadcast import broadcast_if_small
 from tillroll.operators.ids import with_dense_ids
 from tillroll.operators.revenue import with_revenue
 
@@ -39,11 +40,11 @@ class CheckFailed(ValueError):
 def with_failed_rule(tx: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``failed_rule``: the first business rule the sale fails, NULL when it passes all.
 
-    The catalogue's names are broadcast: it lists the products on sale and does not grow
-    with the sales.
+    The catalogue's names are broadcast after a size check: the catalogue lists the
+    products on sale and does not grow with the sales.
     """
     names = catalog.select(F.col("product_name").alias("_listed")).distinct()
-    joined = tx.join(F.broadcast(names), tx["product_name"] == names["_listed"], "left")
+    joined = tx.join(broadcast_if_small(names), tx["product_name"] == names["_listed"], "left")
     ok = {
         "transaction_id": F.col("transaction_id") > 0,
         "customer_name": has_visible_char(F.col("customer_name")),

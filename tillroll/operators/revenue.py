@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import REVENUE_SUM, line_revenue
 from tillroll.functions.names import entity_key, key_text, standardize_name
+from tillroll.operators.broadcast import broadcast_if_small
 
 ENRICHED_COLUMNS = [
     "standardized_customer_name",
@@ -152,8 +153,8 @@ def match_catalog(tx: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attach the catalogue product whose key equals the key of the sale's product_name.
 
     Equal keys mean equal upper-cased, space-stripped text, so the join compares that text
-    and skips hashing every sale. The catalogue is a fixed list of products on sale, so it
-    is broadcast. Adds product_code, catalog_name, category, list_price; NULL when no match.
+    and skips hashing every sale. The catalogue is a fixed list of products on sale; it is
+    broadcast after a size check. Adds product_code, catalog_name, category, list_price; NULL when no match.
     """
     cat = catalog.select(
         key_text(F.col("product_name")).alias("_match"),
@@ -163,7 +164,7 @@ def match_catalog(tx: DataFrame, catalog: DataFrame) -> DataFrame:
         "list_price",
     )
     return tx.withColumn("_match", key_text(F.col("product_name"))).join(
-        F.broadcast(cat), "_match", "left"
+        broadcast_if_small(cat), "_match", "left"
     ).drop("_match")
 
 

@@ -295,6 +295,7 @@ class FeedBatchWriter:
             "_gmax",
             F.date_sub(F.greatest(F.max("_gmax").over(earlier), before), WATERMARK_DAYS).alias("_wm"),
         )
+        # One row per landing time in this micro-batch, bounded by the files per trigger.
         judged = dated.join(F.broadcast(groups), "landed_at")
         late = F.coalesce(F.col("sale_date") < F.col("_wm"), F.lit(False))
         revenue = F.col("price") * F.col("quantity")
