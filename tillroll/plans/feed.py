@@ -6,7 +6,6 @@ import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators import ingest
 from tillroll.plans import pipeline
