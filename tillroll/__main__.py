@@ -1,6 +1,6 @@
 """Run one job from the command line, for example under spark-submit.
 
-    spark-submit --py-files tillroll.zip -m tillroll run_daily_sales_job s3://bucket/sales
+    spark-submit --py-files tillroll.zip tillroll/__main__.py run_daily_sales_job s3://bucket/sales
     python -m tillroll revenue_per_product /data/sales --show 20
     python -m tillroll --list
 
