@@ -3,8 +3,10 @@
 A global ``row_number()`` window runs in a single task, and ``monotonically_increasing_id``
 leaves gaps. :func:`with_dense_ids` range-partitions the rows on a total order (Spark
 samples the key, so a hot leading key value is still split on the later columns), sorts
-each partition, counts the rows of every partition, and adds the running count of the
-partitions before it. Only one small row per partition travels to the offsets step.
+each partition, tags every row with its partition and position, writes the tagged rows
+once to the checkpoint folder, counts the rows of every partition, and adds the running
+count of the partitions before it. Only one small row per partition travels to the
+offsets step.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.config import checkpoint_root
+
 _PARTITION_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
@@ -32,15 +36,17 @@ def with_dense_ids(
     ``partitions`` sets the number of ranges (default: the session's shuffle partitions).
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    # An explicit partition count keeps AQE from coalescing the range partitions, so the
-    # branch counting rows per partition and the branch numbering them see the same
-    # partitions; the range bounds come from deterministic sampling.
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(parts, *cols).sortWithinPartitions(*cols)
     tagged = ordered.withColumn("_row_tag", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright("_row_tag", _PARTITION_BITS)).withColumn(
         "_local", F.col("_row_tag") - F.shiftleft(F.col("_part"), _PARTITION_BITS)
     )
+    # Both the partition sizes and the numbering must come from the very same partitions.
+    # Range bounds are sampled anew whenever the exchange runs again, so the tagged rows
+    # are written once to the shared checkpoint folder and both branches read them.
+    checkpoint_root(df.sparkSession)
+    tagged = tagged.checkpoint()
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: a window over it is bounded by the partition count.
     offsets = sizes.select(
