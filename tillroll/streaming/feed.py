@@ -18,7 +18,8 @@ replaces exactly what its first attempt wrote: the sinks are exactly-once on top
 checkpointed source offsets.
 
 State stays small: the set of judged files, one maximum sale date for the watermark, and
-per-batch partial aggregates, never one entry per line.
+per-batch partial aggregates, never one entry per line. The customer master is upserted
+per batch by writing only the spellings the batch touched, with their new totals.
 
 :func:`start_line_dedup_stream` is the per-line alternative for streams in arbitrary
 order: Spark's stateful ``dropDuplicates`` on (source_file, line_no) with a file sink.
@@ -171,10 +172,17 @@ class FeedOutputs:
         return reports.top_products(self.product_revenue(), k)
 
     def customer_master(self) -> DataFrame:
-        """The customer master as of the last committed batch."""
-        m = self.read("customer_master")
-        last = m.agg(F.max("batch_id")).scalar()
-        return m.where(F.col("batch_id") == last).drop("batch_id")
+        """The customer master as of the last committed batch: each spelling's latest count."""
+        latest = self.read("customer_master").groupBy("original_name").agg(
+            F.max("record_count").alias("record_count")
+        )
+        name = F.col("original_name")
+        return latest.select(
+            "original_name",
+            standardize_name(name).alias("standardized_name"),
+            entity_key(name).alias("customer_key"),
+            "record_count",
+        )
 
     def monthly_revenue(self) -> DataFrame:
         return self.read("monthly").groupBy("year", "month").agg(
@@ -253,22 +261,32 @@ class FeedBatchWriter:
         self._write_monthly(fact, batch_id)
 
     def _write_master(self, fact: DataFrame, batch_id: int) -> None:
-        """Upsert this batch's spelling counts into the customer master of the batch before."""
+        """Upsert the spellings of this batch into the customer master.
+
+        Only spellings seen in the batch are written, each with its new running count:
+        the count from earlier batches (the largest stored, as counts only grow) plus this
+        batch's. Earlier rows are read only for those spellings, which a semi-join with
+        the batch's small spelling list selects.
+        """
         out = self.outputs
-        prior = out.read("customer_master", below=batch_id)
-        last = prior.agg(F.max("batch_id")).scalar()
-        prior = prior.where(F.col("batch_id") == last).select("original_name", "record_count")
         counts = (
             fact.where(F.col("customer_name").isNotNull())
             .groupBy(F.col("customer_name").alias("original_name"))
             .agg(F.count(F.lit(1)).alias("record_count"))
         )
-        merged = prior.unionByName(counts).groupBy("original_name").agg(
-            F.sum("record_count").cast("long").alias("record_count")
+        before = (
+            out.read("customer_master", below=batch_id)
+            .join(counts.select("original_name"), "original_name", "left_semi")
+            .groupBy("original_name")
+            .agg(F.max("record_count").alias("_before"))
+        )
+        totals = counts.join(before, "original_name", "left").select(
+            "original_name",
+            (F.col("record_count") + F.coalesce(F.col("_before"), F.lit(0))).cast("long").alias("record_count"),
         )
         name = F.col("original_name")
         out.write(
-            merged.select(
+            totals.select(
                 "original_name",
                 standardize_name(name).alias("standardized_name"),
                 entity_key(name).alias("customer_key"),
