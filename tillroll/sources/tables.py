@@ -104,4 +104,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(version_path)
-        return self.spark.read.parquet(version_path)
+        if partition_by:
+            return self.spark.read.parquet(version_path)
+        # The schema is known, so reading back needs no pass over the file footers.
+        return self.spark.read.schema(df.schema).parquet(version_path)
