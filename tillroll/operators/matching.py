@@ -69,16 +69,20 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     both = both.checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
+        # Each node keeps its own label (as _own) next to the labels its neighbours offer,
+        # so one aggregation gives both the new label and whether it changed.
+        own = labels.select("node", "label", F.col("label").alias("_own"))
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("_own")
         )
         updated = (
-            labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+            own.unionByName(offered)
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.min("_own").alias("_own"))
+            .checkpoint()
         )
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
+        changed = updated.where(F.col("label") != F.col("_own")).limit(1).count()
+        labels = updated.select("node", "label")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
@@ -95,8 +99,14 @@ def customer_match_clusters(master: DataFrame) -> DataFrame:
         "form", loose_form(F.col("original_name"))
     ).checkpoint()
     forms = spellings.select("form").distinct()
-    comps = connected_components(forms.select(F.col("form").alias("node")), fuzzy_links(forms))
-    labelled = spellings.join(comps.withColumnRenamed("node", "form"), "form")
+    links = fuzzy_links(forms).checkpoint()
+    # Only linked forms can change label; every other form is a component of its own, so
+    # the propagation rounds carry just the linked fraction of the spellings.
+    linked = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node"))).distinct()
+    comps = connected_components(linked, links)
+    labelled = spellings.join(comps.withColumnRenamed("node", "form"), "form", "left").withColumn(
+        "component", F.coalesce(F.col("component"), F.col("form"))
+    )
     per = labelled.groupBy("component").agg(
         F.min("original_name").alias("cluster_id"),
         F.count(F.lit(1)).alias("cluster_size"),
