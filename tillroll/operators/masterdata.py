@@ -198,10 +198,15 @@ def merge_customer_master(prior: DataFrame, tx: DataFrame, run_time) -> DataFram
         known.alias("_known"),
         F.col("p.customer_id").alias("_prior_id"),
         F.when(in_fact, F.col("f.customer_key")).otherwise(F.col("p.customer_key")).alias("customer_key"),
-        F.when(in_fact, F.col("f.standardized_name")).otherwise(F.col("p.standardized_name")).alias("standardized_name"),
+        F.when(in_fact, F.col("f.standardized_name"))
+        .otherwise(F.col("p.standardized_name"))
+        .alias("standardized_name"),
         F.when(known, F.col("p.created_at")).otherwise(ts).alias("created_at"),
         F.when(in_fact & changed, ts).otherwise(F.col("p.updated_at")).alias("updated_at"),
-        F.when(in_fact, F.col("f.record_count")).otherwise(F.col("p.record_count")).cast("bigint").alias("record_count"),
+        F.when(in_fact, F.col("f.record_count"))
+        .otherwise(F.col("p.record_count"))
+        .cast("bigint")
+        .alias("record_count"),
     )
     old = rows.where(F.col("_known")).withColumn("customer_id", F.col("_prior_id"))
     new = with_dense_ids(
@@ -210,5 +215,8 @@ def merge_customer_master(prior: DataFrame, tx: DataFrame, run_time) -> DataFram
         name="customer_id",
         start=max_id(prior, "customer_id") + F.lit(1),
     )
-    out_cols = ["customer_id", "customer_key", "original_name", "standardized_name", "created_at", "updated_at", "record_count"]
+    out_cols = [
+        "customer_id", "customer_key", "original_name", "standardized_name",
+        "created_at", "updated_at", "record_count",
+    ]
     return old.select(*out_cols).unionByName(new.select(*out_cols))

@@ -70,7 +70,9 @@ def valid_transactions(tx: DataFrame, catalog: DataFrame, renumber: bool = True)
 
     The order is (source_file, transaction_id), then id to make it total.
     """
-    fact_cols = ["id", "transaction_id", "source_file", "customer_name", "product_name", "quantity", "price", "sale_date"]
+    fact_cols = [
+        "id", "transaction_id", "source_file", "customer_name", "product_name", "quantity", "price", "sale_date",
+    ]
     valid = with_failed_rule(tx, catalog).where(F.col("failed_rule").isNull()).select(*fact_cols)
     if not renumber:
         return valid
@@ -183,7 +185,9 @@ def row_counts(tx: DataFrame) -> DataFrame:
     ]
     values = {n: F.coalesce(F.col(n), F.lit(0)) for n in names if n != "data_quality_summary"}
     values["data_quality_summary"] = F.lit(2)  # always one row per entity type
-    stacked = F.array(*[F.struct(F.lit(n).alias("table_name"), values[n].cast("bigint").alias("row_count")) for n in names])
+    stacked = F.array(
+        *[F.struct(F.lit(n).alias("table_name"), values[n].cast("bigint").alias("row_count")) for n in names]
+    )
     return agg.select(F.inline(stacked))
 
 

@@ -95,11 +95,14 @@ def build_revenue_reports(store: TableStore, tx: DataFrame) -> JobResult:
     stacked = store.write(rv.revenue_reports(enriched), "revenue_reports")
     product = stacked.where(F.col("report") == "product").select(F.col("label").alias("product_name"), "total_revenue")
     month = stacked.where(F.col("report") == "month").select("month", F.col("total_revenue").alias("monthly_revenue"))
-    customer = stacked.where(F.col("report") == "customer").select(F.col("label").alias("customer_name"), "total_revenue")
+    customer = stacked.where(F.col("report") == "customer").select(
+        F.col("label").alias("customer_name"), "total_revenue"
+    )
     for name, df in (("revenue_per_product", product), ("monthly_revenue", month), ("customer_revenue", customer)):
         store.write(df, name)
     tables = {"product": "revenue_per_product", "month": "monthly_revenue", "customer": "customer_revenue"}
-    counts = {tables[r["report"]]: int(r["n"]) for r in stacked.groupBy("report").agg(F.count(F.lit(1)).alias("n")).collect()}
+    per_report = stacked.groupBy("report").agg(F.count(F.lit(1)).alias("n")).collect()
+    counts = {tables[r["report"]]: int(r["n"]) for r in per_report}
     return JobResult(stacked, {name: counts.get(name, 0) for name in tables.values()})
 
 
