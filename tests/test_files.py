@@ -52,3 +52,17 @@ def test_generated_sales_are_valid_and_repeatable(spark):
     assert a.select("product_name").distinct().count() == 5
     c = generate_sales(spark, cat, 500, seed=4, as_of=dt.date(2025, 6, 30))
     assert multiset(a.collect()) != multiset(c.collect())
+
+
+def test_monthly_export_reads_back_the_whole_table(spark, sf0001):
+    from tillroll.plans.inputs import Inputs, store
+    from tillroll.plans.jobs import export_fact_by_month
+
+    tx = Inputs(spark, sf0001).transactions
+    totals = export_fact_by_month(spark, sf0001)
+    back = store(spark).read("fact_by_month")
+    assert multiset(back.select(*tx.columns).collect()) == multiset(tx.collect())
+    assert totals.agg(F.sum("row_count")).collect()[0][0] == tx.count()
+    undated = [r.row_count for r in totals.where(F.col("year").isNull()).collect()]
+    n_undated = tx.where(F.col("sale_date").isNull()).count()
+    assert undated == ([n_undated] if n_undated else [])
