@@ -130,7 +130,11 @@ class FeedOutputs:
             if schema is None:
                 raise FileNotFoundError(path)
             return self.spark.createDataFrame([], StructType([*schema.fields, StructField("batch_id", LongType())]))
-        df = self.spark.read.option("basePath", path).parquet(path)
+        reader = self.spark.read.option("basePath", path)
+        if schema is not None:
+            # Known layout: skip reading file footers to infer it.
+            reader = reader.schema(StructType([*schema.fields, StructField("batch_id", LongType())]))
+        df = reader.parquet(path)
         if below is not None:
             df = df.where(F.col("batch_id") < below)
         return df
