@@ -37,10 +37,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    root = _join(warehouse_root(spark), "_checkpoints")
-    spark.sparkContext.setCheckpointDir(root)
+    root = configured.rstrip("/") if configured else _join(warehouse_root(spark), "_checkpoints")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
