@@ -11,7 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import checkpoint_root, path_join, run_id
-from tillroll.llm import byte_bpe, html_extract, line_dedup, mixing, quality_classifier, quality_rules, sharding, warc
+from tillroll.llm import (
+    byte_bpe,
+    embedding_dedup,
+    html_extract,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    warc,
+)
 from tillroll.sources.tables import read_input
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -24,6 +35,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents grouped by links between sets of three-word shingles that are 90 % alike."""
+    return jaccard_join.near_duplicates(read_input(spark, data_dir, "documents"), words=3, percent=90)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages written to WARC archives in the shared folder and read back from them."""
     path = path_join(checkpoint_root(spark), "warc", run_id())
@@ -69,6 +85,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings grouped by links between vectors with a cosine of 0.9 or more."""
+    return embedding_dedup.link_vectors(read_input(spark, data_dir, "embeddings"))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """The shard and slot of every document, with row counts at most one apart."""
     text = F.coalesce(F.col("text"), F.lit(""))
