@@ -8,9 +8,9 @@ earlier page (by id) already has becomes a ``revisit`` record that refers to it.
 Reading: continuation records are grouped by origin, ordered by segment number, joined and
 checked against the announced total length; then the chunked framing is decoded.
 
-Both go through Spark's text source with the record boundary as line separator, so any
-file system works that Spark can reach, and no task holds more than a few records. The writer
-starts a new chunk inside any text that looks like a record boundary, so a page can't break it.
+Both go through Spark's text source, so any file system works that Spark can reach and no task
+holds more than a few records. Records are told apart by the version line they start with. The
+writer starts a new chunk inside a page's text that looks like one, so a page can't break it.
 """
 
 from __future__ import annotations
@@ -44,8 +44,8 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def to_chunks(payload: bytes, chunk_bytes: int = CHUNK_BYTES) -> bytes:
-    """``payload`` in HTTP chunked framing, without the record boundary anywhere in it."""
-    cuts = {m.start() + 4 for m in re.finditer(rb"\r\n\r\nWARC/", payload)}
+    """``payload`` in HTTP chunked framing, without a record's version line anywhere in it."""
+    cuts = {m.end() for m in re.finditer(rb"WARC/(?=1)", payload)}
     edges = sorted(cuts | set(range(0, len(payload), chunk_bytes)) | {len(payload)})
     chunks = (payload[a:b] for a, b in zip(edges, edges[1:], strict=False))
     return b"".join(b"%x\r\n%b\r\n" % (len(c), c) for c in chunks) + b"0\r\n\r\n"
@@ -89,7 +89,6 @@ def page_records(page_id, url, payload: bytes, digest: str, refers_to, segment_b
         yield _record("response", name, block, **fields)
         return
     starts = list(range(0, len(block), segment_bytes))
-    # A cut may not leave the record boundary's first half at the end of a segment.
     yield _record("response", name, block[:segment_bytes], Segment_Number=1, **fields)
     for number, start in enumerate(starts[1:], 2):
         total = len(block) if start == starts[-1] else None
@@ -138,8 +137,8 @@ def write_archive(
 
 
 def parse_record(data: bytes) -> dict:
-    """Header fields (lower-case names) and ``block`` of one record."""
-    head, _, rest = data.removeprefix(VERSION).partition(b"\r\n\r\n")
+    """Header fields (lower-case names) and ``block`` of one record without its version line."""
+    head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n") if ": " in line)
     fields = {k.lower(): v for k, v in fields.items()}
     return fields | {"block": rest[: int(fields["content-length"])]}
@@ -168,7 +167,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             frame = pd.DataFrame(rows, columns=[c.split()[0] for c in _RECORDS.split(", ")])
             yield frame.astype({c: "Int64" for c in ("page_id", "refers_to", "segment", "total_bytes")})
 
-    lines = spark.read.option("lineSep", RECORD_END + VERSION.decode()).text(path)
+    # The separator's first byte doesn't recur in it. Hadoop's line reader can miss one that overlaps
+    # with the text before it, as line breaks would, where its buffer ends.
+    lines = spark.read.option("lineSep", VERSION.decode()).text(path)
     return lines.where("value != ''").select(F.col("value").cast("binary").alias("value")).mapInPandas(parsed, _RECORDS)
 
 
