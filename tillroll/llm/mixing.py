@@ -140,7 +140,8 @@ def mix(
     spans = placed.where("size > 0").select("source_no", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
     begin = F.greatest("start", F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
-    drawn = draw_slots(targets, block_words, shard_blocks, seed)
+    # The drawn blocks grow with the corpus though they come from a few sources, so they are never broadcast.
+    drawn = draw_slots(targets, block_words, shard_blocks, seed).hint("merge")
     pieces = spans.join(drawn, ["source_no", "block"]).select(
         "source_no", "start", "shard", "epoch", (begin - F.col("start")).alias("from_word"), (end - begin).alias("n_words")
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PIECE_ROWS = 100_000
+PIECE_ROWS = 10_000
 
 
 def with_running_total(rows: DataFrame, group: str, keys: list[str], value: str, name: str) -> DataFrame:
