@@ -205,7 +205,10 @@ def fit_rules(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     usable = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
     sample = usable.select("doc_id", (F.col("quality") == 0).alias("poor")).orderBy(F.xxhash64("doc_id"), "poor").limit(sample_rows)
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # a sample of fixed size
-    return learn_rules(text_statistics(labelled).drop("text").where(~base_failed()))
+    checkpoint_root(documents.sparkSession)
+    # Checkpointed before the filter, which Spark would else push below the join, to all documents.
+    counted = text_statistics(labelled).drop("text").checkpoint()
+    return learn_rules(counted.where(~base_failed()))
 
 
 def apply_rules(documents: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFrame:
