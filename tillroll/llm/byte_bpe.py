@@ -12,15 +12,17 @@ walks from left to right:
   position are the only ones that merging can leave there, so a position that once led
   nowhere never does better, and the time is linear in the length of the piece.
 
-Pieces repeat a lot, so their ids are remembered too, up to a fixed number of pieces.
+Pieces repeat a lot, so their ids are remembered too. Both memories have a fixed size and start
+afresh when they are full.
 """
 
 from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import pairwise
+from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -32,8 +34,9 @@ from pyspark.sql import functions as F
 from tillroll.llm.columns import replacing
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 500_000
-REMEMBERED_BYTES = 64  # longer pieces hardly repeat
+REMEMBERED_PIECES = 300_000
+REMEMBERED_PAIRS = 300_000
+REMEMBERED_CHARS = 32  # longer pieces hardly repeat
 
 
 def read_ranks(path: str) -> bytes:
@@ -49,37 +52,51 @@ class ByteBpe:
         lines = (line.split() for line in rank_file.splitlines() if line.strip())
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.automaton = ahocorasick.Automaton()
-        for token, rank in self.ranks.items():
-            self.automaton.add_word(token.decode("latin-1"), (len(token), rank))
-        self.automaton.make_automaton()
+        self.lengths = {rank: len(token) for rank, token in self.tokens.items()}
         self.split = regex.compile(PATTERN).findall
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.pieces: dict[str, bytes] = {}
 
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds all tokens in a text of Latin-1 characters; decoding does without it."""
+        found = ahocorasick.Automaton()
+        for token, rank in self.ranks.items():
+            found.add_word(token.decode("latin-1"), rank)
+        found.make_automaton()
+        return found
+
     def merge(self, piece: bytes) -> list[int]:
         """Ids left by merging the adjacent pair of lowest rank until none is left (short inputs only)."""
+        rank, never = self.ranks.get, 1 << 62
         parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, 1 << 62), i) for i, (a, b) in enumerate(pairwise(parts)))
-            if rank == 1 << 62:
-                break
+        ranks = [rank(a + b, never) for a, b in pairwise(parts)]
+        while ranks and (lowest := min(ranks)) < never:
+            at = ranks.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank(parts[at - 1] + parts[at], never)
+            if at < len(ranks):
+                ranks[at] = rank(parts[at] + parts[at + 1], never)
         return [self.ranks[p] for p in parts]
 
     def fits(self, left: int, right: int) -> bool:
         """Whether ``right`` can follow ``left``; a left of -1 asks if ``right`` can stand at all."""
+        if len(self.pairs) >= REMEMBERED_PAIRS:
+            self.pairs.clear()
         ids = [right] if left < 0 else [left, right]
-        fits = self.pairs[left, right] = self.merge(b"".join(self.tokens[i] for i in ids)) == ids
+        fits = self.pairs[left << 32 | right] = self.merge(b"".join(self.tokens[i] for i in ids)) == ids
         return fits
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Ids of one piece of the split pattern."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        starts: list[list[tuple[int, int]]] = [[] for _ in piece]
-        for end, (length, rank) in self.automaton.iter(piece.decode("latin-1")):
-            starts[end + 1 - length].append((length, rank))  # shorter tokens end earlier, so the longest is last
+        lengths = self.lengths
+        starts: list[list[int]] = [[] for _ in piece]
+        for end, rank in self.automaton.iter(piece.decode("latin-1")):
+            starts[end + 1 - lengths[rank]].append(rank)  # shorter tokens end earlier, so the longest is last
         ids: list[int] = []
         known = self.pairs.get
         at, dead = 0, bytearray(len(piece) + 1)
@@ -87,18 +104,18 @@ class ByteBpe:
             last = ids[-1] if ids else -1
             options = starts[at]
             while options:
-                length, rank = options[-1]
-                if not dead[at + length]:
-                    fits = known((last, rank))
+                rank = options[-1]
+                if not dead[at + lengths[rank]]:
+                    fits = known(last << 32 | rank)
                     if fits or fits is None and self.fits(last, rank):
                         break
                 options.pop()
             if options:
                 ids.append(rank)
-                at += length
+                at += lengths[rank]
             else:
                 dead[at] = 1
-                at -= len(self.tokens[ids.pop()])
+                at -= lengths[ids.pop()]
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -107,8 +124,11 @@ class ByteBpe:
         for piece in self.split(text):
             packed = pieces.get(piece)
             if packed is None:
-                packed = np.array(self.encode_piece(piece.encode("utf-8")), "<u4").tobytes()
-                if len(piece) <= REMEMBERED_BYTES and len(pieces) < REMEMBERED_PIECES:
+                ids = self.encode_piece(piece.encode("utf-8"))
+                packed = pack(f"<{len(ids)}I", *ids)
+                if len(piece) <= REMEMBERED_CHARS:
+                    if len(pieces) >= REMEMBERED_PIECES:
+                        pieces.clear()
                     pieces[piece] = packed
             found.append(packed)
         return b"".join(found)

@@ -30,7 +30,7 @@ from tillroll.operators.components import connected_components
 
 COSINE = 0.9
 BLOCK_DIMS = 16
-CHUNK_VECTORS = 8192
+CHUNK_VECTORS = 16_384
 _SLICE = 512
 _PAIRS = 100_000
 
