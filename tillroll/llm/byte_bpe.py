@@ -34,8 +34,9 @@ from pyspark.sql import functions as F
 from tillroll.llm.columns import replacing
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 200_000
 REMEMBERED_PAIRS = 300_000
+ROWS_AT_ONCE = 200  # results leave a task in parts of so many rows
 REMEMBERED_CHARS = 32  # longer pieces hardly repeat
 
 
@@ -156,7 +157,8 @@ def encode_texts(documents: DataFrame, rank_file: bytes, text_col: str = "text")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode = model(rank_file).encode
         for texts in batches:
-            yield pd.Series([encode(t or "") for t in texts], dtype=object)
+            for at in range(0, len(texts), ROWS_AT_ONCE):
+                yield pd.Series([encode(t or "") for t in texts[at : at + ROWS_AT_ONCE]], dtype=object)
 
     base = replacing(documents, "token_ids", "n_tokens")
     return base.withColumn("token_ids", encoded(F.col(text_col))).withColumn(
@@ -171,6 +173,7 @@ def decode_ids(encoded: DataFrame, rank_file: bytes, ids_col: str = "token_ids",
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         decode = model(rank_file).decode
         for packed in batches:
-            yield pd.Series([decode(p or b"") for p in packed], dtype=object)
+            for at in range(0, len(packed), ROWS_AT_ONCE):
+                yield pd.Series([decode(p or b"") for p in packed[at : at + ROWS_AT_ONCE]], dtype=object)
 
     return replacing(encoded, to).withColumn(to, decoded(F.col(ids_col)))
