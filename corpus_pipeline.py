@@ -42,9 +42,8 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Packed token ids of every row, and whether they decode to exactly its text."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks)
-    exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", exact.alias("exact"))
+    encoded = byte_bpe.encode_texts(docs, ranks, verify=True)
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "exact")
 
 
 STAGES = [

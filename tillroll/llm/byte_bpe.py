@@ -145,23 +145,28 @@ def model(rank_file: bytes) -> ByteBpe:
     return ByteBpe(rank_file)
 
 
-def encode_texts(documents: DataFrame, rank_file: bytes, text_col: str = "text") -> DataFrame:
+def encode_texts(documents: DataFrame, rank_file: bytes, text_col: str = "text", verify: bool = False) -> DataFrame:
     """``documents`` with ``token_ids`` and ``n_tokens``; NULL and empty texts have no ids.
 
     ``token_ids`` holds the ids as little-endian unsigned 32-bit integers, the packed form in
-    which training data is stored. Special tokens in a text are ordinary text. Columns that
-    already have the added names are replaced.
+    which training data is stored. Special tokens in a text are ordinary text. With ``verify``
+    the ids are decoded at once and ``exact`` says whether they give back the text. Columns
+    that already have the added names are replaced.
     """
 
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = model(rank_file).encode
+    @F.pandas_udf("token_ids binary, exact boolean")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = model(rank_file)
         for texts in batches:
             for at in range(0, len(texts), ROWS_AT_ONCE):
-                yield pd.Series([encode(t or "") for t in texts[at : at + ROWS_AT_ONCE]], dtype=object)
-
-    base = replacing(documents, "token_ids", "n_tokens")
-    return base.withColumn("token_ids", encoded(F.col(text_col))).withColumn(
+                part = [t or "" for t in texts[at : at + ROWS_AT_ONCE]]
+                ids = [bpe.encode(t) for t in part]
+                exact = [bpe.decode(i) == t.encode("utf-8") for i, t in zip(ids, part, strict=True)] if verify else None
+                yield pd.DataFrame({"token_ids": ids, "exact": exact}).astype({"exact": "boolean"})
+
+    added = ["token_ids", "exact"] if verify else ["token_ids"]
+    found = replacing(documents.withColumn("_encoded", encoded(F.col(text_col))), *added, "n_tokens")
+    return found.select("*", *[F.col(f"_encoded.{c}").alias(c) for c in added]).drop("_encoded").withColumn(
         "n_tokens", F.expr("cast(octet_length(token_ids) div 4 as bigint)")
     )
 

@@ -75,7 +75,7 @@ def _missing(n: str, percent: int) -> str:
 
 def _listed(n: str, percent: int) -> str:
     """SQL for how many of its lowest hashes a set of ``n`` shingles lists."""
-    return f"least({n}, 2 * {_missing(n, percent)} + 2)"
+    return f"least({n}, 3 * {_missing(n, percent)} div 2 + 2)"
 
 
 def _sketches(documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -86,7 +86,7 @@ def _sketches(documents: DataFrame, words: int, percent: int) -> DataFrame:
             rows = []
             for text in batch["text"]:
                 found = shingle_set(text, words)
-                lowest = found[: 2 * (len(found) * (100 - percent) // 100) + 2]
+                lowest = found[: 3 * (len(found) * (100 - percent) // 100) // 2 + 2]
                 rows.append((len(found), *(int(x.sum().view("i8")) for x in (found, _mixed(found + np.uint64(1)))), lowest.view("i8")))
             yield pd.DataFrame(rows, columns=["n", "f1", "f2", "lowest"]).assign(doc_id=batch["doc_id"])
 
