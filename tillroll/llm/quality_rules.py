@@ -136,6 +136,8 @@ def _best_condition(rows: DataFrame, edges: dict[str, list[float]]) -> tuple[Con
         return F.struct(F.lit(name).alias("measure"), F.size(reached).alias("bin"))
 
     binned = [bin_of(name) for name in edges if edges[name]]
+    if not binned:
+        return None
     counts = rows.select("poor", F.explode(F.array(*binned)).alias("at")).groupBy("at.measure", "at.bin").agg(
         F.count_if("poor").alias("poor"), F.count_if(~F.col("poor")).alias("good")
     ).collect()
