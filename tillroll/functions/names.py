@@ -63,7 +63,7 @@ def _loose(text: str | None) -> str | None:
     if text is None:
         return None
     folded = unicodedata.normalize("NFD", text.casefold())
-    stripped = "".join(ch for ch in folded if not unicodedata.combining(ch))
+    stripped = "".join(ch for ch in folded if unicodedata.category(ch)[0] != "M")
     return _WHITE_RUN.sub(" ", stripped).strip(" ")
 
 
@@ -75,7 +75,7 @@ _LOOSE_UDF = []  # built on first use: a pandas UDF needs an active SparkContext
 
 
 def loose_form(c: Column) -> Column:
-    """Case-folded spelling with combining marks removed and white space runs collapsed.
+    """Case-folded spelling with combining marks (Unicode category M) removed and white space runs collapsed.
 
     Full Unicode case folding maps ``ß`` to ``ss``; canonical decomposition then drops
     accents; every run of Unicode white space (tabs, no-break spaces) becomes one space and

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import MONEY
-from tillroll.operators.broadcast import broadcast_if_small
 
 # Invented given names and family names that generated customers are made of.
 FIRST_NAMES = [
@@ -27,8 +26,6 @@ LAST_NAMES = [
     "Okafor", "Pemberton", "Quintero", "Rasmussen", "Sandoval", "Thornbury", "Underhill",
     "Valdivia", "Whitlock", "Yamashita", "Zellweger",
 ]
-# Product draws pick one of this many slots; each catalogue product owns an equal share.
-PRODUCT_SLOTS = 4096
 
 
 def draw(seed: int, column: str, key: Column, modulus: int | Column) -> Column:
@@ -46,14 +43,7 @@ def generate_sales(spark: SparkSession, catalog: DataFrame, n: int, seed: int, a
     last = F.array(*[F.lit(x) for x in LAST_NAMES])
     # The catalogue is a fixed list of products; numbering it in a window is bounded.
     products = catalog.select("product_name").distinct()
-    numbered = products.select(
-        "product_name",
-        (F.row_number().over(Window.orderBy("product_name")) - 1).alias("_i"),
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("_n"),
-    )
-    slots = numbered.select(
-        "product_name", F.explode(F.sequence(F.col("_i"), F.lit(PRODUCT_SLOTS - 1), F.col("_n"))).alias("_slot")
-    )
+    numbered = products.select("product_name", (F.row_number().over(Window.orderBy("product_name")) - 1).alias("_i"))
     rows = ids.select(
         "transaction_id",
         F.concat(
@@ -61,11 +51,11 @@ def generate_sales(spark: SparkSession, catalog: DataFrame, n: int, seed: int, a
             F.lit(" "),
             F.element_at(last, (draw(seed, "last", tid, len(LAST_NAMES)) + 1).cast("int")),
         ).alias("customer_name"),
-        draw(seed, "product", tid, PRODUCT_SLOTS).alias("_slot"),
+        draw(seed, "product", tid, max(1, products.count())).alias("_i"),
         (draw(seed, "quantity", tid, 5) + 1).cast("int").alias("quantity"),
         ((draw(seed, "price", tid, 145_001) + 5_000) / 100).cast(MONEY).alias("price"),
         F.date_sub(F.lit(as_of), draw(seed, "date", tid, 366).cast("int")).alias("sale_date"),
     )
-    return rows.join(broadcast_if_small(slots), "_slot").select(
+    return rows.join(numbered, "_i").select(
         "transaction_id", "customer_name", "product_name", "quantity", "price", "sale_date"
     )

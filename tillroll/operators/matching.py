@@ -13,9 +13,7 @@ pairs:
 * an insertion or deletion turns the longer form into the shorter by deleting one
   character, so joining variants against the forms themselves finds those links.
 
-Components are then found by iterative minimum-label propagation over the links, with
-the labels checkpointed to the shared checkpoint folder on every round so the lineage
-stays short and a lost executor recomputes one round at most.
+:mod:`tillroll.operators.components` then joins the links into clusters.
 """
 
 from __future__ import annotations
@@ -25,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import checkpoint_root
 from tillroll.functions.names import loose_form
+from tillroll.operators.components import connected_components
 
 MIN_FUZZY_LENGTH = 8
 
@@ -56,38 +55,6 @@ def fuzzy_links(forms: DataFrame, min_length: int = MIN_FUZZY_LENGTH) -> DataFra
     return replaced.unionByName(inserted).distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, component): each node labelled with the smallest node of its component.
-
-    ``nodes`` has a ``node`` column, ``links`` has ``src`` and ``dst``. Each round every
-    node takes the smallest label among itself and its neighbours; the loop stops when no
-    label changes.
-    """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        # Each node keeps its own label (as _own) next to the labels its neighbours offer,
-        # so one aggregation gives both the new label and whether it changed.
-        own = labels.select("node", "label", F.col("label").alias("_own"))
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("_own")
-        )
-        updated = (
-            own.unionByName(offered)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"), F.min("_own").alias("_own"))
-            .checkpoint()
-        )
-        changed = updated.where(F.col("label") != F.col("_own")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-
-
 def customer_match_clusters(master: DataFrame) -> DataFrame:
     """Cluster customer spellings of a master (original_name, record_count).
 
@@ -100,10 +67,7 @@ def customer_match_clusters(master: DataFrame) -> DataFrame:
     ).checkpoint()
     forms = spellings.select("form").distinct()
     links = fuzzy_links(forms).checkpoint()
-    # Only linked forms can change label; every other form is a component of its own, so
-    # the propagation rounds carry just the linked fraction of the spellings.
-    linked = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node"))).distinct()
-    comps = connected_components(linked, links)
+    comps = connected_components(links)  # of linked forms; every other form is one of its own
     labelled = spellings.join(comps.withColumnRenamed("node", "form"), "form", "left").withColumn(
         "component", F.coalesce(F.col("component"), F.col("form"))
     )

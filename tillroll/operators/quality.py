@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import REVENUE_SUM
 from tillroll.functions.names import has_visible_char, standardize_name
-from tillroll.operators.broadcast import broadcast_if_small
 from tillroll.operators.ids import with_dense_ids
 from tillroll.operators.revenue import with_revenue
 
@@ -44,7 +43,7 @@ def with_failed_rule(tx: DataFrame, catalog: DataFrame) -> DataFrame:
     products on sale and does not grow with the sales.
     """
     names = catalog.select(F.col("product_name").alias("_listed")).distinct()
-    joined = tx.join(broadcast_if_small(names), tx["product_name"] == names["_listed"], "left")
+    joined = tx.join(names, tx["product_name"] == names["_listed"], "left")
     ok = {
         "transaction_id": F.col("transaction_id") > 0,
         "customer_name": has_visible_char(F.col("customer_name")),

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import REVENUE_SUM, line_revenue
 from tillroll.functions.names import entity_key, key_text, standardize_name
-from tillroll.operators.broadcast import broadcast_if_small
 
 ENRICHED_COLUMNS = [
     "standardized_customer_name",
@@ -164,7 +163,7 @@ def match_catalog(tx: DataFrame, catalog: DataFrame) -> DataFrame:
         "list_price",
     )
     return tx.withColumn("_match", key_text(F.col("product_name"))).join(
-        broadcast_if_small(cat), "_match", "left"
+        cat, "_match", "left"
     ).drop("_match")
 
 
@@ -182,14 +181,19 @@ def revenue_by_category(tx: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def revenue_rollup(tx: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Revenue by (category, product), per category and in total, in one ROLLUP."""
-    rolled = (
-        with_revenue(match_catalog(tx, catalog))
-        .rollup("category", F.col("catalog_name").alias("product_name"))
-        .agg(_revenue_sum(), F.count(F.lit(1)).alias("sales"), F.grouping_id().alias("_gid"))
+    """Revenue by (category, product), per category and in total; the total is there for an empty table too."""
+    sales = with_revenue(match_catalog(tx, catalog)).withColumn("product_name", F.col("catalog_name"))
+    totals = [_revenue_sum(), F.count(F.lit(1)).alias("sales")]
+    rolled = sales.groupingSets([["category", "product_name"], ["category"]], "category", "product_name").agg(
+        *totals, F.grouping_id().alias("_gid")
+    )
+    level = F.when(F.col("_gid") == 0, "product").otherwise("category")
+    nothing = F.lit(None).cast("string")
+    return rolled.select(level.alias("level"), "category", "product_name", "total_revenue", "sales").unionByName(
+        with_revenue(tx).agg(*totals).select(
+            F.lit("all").alias("level"), nothing.alias("category"), nothing.alias("product_name"), "total_revenue", "sales"
+        )
     )
-    level = F.when(F.col("_gid") == 0, "product").when(F.col("_gid") == 1, "category").otherwise("all")
-    return rolled.select(level.alias("level"), "category", "product_name", "total_revenue", "sales")
 
 
 def daily_revenue(tx: DataFrame) -> DataFrame:
