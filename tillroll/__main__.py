@@ -14,9 +14,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tillroll.plans import analytics, dashboard, feed, jobs, masterdata, quality, revenue
+from tillroll.plans import analytics, dashboard, feed, jobs, masterdata, quality, revenue, streaming
 
-MODULES = [masterdata, revenue, dashboard, quality, feed, jobs, analytics]
+MODULES = [masterdata, revenue, dashboard, quality, feed, jobs, analytics, streaming]
 
 
 def available_jobs() -> dict:

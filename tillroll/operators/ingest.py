@@ -157,14 +157,19 @@ def assess_feed(
     unknown_file, bad_header, the line's reject_reason, too_long, duplicate_id,
     file_failed), ``loaded``, and the file's ``landed_at``, ``producer``, ``file_failure``.
 
-    The typed lines feed three branches (the lines themselves, repeated ids, files with
-    long names). ``keep`` may materialise them once, for example by writing them to a
-    table store, so the feed is de-duplicated and typed once. The two side branches are
-    small, one row per repeated id or offending file, and are joined back by broadcast.
+    ``keep`` may materialise the typed lines once, for example by writing them to a table
+    store, as :func:`judge_lines` reads them three times.
     """
     lines = typed_lines(feed_rows)
-    if keep is not None:
-        lines = keep(lines)
+    return judge_lines(keep(lines) if keep else lines, feed_files)
+
+
+def judge_lines(lines: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """The outcome of every line of :func:`typed_lines`, with the columns of :func:`assess_feed`.
+
+    Three branches read the lines: the lines themselves, repeated ids and files with long
+    names. The latter two are small, one row per repeated id or offending file.
+    """
     accepted = F.col("reject_reason").isNull()
     repeated = (
         lines.where(accepted)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.config import path_join, run_id, warehouse_root
 
@@ -108,3 +109,36 @@ class TableStore:
             return self.spark.read.parquet(version_path)
         # The schema is known, so reading back needs no pass over the file footers.
         return self.spark.read.schema(df.schema).parquet(version_path)
+
+
+class BatchTables:
+    """Parquet tables that grow by numbered batches.
+
+    Each batch is a ``batch_id`` partition. Writing a batch again replaces it alone, so a
+    step that runs again after a failure leaves no rows of its first attempt.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str]):
+        """``schemas`` holds each table's columns as a DDL string."""
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schemas = schemas
+
+    def read(self, name: str, below: int | None = None) -> DataFrame:
+        """All batches of ``name``, or those before ``below``; empty when none is written."""
+        path = path_join(self.root, name)
+        schema = f"{self.schemas[name]}, batch_id bigint"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        table = self.spark.read.schema(schema).parquet(path)
+        return table if below is None else table.where(F.col("batch_id") < below)
+
+    def write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        """Replace batch ``batch_id`` of ``name`` with ``df``."""
+        (
+            df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(path_join(self.root, name))
+        )

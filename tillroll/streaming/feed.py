@@ -1,363 +1,226 @@
 """Loading the sales feed continuously with Structured Streaming.
 
-:func:`start_feed_stream` runs one streaming query over arriving feed lines. Each
-micro-batch is handled by :class:`FeedBatchWriter` in ``foreachBatch``:
-
-1. lines of files judged in an earlier batch are replays: they only add to that file's
-   replay count;
-2. lines of new files are typed and judged with the batch rules of
-   :func:`tillroll.operators.ingest.assess_feed` (a file's first delivery arrives whole,
-   files landing together in the same batch);
-3. the batch's loaded rows, quarantined lines, per-file counts, product revenue,
-   customer master and monthly revenue are written under ``<root>/<output>/batch_id=N``.
-
-Every output is written with dynamic partition overwrite of its own ``batch_id``
-partition, and every read of earlier state takes only partitions below the current
-batch. A batch that is run again after a crash therefore sees the same state and
-replaces exactly what its first attempt wrote: the sinks are exactly-once on top of the
-checkpointed source offsets.
-
-State stays small: the set of judged files, one maximum sale date for the watermark, and
-per-batch partial aggregates, never one entry per line. The customer master is upserted
-per batch by writing only the spellings the batch touched, with their new totals.
-
-:func:`start_line_dedup_stream` is the per-line alternative for streams in arbitrary
-order: Spark's stateful ``dropDuplicates`` on (source_file, line_no) with a file sink.
+:func:`start_feed_stream` runs one streaming query over arriving feed lines, in any order
+and cut into micro-batches anywhere, even inside a file. Each micro-batch adds to
+:class:`FeedOutputs`:
+
+* the lines not seen before, typed (a replayed line only adds to its file's row count);
+* per file: lines, accepted lines, received rows and the file rules it broke;
+* sums per file of revenue by product, sales by customer spelling, and revenue by day.
+
+A file loads all or nothing, and may break a rule only in its last lines or be listed only
+after they arrived. So files are judged when the outputs are read: everything is kept by
+source file, and the views take the files that are listed and have broken no rule so far.
+
+A batch's outputs are partitions of their own, replaced when it runs again after a crash,
+and earlier state is read only from the batches below it. Together with the checkpointed
+source offsets each line therefore counts exactly once.
+
+:func:`start_line_dedup_stream` only drops replayed lines, with Spark's own state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    DateType,
-    DecimalType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
-from tillroll.config import path_join
 from tillroll.functions.money import REVENUE_SUM
 from tillroll.functions.names import entity_key, standardize_name
 from tillroll.operators import ingest, reports
-from tillroll.sources.tables import path_exists
+from tillroll.sources.csv import SALES_HEADER_LINE
+from tillroll.sources.tables import BatchTables
 
 # Watermark delay on sale date for the monthly revenue output.
 WATERMARK_DAYS = 30
 
-FEED_LINE_SCHEMA = StructType(
-    [
-        StructField("source_file", StringType()),
-        StructField("line_no", IntegerType()),
-        StructField("transaction_id", StringType()),
-        StructField("customer_name", StringType()),
-        StructField("product_name", StringType()),
-        StructField("quantity", StringType()),
-        StructField("price", StringType()),
-        StructField("sale_date", StringType()),
-        StructField("field_count", IntegerType()),
-    ]
+FEED_LINE_SCHEMA = (
+    "source_file string, line_no int, transaction_id string, customer_name string, product_name string, "
+    "quantity string, price string, sale_date string, field_count int"
 )
 
 _SCHEMAS = {
-    "fact": StructType(
-        [
-            StructField("transaction_id", LongType()),
-            StructField("source_file", StringType()),
-            StructField("customer_name", StringType()),
-            StructField("product_name", StringType()),
-            StructField("quantity", IntegerType()),
-            StructField("price", DecimalType(10, 2)),
-            StructField("sale_date", DateType()),
-            StructField("landed_at", TimestampType()),
-        ]
-    ),
-    "file_counts": StructType(
-        [
-            StructField("source_file", StringType()),
-            StructField("lines_read", LongType()),
-            StructField("lines_loaded", LongType()),
-            StructField("_failure", StringType()),
-            StructField("_rows", LongType()),
-        ]
-    ),
-    "product_revenue": StructType(
-        [StructField("product_name", StringType()), StructField("total_revenue", REVENUE_SUM)]
-    ),
-    "customer_master": StructType(
-        [
-            StructField("original_name", StringType()),
-            StructField("standardized_name", StringType()),
-            StructField("customer_key", StringType()),
-            StructField("record_count", LongType()),
-        ]
-    ),
-    "monthly": StructType(
-        [
-            StructField("year", IntegerType()),
-            StructField("month", IntegerType()),
-            StructField("revenue", REVENUE_SUM),
-            StructField("lines", LongType()),
-            StructField("late_lines", LongType()),
-        ]
-    ),
-    "watermark": StructType([StructField("max_sale_date", DateType())]),
+    "lines": f"{FEED_LINE_SCHEMA}, copies bigint, t_transaction_id bigint, t_customer_name string, "
+    "t_product_name string, t_quantity int, t_price decimal(10,2), t_sale_date date, reject_reason string, "
+    "_too_long boolean",
+    "files": "source_file string, rows bigint, lines bigint, accepted bigint, duplicate_id boolean, too_long boolean",
+    "products": "source_file string, product_name string, total_revenue decimal(31,2)",
+    "customers": "source_file string, original_name string, record_count bigint",
+    "days": "source_file string, sale_date date, revenue decimal(31,2), lines bigint",
 }
 
 
 class FeedOutputs:
-    """The outputs of a feed stream under one root folder."""
+    """What a feed stream has stored under one root folder, judged against the listed files."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, name: str) -> str:
-        return path_join(self.root, name)
-
-    def read(self, name: str, below: int | None = None) -> DataFrame:
-        """All committed batches of ``name`` (only those before ``below`` when given)."""
-        schema = _SCHEMAS.get(name)
-        path = self.path(name)
-        if not path_exists(self.spark, path):
-            if schema is None:
-                raise FileNotFoundError(path)
-            return self.spark.createDataFrame([], StructType([*schema.fields, StructField("batch_id", LongType())]))
-        reader = self.spark.read.option("basePath", path)
-        if schema is not None:
-            # Known layout: skip reading file footers to infer it.
-            reader = reader.schema(StructType([*schema.fields, StructField("batch_id", LongType())]))
-        df = reader.parquet(path)
-        if below is not None:
-            df = df.where(F.col("batch_id") < below)
-        return df
-
-    def write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        """Replace batch ``batch_id`` of ``name`` with ``df``."""
-        (
-            df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path(name))
+        self.tables = BatchTables(spark, root, _SCHEMAS)
+
+    def _file_totals(self) -> DataFrame:
+        return self.tables.read("files").groupBy("source_file").agg(
+            *[F.sum(c).alias(c) for c in ("rows", "lines", "accepted")],
+            F.when(F.max("duplicate_id"), "duplicate_id").when(F.max("too_long"), "too_long").alias("_failure"),
+        )
+
+    def good_files(self, feed_files: DataFrame) -> DataFrame:
+        """Listed files (source_file, landed_at) that have broken no file rule so far."""
+        listed = feed_files.where(F.col("header_line") == SALES_HEADER_LINE).select(
+            F.col("file_name").alias("source_file"), "landed_at"
         )
+        failed = self._file_totals().where(F.col("_failure").isNotNull())
+        return listed.join(failed, "source_file", "left_anti")
 
-    # -- final views ---------------------------------------------------------------
-    def loaded_rows(self) -> DataFrame:
-        """Every row the stream has loaded into the fact table."""
-        return self.read("fact").select(*ingest.FACT_COLUMNS)
+    def _of_good_files(self, name: str, feed_files: DataFrame) -> DataFrame:
+        return self.tables.read(name).join(self.good_files(feed_files), "source_file", "left_semi")
 
-    def quarantine(self) -> DataFrame:
-        return self.read("quarantine").drop("batch_id")
+    def loaded_rows(self, feed_files: DataFrame) -> DataFrame:
+        """The fact rows: accepted lines of the files that load."""
+        lines = self._of_good_files("lines", feed_files)
+        return ingest.loaded_rows(lines.withColumn("loaded", F.col("reject_reason").isNull()))
+
+    def quarantine(self, feed_files: DataFrame) -> DataFrame:
+        """Lines kept out of the fact table, with the reason."""
+        return ingest.quarantined_lines(ingest.judge_lines(self.tables.read("lines"), feed_files))
 
     def file_report(self, feed_files: DataFrame) -> DataFrame:
-        """feed_file_load_report over everything streamed so far."""
-        counts = self.read("file_counts").groupBy("source_file").agg(
-            F.sum("lines_read").alias("lines_read"),
-            F.sum("lines_loaded").alias("lines_loaded"),
-            F.first("_failure", ignorenulls=True).alias("_failure"),
-            F.sum("_rows").alias("_rows"),
+        """Every listed file's outcome after what has streamed in so far."""
+        good = self.good_files(feed_files).select("source_file", F.lit(True).alias("_good"))
+        counts = self._file_totals().join(good, "source_file", "left").select(
+            "source_file",
+            F.col("lines").alias("lines_read"),
+            F.when(F.col("_good"), F.col("accepted")).alias("lines_loaded"),
+            "_failure",
+            F.col("rows").alias("_rows"),
         )
         return ingest.file_report_from_counts(feed_files, counts)
 
-    def product_revenue(self) -> DataFrame:
-        return self.read("product_revenue").groupBy("product_name").agg(
+    def top_products(self, feed_files: DataFrame, k: int = 5) -> DataFrame:
+        """The k products of most revenue, ranked."""
+        revenue = self._of_good_files("products", feed_files).groupBy("product_name").agg(
             F.sum("total_revenue").cast(REVENUE_SUM).alias("total_revenue")
         )
+        return reports.top_products(revenue, k)
 
-    def top_products(self, k: int = 5) -> DataFrame:
-        return reports.top_products(self.product_revenue(), k)
-
-    def customer_master(self) -> DataFrame:
-        """The customer master as of the last committed batch: each spelling's latest count."""
-        latest = self.read("customer_master").groupBy("original_name").agg(
-            F.max("record_count").alias("record_count")
+    def customer_master(self, feed_files: DataFrame) -> DataFrame:
+        """One row per customer spelling with its standardized name, key and sales."""
+        counts = self._of_good_files("customers", feed_files).groupBy("original_name").agg(
+            F.sum("record_count").alias("record_count")
         )
         name = F.col("original_name")
-        return latest.select(
-            "original_name",
-            standardize_name(name).alias("standardized_name"),
-            entity_key(name).alias("customer_key"),
-            "record_count",
+        return counts.select(
+            name, standardize_name(name).alias("standardized_name"), entity_key(name).alias("customer_key"), "record_count"
         )
 
-    def monthly_revenue(self) -> DataFrame:
-        return self.read("monthly").groupBy("year", "month").agg(
-            F.sum("revenue").cast(REVENUE_SUM).alias("revenue"),
-            F.sum("lines").cast("bigint").alias("lines"),
-            F.sum("late_lines").cast("bigint").alias("late_lines"),
+    def monthly_revenue(self, feed_files: DataFrame) -> DataFrame:
+        """Revenue per calendar month; sales dated before their file's watermark count as late.
+
+        A file's watermark is the latest sale date of the files landed strictly before it,
+        minus 30 days.
+        """
+        days = self.tables.read("days").join(self.good_files(feed_files), "source_file")
+        late = F.coalesce(F.col("sale_date") < F.col("_watermark"), F.lit(False))
+        return (
+            days.join(_watermarks(days), "landed_at", "left")
+            .groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
+            .agg(
+                F.sum(F.when(~late, F.col("revenue"))).cast(REVENUE_SUM).alias("revenue"),
+                F.sum(F.when(late, 0).otherwise(F.col("lines"))).cast("bigint").alias("lines"),
+                F.sum(F.when(late, F.col("lines")).otherwise(0)).cast("bigint").alias("late_lines"),
+            )
         )
 
 
+def _watermarks(days: DataFrame) -> DataFrame:
+    """The watermark at every landing time.
+
+    The running maximum is taken over whole landing days first (one row a day) and then
+    within each day, so no task holds the landing times of the whole feed.
+    """
+    times = days.groupBy("landed_at").agg(F.max("sale_date").alias("_latest")).withColumn("_day", F.to_date("landed_at"))
+    earlier_day = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_in_day = Window.partitionBy("_day").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = times.groupBy("_day").agg(F.max("_latest").alias("_latest"))
+    before = per_day.select("_day", F.max("_latest").over(earlier_day).alias("_before"))
+    latest = F.greatest(F.max("_latest").over(earlier_in_day), F.col("_before"))
+    return times.join(before, "_day").select("landed_at", F.date_sub(latest, WATERMARK_DAYS).alias("_watermark"))
+
+
 class FeedBatchWriter:
     """The ``foreachBatch`` function of the feed stream."""
 
-    def __init__(self, outputs: FeedOutputs, feed_files: Callable[[], DataFrame]):
-        self.outputs = outputs
-        self.feed_files = feed_files
+    def __init__(self, outputs: FeedOutputs):
+        self.tables = outputs.tables
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        out = self.outputs
-        lines = batch.persist()
+        received = ingest.typed_lines(batch).persist()
         try:
-            files = self.feed_files()
-            judged = (
-                out.read("file_counts", below=batch_id)
-                .where(F.col("lines_read") > 0)
-                .select("source_file")
-                .distinct()
-            )
-            replays = (
-                lines.join(judged, "source_file", "left_semi")
-                .groupBy("source_file")
-                .agg(F.count(F.lit(1)).alias("_rows"))
-                .select(
-                    "source_file",
-                    F.lit(0).cast("long").alias("lines_read"),
-                    F.lit(0).cast("long").alias("lines_loaded"),
-                    F.lit(None).cast("string").alias("_failure"),
-                    "_rows",
-                )
+            earlier = self._earlier_lines(received, batch_id)
+            is_same = F.col("n.source_file").eqNullSafe(F.col("e.source_file")) & F.col("n.line_no").eqNullSafe(
+                F.col("e.line_no")
             )
-            fresh = lines.join(judged, "source_file", "left_anti")
-            assessed = ingest.assess_feed(fresh, files).persist()
-            try:
-                self._write_batch(assessed, fresh, replays, batch_id)
-            finally:
-                assessed.unpersist()
+            new = received.alias("n").join(earlier.alias("e"), is_same, "left_anti")
+            self.tables.write(new, "lines", batch_id)
+            self._write_sums(received, earlier, batch_id)
         finally:
-            lines.unpersist()
-
-    def _write_batch(self, assessed: DataFrame, fresh: DataFrame, replays: DataFrame, batch_id: int) -> None:
-        out = self.outputs
-        loaded = ingest.loaded_rows(assessed).join(
-            assessed.where(F.col("loaded")).select(
-                F.col("t_transaction_id").alias("transaction_id"), "source_file", "landed_at"
-            ),
-            ["transaction_id", "source_file"],
+            received.unpersist()
+
+    def _earlier_lines(self, received: DataFrame, batch_id: int) -> DataFrame:
+        """Stored lines of this batch's files, read only from the batches that hold any."""
+        names = received.select("source_file").distinct()
+        holding = self.tables.read("files", below=batch_id).join(names, "source_file", "left_semi")
+        batches = [r[0] for r in holding.select("batch_id").distinct().collect()]
+        lines = self.tables.read("lines", below=batch_id).where(F.col("batch_id").isin(batches))
+        return lines.select("source_file", "line_no", "t_transaction_id", "reject_reason")
+
+    def _write_sums(self, received: DataFrame, earlier: DataFrame, batch_id: int) -> None:
+        new = self.tables.read("lines").where(F.col("batch_id") == batch_id)
+        accepted = F.col("reject_reason").isNull()
+        sales = new.where(accepted)
+        ids = ["source_file", "t_transaction_id"]
+        repeated = (
+            sales.select(*ids)
+            .unionByName(earlier.where(accepted).select(*ids))
+            .groupBy(*ids)
+            .count()
+            .where("count > 1")
+            .select("source_file", F.lit(True).alias("duplicate_id"))
+            .distinct()
         )
-        out.write(loaded, "fact", batch_id)
-        fact = out.read("fact").where(F.col("batch_id") == batch_id)
-        out.write(ingest.quarantined_lines(assessed), "quarantine", batch_id)
-
-        per_file = assessed.groupBy("source_file").agg(
-            F.count(F.lit(1)).cast("long").alias("lines_read"),
-            F.count(F.when(F.col("loaded"), 1)).cast("long").alias("lines_loaded"),
-            F.first("file_failure", ignorenulls=True).alias("_failure"),
-            F.sum("copies").cast("long").alias("_rows"),
+        rows = received.groupBy("source_file").agg(F.sum("copies").alias("rows"))
+        read = new.groupBy("source_file").agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if(accepted).alias("accepted"), F.max("_too_long").alias("too_long")
         )
-        out.write(per_file.unionByName(replays), "file_counts", batch_id)
-
-        revenue = F.col("price") * F.col("quantity")
-        product = fact.groupBy(standardize_name(F.col("product_name")).alias("product_name")).agg(
-            F.sum(revenue).cast(REVENUE_SUM).alias("total_revenue")
-        )
-        out.write(product, "product_revenue", batch_id)
-
-        self._write_master(fact, batch_id)
-        self._write_monthly(fact, batch_id)
+        files = rows.join(read, "source_file", "left").join(repeated, "source_file", "left")
+        files = files.fillna(0, ["lines", "accepted"]).fillna(False, ["duplicate_id", "too_long"])
+        self.tables.write(files, "files", batch_id)
 
-    def _write_master(self, fact: DataFrame, batch_id: int) -> None:
-        """Upsert the spellings of this batch into the customer master.
-
-        Only spellings seen in the batch are written, each with its new running count:
-        the count from earlier batches (the largest stored, as counts only grow) plus this
-        batch's. Earlier rows are read only for those spellings, which a semi-join with
-        the batch's small spelling list selects.
-        """
-        out = self.outputs
-        counts = (
-            fact.where(F.col("customer_name").isNotNull())
-            .groupBy(F.col("customer_name").alias("original_name"))
-            .agg(F.count(F.lit(1)).alias("record_count"))
-        )
-        before = (
-            out.read("customer_master", below=batch_id)
-            .join(counts.select("original_name"), "original_name", "left_semi")
-            .groupBy("original_name")
-            .agg(F.max("record_count").alias("_before"))
-        )
-        totals = counts.join(before, "original_name", "left").select(
-            "original_name",
-            (F.col("record_count") + F.coalesce(F.col("_before"), F.lit(0))).cast("long").alias("record_count"),
-        )
-        name = F.col("original_name")
-        out.write(
-            totals.select(
-                "original_name",
-                standardize_name(name).alias("standardized_name"),
-                entity_key(name).alias("customer_key"),
-                "record_count",
-            ),
-            "customer_master",
-            batch_id,
-        )
-
-    def _write_monthly(self, fact: DataFrame, batch_id: int) -> None:
-        """Monthly revenue with a watermark of the latest loaded sale date minus 30 days.
-
-        A file's watermark comes from files landed strictly earlier: earlier batches (one
-        stored maximum) and earlier landing times within this batch (one row per landing
-        time, so the window below is small).
-        """
-        out = self.outputs
-        before = out.read("watermark", below=batch_id).agg(F.max("max_sale_date")).scalar()
-        dated = fact.where(F.col("sale_date").isNotNull())
-        groups = dated.groupBy("landed_at").agg(F.max("sale_date").alias("_gmax"))
-        earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-        groups = groups.select(
-            "landed_at",
-            "_gmax",
-            F.date_sub(F.greatest(F.max("_gmax").over(earlier), before), WATERMARK_DAYS).alias("_wm"),
-        )
-        # One row per landing time in this micro-batch, bounded by the files per trigger.
-        judged = dated.join(F.broadcast(groups), "landed_at")
-        late = F.coalesce(F.col("sale_date") < F.col("_wm"), F.lit(False))
-        revenue = F.col("price") * F.col("quantity")
-        partial = judged.groupBy(
-            F.year("sale_date").alias("year"), F.month("sale_date").alias("month")
-        ).agg(
-            F.sum(F.when(~late, revenue)).cast(REVENUE_SUM).alias("revenue"),
-            F.count(F.when(~late, 1)).cast("long").alias("lines"),
-            F.count(F.when(late, 1)).cast("long").alias("late_lines"),
-        )
-        out.write(partial, "monthly", batch_id)
-        latest = groups.agg(F.greatest(F.max("_gmax"), before).alias("max_sale_date"))
-        out.write(latest, "watermark", batch_id)
+        revenue = F.sum(F.col("t_price") * F.col("t_quantity")).cast(REVENUE_SUM)
+        product = standardize_name(F.col("t_product_name")).alias("product_name")
+        self.tables.write(sales.groupBy("source_file", product).agg(revenue.alias("total_revenue")), "products", batch_id)
+        named = sales.where(F.col("t_customer_name").isNotNull())
+        spellings = named.groupBy("source_file", F.col("t_customer_name").alias("original_name"))
+        self.tables.write(spellings.agg(F.count(F.lit(1)).alias("record_count")), "customers", batch_id)
+        dated = sales.where(F.col("t_sale_date").isNotNull())
+        days = dated.groupBy("source_file", F.col("t_sale_date").alias("sale_date"))
+        self.tables.write(days.agg(revenue.alias("revenue"), F.count(F.lit(1)).alias("lines")), "days", batch_id)
 
 
 def start_feed_stream(
-    lines: DataFrame,
-    feed_files: Callable[[], DataFrame],
-    output_root: str,
-    checkpoint: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
+    lines: DataFrame, output_root: str, checkpoint: str, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Start loading the streaming feed ``lines`` into outputs under ``output_root``.
+    """Start loading the streaming feed ``lines`` into :class:`FeedOutputs` under ``output_root``.
 
-    ``feed_files`` returns the current list of delivered files; it is called once per
-    micro-batch, so files announced after the stream started are seen. ``checkpoint`` is
-    the query's checkpoint folder (on shared storage); restarting with the same folder
-    resumes after the last committed batch.
+    ``checkpoint`` is the query's checkpoint folder on shared storage; starting again with the
+    same folders resumes after the last committed batch. The stream ends with the lines that
+    are there, or goes on in intervals of ``processing_time``.
     """
-    writer = FeedBatchWriter(FeedOutputs(lines.sparkSession, output_root), feed_files)
+    writer = FeedBatchWriter(FeedOutputs(lines.sparkSession, output_root))
     stream = lines.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
-    if available_now:
-        stream = stream.trigger(availableNow=True)
-    elif processing_time:
-        stream = stream.trigger(processingTime=processing_time)
-    return stream.start()
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return stream.trigger(**trigger).start()
 
 
-def start_line_dedup_stream(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_line_dedup_stream(lines: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Drop replayed feed lines, keeping the first copy of each (source_file, line_no).
 
     The seen keys live in Spark's checkpointed state store, so a restart neither loses
@@ -366,6 +229,4 @@ def start_line_dedup_stream(lines: DataFrame, output: str, checkpoint: str, avai
     """
     deduped = lines.dropDuplicates(["source_file", "line_no"])
     stream = deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    if available_now:
-        stream = stream.trigger(availableNow=True)
-    return stream.start(output)
+    return stream.trigger(availableNow=True).start(output)
