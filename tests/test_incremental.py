@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck_rows, multiset
+from tests.fixtures import HEADER, LOADED_AT, feed, files, golden_fact
 from tillroll.operators import ingest
 from tillroll.plans import pipeline
 from tillroll.plans import reference_sql as ref
 from tillroll.plans.inputs import Inputs
-from tillroll.sources.tables import TableStore
+from tillroll.sources.tables import BatchTables, TableStore
 
 RUN = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
 
@@ -45,6 +47,72 @@ def test_stopped_and_restarted_load_equals_one_run(spark, sf0001):
     assert kept.where(F.col("source_file") != F.col("old_file")).count() == 0
 
 
+def _load(spark, store, lines, listed, since=None, **options):
+    return pipeline.incremental_feed_load(
+        store, golden_fact(spark), feed(spark, lines), files(spark, listed), since, RUN, **options
+    )
+
+
+# Made-up deliveries: one replaces the stored file, one fails, one has no line that loads.
+LINES = [
+    ("sales_data.csv", 2, ["1", "Ann", "TV", "1", "50", "2024-01-05"]),
+    ("bad.csv", 2, ["1", "Ann", "TV", "1", "50", "2024-01-05"]),
+    ("bad.csv", 3, ["1", "Bo", "TV", "1", "50", "2024-01-05"]),
+    ("rejected.csv", 2, ["x", "Ann", "TV", "1", "50", "2024-01-05"]),
+    ("new.csv", 2, ["1", "Ann", "TV", "2", "50", "2024-01-05"]),
+    ("wrong.csv", 2, ["1", "Ann", "TV", "2", "50", "2024-01-05"]),
+]
+LISTED = [(n, HEADER) for n in ("bad.csv", "sales_data.csv", "rejected.csv", "new.csv")] + [("wrong.csv", "a;b")]
+
+
+@pytest.mark.parametrize("failing", ["loaded_rows", "load_progress"])
+@pytest.mark.parametrize("commit", [1, 2])
+def test_restart_after_a_stop_anywhere(spark, monkeypatch, failing, commit):
+    """A load stopped in a commit, before or after its rows are written, ends as if it had run through."""
+    store = _store(spark)
+    kind = TableStore if failing == "load_progress" else BatchTables
+    write, seen = kind.write, []
+
+    def stopping(self, df, name, *args):
+        if name == failing:
+            seen.append(name)
+            if len(seen) == commit:
+                raise RuntimeError("stopped")
+        return write(self, df, name, *args)
+
+    monkeypatch.setattr(kind, "write", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        _load(spark, store, LINES, LISTED, files_per_commit=2)
+    result = _load(spark, store, LINES, LISTED, files_per_commit=2)
+    rows = result.table.collect()
+    assert sorted((r.source_file, r.transaction_id, r.quantity) for r in rows) == [("new.csv", 1, 2), ("sales_data.csv", 1, 1)]
+    assert len({r.id for r in rows}) == 2 and min(r.id for r in rows) > 9
+    assert result.counts["files_failed"] == 2
+
+
+def test_only_files_landed_after_the_given_time_load(spark):
+    since = LOADED_AT + dt.timedelta(hours=1)  # sales_data.csv landed at that time
+    rows = _load(spark, _store(spark), LINES, LISTED, since).table
+    assert rows.where("source_file = 'sales_data.csv'").count() == 9
+    assert rows.where("source_file = 'new.csv'").count() == 1
+    assert _load(spark, _store(spark), LINES, LISTED, dt.datetime(2030, 1, 1)).table.count() == 9
+
+
+def test_refresh_shows_what_reports_gained_and_lost(spark):
+    fact, rows, listed = golden_fact(spark), feed(spark, LINES), files(spark, LISTED)
+    store = _store(spark)
+    changes = pipeline.refresh_warehouse(store, fact, rows, listed, None, RUN).table.collect()
+    lines = {(r.report, r.label, r.month): tuple(r)[3:] for r in changes}
+    assert lines["product", "Tv", None] == (350, 150, -200)
+    assert lines["month", None, 12] == (400, None, -400)
+    totals = {k: sum(r.revenue_change for r in changes if r.report == k) for k in ("product", "month", "customer")}
+    assert len(set(totals.values())) == 1
+    assert store.read("master_products").count() == 1 and store.read("dashboard_top_products").count() == 1
+    refreshed = pipeline.incremental_feed_load(_store(spark), fact, rows, listed, None, RUN).table
+    again = pipeline.refresh_warehouse(_store(spark), refreshed, rows, listed, None, RUN).table
+    assert {r.revenue_change for r in again.collect()} == {0}
+
+
 def test_upsert_actions_and_rerun(spark, sf0001):
     i = Inputs(spark, sf0001)
     new_rows = ingest.loaded_rows(ingest.assess_feed(i.feed_rows, i.feed_files))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.config import run_id
 from tillroll.operators import ingest
 from tillroll.plans import pipeline
 from tillroll.plans.inputs import Inputs, store
@@ -17,10 +17,9 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def _state_store(spark: SparkSession, job: str, data_dir: str) -> TableStore:
-    """A store of its own for a stateful job over one data folder."""
-    tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
-    return TableStore.for_session(spark, job, tag)
+def _run_store(spark: SparkSession, job: str, run: str | None) -> TableStore:
+    """The store of one run of a job; a run of the same name finds what the earlier one left."""
+    return TableStore.for_session(spark, job, run or run_id())
 
 
 def coerce_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,32 +83,44 @@ def incremental_feed_load(
     spark: SparkSession,
     data_dir: str,
     since: datetime | None = None,
+    run: str | None = None,
     files_per_commit: int | None = None,
     max_commits: int | None = None,
 ) -> DataFrame:
-    """Apply files landed after ``since`` to the stored fact table; return its rows.
+    """Add the files landed after ``since`` to the stored fact table; return its rows.
 
-    The job keeps its fact table and checkpoint in a store of its own for this data
-    folder, so a rerun resumes where the last one stopped.
+    Give a ``run`` name to be able to go on after a stop: another call with that name and
+    the same ``since`` resumes behind the last commit. Without a name the load starts anew.
     """
     inputs = Inputs(spark, data_dir)
     result = pipeline.incremental_feed_load(
-        _state_store(spark, "incremental_feed_load_bucketed", data_dir),
+        _run_store(spark, "incremental_feed_load", run),
         inputs.transactions,
         inputs.feed_rows,
         inputs.feed_files,
         since,
         _now(),
         files_per_commit,
-        max_commits=max_commits,
+        max_commits,
     )
     return result.table.select(*ingest.FACT_COLUMNS)
 
 
+def refresh_warehouse(
+    spark: SparkSession, data_dir: str, since: datetime | None = None, run: str | None = None
+) -> DataFrame:
+    """Load newly landed files, rebuild masters and reports, and return what each report line gained or lost."""
+    inputs = Inputs(spark, data_dir)
+    state = _run_store(spark, "refresh_warehouse", run)
+    return pipeline.refresh_warehouse(
+        state, inputs.transactions, inputs.feed_rows, inputs.feed_files, since, _now()
+    ).table
+
+
 def upsert_fact_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the loaded feed into the stored fact table by transaction key."""
     inputs = Inputs(spark, data_dir)
-    state = _state_store(spark, "upsert_fact_by_key", data_dir)
+    state = _run_store(spark, "upsert_fact_by_key", None)
     new_rows = state.write(ingest.loaded_rows(_assessed(spark, data_dir)), "feed_loaded")
     result = pipeline.upsert_fact_by_key(state, inputs.transactions, new_rows, _now())
     return result.table.drop("created_at")

@@ -15,10 +15,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators import ingest, masterdata as md, quality as qc, revenue as rv
+from tillroll.operators import ingest, masterdata as md, quality as qc, reports as rp, revenue as rv
 from tillroll.operators.ids import max_id, with_dense_ids
-from tillroll.config import checkpoint_root, path_join
-from tillroll.sources.tables import TableStore, path_exists
+from tillroll.sources.tables import BatchTables, TableStore
 
 FACT_TABLE = "transactions"
 
@@ -120,12 +119,12 @@ def run_daily_sales_job(
     return JobResult(reports.table, {**load.counts, **masters.counts, **reports.counts})
 
 
-FILE_BUCKETS = 64
-
-
-def _file_bucket(col: str = "source_file"):
-    """The fact-table bucket of a source file: all rows of one file share a bucket."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(FILE_BUCKETS)).cast("int")
+_LOAD_SCHEMAS = {
+    "loaded_rows": "id bigint, transaction_id bigint, source_file string, customer_name string, product_name string, "
+    "quantity int, price decimal(10,2), sale_date date, created_at timestamp",
+    "file_reports": "file_name string, landed_at timestamp, status string, failure string, lines_read bigint, "
+    "lines_replayed bigint, lines_loaded bigint, lines_rejected bigint",
+}
 
 
 def incremental_feed_load(
@@ -136,85 +135,100 @@ def incremental_feed_load(
     since: datetime | None,
     run_time: datetime,
     files_per_commit: int | None = None,
-    checkpoint_table: str = "feed_checkpoint",
     max_commits: int | None = None,
 ) -> JobResult:
-    """Apply files landed after a checkpoint to a fact table bucketed by source file.
-
-    A file that loads replaces every earlier row of its name; a failing file changes
-    nothing and is reported in ``feed_file_report``. Files are taken in (landed_at,
-    file_name) order in commits of ``files_per_commit`` files (all at once by default).
-
-    The fact table lives at ``<store>/fact``, partitioned by ``file_bucket`` (a hash of
-    source_file), so a commit rewrites only the buckets of the files it replaces, with
-    dynamic partition overwrite; new files land in their buckets the same way. After the
-    buckets are written, the commit's last file and the highest id used are recorded in
-    ``checkpoint_table``. A restart resumes after that file. A commit interrupted half way
-    is applied again: replacing a file's rows is idempotent, so no file loads twice.
-    Kept rows keep their id; new rows get ids above every id used so far.
-    ``max_commits`` stops after that many commits; the next run continues.
+    """Add the files landed after ``since`` to a fact table, without rewriting its rows.
+
+    A file that loads replaces every earlier row of its name; one that fails or has no
+    accepted line changes nothing. Files are taken in (landed_at, file_name) order in
+    commits of ``files_per_commit`` files (all at once by default).
+
+    Each commit writes its new rows and its file reports as a batch of their own, and then
+    publishes ``load_progress``: the commits that count, the last file taken and the next
+    free id. Readers see only published commits. After a stop at any point, a call with the
+    same store and inputs goes on behind the last published commit, and writes an unfinished
+    one again. ``max_commits`` ends a call early. Kept rows keep their id.
+
+    Returns the resulting fact table; ``file_reports`` of the store's batches holds the
+    outcome of every file taken, failed ones included.
     """
-    spark = store.spark
-    checkpoint_root(spark)
-    fact_path = path_join(store.root, "fact")
-    if not path_exists(spark, fact_path):
-        initial_fact.withColumn("file_bucket", _file_bucket()).write.partitionBy("file_bucket").parquet(fact_path)
-    resume = store.read(checkpoint_table).collect() if store.exists(checkpoint_table) else []
-    if resume:
-        last_landed, last_file, next_id = resume[0]["landed_at"], resume[0]["file_name"], resume[0]["next_id"]
+    batches = BatchTables(store.spark, store.root, _LOAD_SCHEMAS)
+    if store.exists("load_progress"):
+        done, landed, name, next_id = store.read("load_progress").collect()[0]
     else:
-        last_landed = last_file = None
-        next_id = spark.read.parquet(fact_path).agg(F.coalesce(F.max("id"), F.lit(0))).collect()[0][0] + 1
+        done, landed, name = 0, None, None
+        next_id = initial_fact.agg(F.coalesce(F.max("id"), F.lit(0))).collect()[0][0] + 1
     files = feed_files
     if since is not None:
         files = files.where(F.col("landed_at") > F.lit(since).cast("timestamp"))
-    if last_landed is not None:
-        files = files.where(
-            (F.col("landed_at") > F.lit(last_landed))
-            | ((F.col("landed_at") == F.lit(last_landed)) & (F.col("file_name") > F.lit(last_file)))
-        )
-    size = files_per_commit or (1 << 62)
-    ordered = with_dense_ids(files, ["landed_at", "file_name"], name="_order", start=0)
-    ordered = store.write(ordered.withColumn("_commit", F.floor(F.col("_order") / size)), "_pending_files")
-    commits = ordered.agg(F.max("_commit")).collect()[0][0]
+    place = F.struct("landed_at", "file_name")
     applied = 0
-    todo = 0 if commits is None else int(commits) + 1
-    if max_commits is not None:
-        todo = min(todo, max_commits)
-    for commit in range(todo):
-        batch = ordered.where(F.col("_commit") == commit).drop("_order", "_commit")
-        lines = feed_rows.join(batch.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
-        assessed = store.write(ingest.assess_feed(lines, batch), "_commit_assessment")
-        store.write(ingest.file_load_report(assessed, batch), "feed_file_report")
-        new_rows = ingest.loaded_rows(assessed).withColumn("file_bucket", _file_bucket())
-        loading = new_rows.select("source_file", "file_bucket").distinct()
-        # One small int per touched bucket: the driver uses them to prune the fact scan.
-        buckets = [r[0] for r in loading.select("file_bucket").distinct().collect()]
-        if buckets:
-            fact = spark.read.parquet(fact_path)
-            kept = fact.where(F.col("file_bucket").isin(buckets)).join(
-                loading.select("source_file"), "source_file", "left_anti"
-            )
+    while max_commits is None or applied < max_commits:
+        pending = files
+        if name is not None:
+            taken = F.struct(F.lit(landed).cast("timestamp").alias("landed_at"), F.lit(name).alias("file_name"))
+            pending = files.where(place > taken)
+        if files_per_commit:
+            pending = pending.orderBy("landed_at", "file_name").limit(files_per_commit)
+        last = pending.agg(F.max(place)).collect()[0][0]
+        if last is None:
+            break
+        landed, name = last
+        lines = feed_rows.join(pending.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
+        assessed = ingest.assess_feed(lines, pending).persist(StorageLevel.DISK_ONLY)
+        try:
+            batches.write(ingest.file_load_report(assessed, pending), "file_reports", done)
             numbered = with_dense_ids(
-                new_rows, ["source_file", "transaction_id"], name="id", start=next_id
-            ).withColumn("created_at", F.lit(run_time).cast("timestamp"))
-            replacement = kept.unionByName(numbered.select(*fact.columns)).checkpoint()
-            (
-                replacement.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("file_bucket")
-                .parquet(fact_path)
+                ingest.loaded_rows(assessed), ["source_file", "transaction_id"], name="id", start=next_id
             )
-            next_id += new_rows.count()
-        last = batch.orderBy(F.desc("landed_at"), F.desc("file_name")).limit(1).collect()[0]
-        store.write(
-            spark.createDataFrame(
-                [(last["landed_at"], last["file_name"], next_id)], "landed_at timestamp, file_name string, next_id long"
-            ),
-            checkpoint_table,
-        )
+            batches.write(ingest.with_audit_columns(numbered, run_time), "loaded_rows", done)
+        finally:
+            assessed.unpersist()
+        written = batches.read("loaded_rows").where(F.col("batch_id") == done)
+        next_id = max(next_id, (written.agg(F.max("id")).collect()[0][0] or 0) + 1)
+        done += 1
         applied += 1
-    return JobResult(spark.read.parquet(fact_path).drop("file_bucket"), {"commits": applied})
+        progress = [(done, landed, name, next_id)]
+        columns = "commits bigint, landed_at timestamp, file_name string, next_id bigint"
+        store.write(store.spark.createDataFrame(progress, columns), "load_progress")
+    new = batches.read("loaded_rows", below=done).drop("batch_id")
+    kept = initial_fact.join(new.select("source_file").distinct(), "source_file", "left_anti")
+    failed = batches.read("file_reports", below=done).where("status = 'failed'").count()
+    fact = kept.select(*new.columns).unionByName(new)
+    return JobResult(fact, {"commits": applied, "files_failed": failed})
+
+
+def refresh_warehouse(
+    store: TableStore,
+    fact: DataFrame,
+    feed_rows: DataFrame,
+    feed_files: DataFrame,
+    since: datetime | None,
+    run_time: datetime,
+) -> JobResult:
+    """Load new files, rebuild masters and revenue reports from the result, and compare the reports.
+
+    Returns one row per report line before or after: its revenue on both sides (NULL where
+    the line is missing or sums nothing) and the change. The dashboard's figures follow from
+    the published revenue tables. A failing step stops the later ones.
+    """
+    load = incremental_feed_load(store, fact, feed_rows, feed_files, since, run_time)
+    masters = build_master_data(store, load.table)
+    after = build_revenue_reports(store, load.table)
+    store.write(rp.top_products(store.read("revenue_per_product")), "dashboard_top_products")
+    store.write(rp.monthly_series(store.read("monthly_revenue")), "dashboard_monthly_series")
+    before = rv.revenue_reports(rv.with_revenue(rv.enrich_transactions(fact)))
+    line = ["report", "label", "month"]
+    nothing = F.lit(None).cast("decimal(31,2)")
+    both = before.select(*line, F.col("total_revenue").alias("revenue_before"), nothing.alias("revenue_after")).unionByName(
+        after.table.select(*line, nothing.alias("revenue_before"), F.col("total_revenue").alias("revenue_after"))
+    )
+    changes = both.groupBy(*line).agg(
+        *[F.max(c).alias(c) for c in ("revenue_before", "revenue_after")]
+    )
+    gain = F.coalesce(F.col("revenue_after"), F.lit(0)) - F.coalesce(F.col("revenue_before"), F.lit(0))
+    changes = changes.withColumn("revenue_change", gain.cast("decimal(31,2)"))
+    return JobResult(store.write(changes, "report_changes"), {**load.counts, **masters.counts, **after.counts})
 
 
 def upsert_fact_by_key(
