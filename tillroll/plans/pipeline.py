@@ -42,7 +42,7 @@ def load_sales_feed(
     The assessment of every distinct line is written once and read back; the loaded
     rows, the quarantine (``feed_quarantine``) and the per-file report
     (``feed_file_report``) are all cut from it, so the feed is typed and judged once. The
-    fact table is written last, stamped with ``run_time``.
+    fact table is written last, each row with a unique ``id`` and stamped with ``run_time``.
     """
     assessed = store.write(
         ingest.assess_feed(feed_rows, feed_files, keep=lambda lines: store.write(lines, "feed_lines")),
@@ -51,6 +51,7 @@ def load_sales_feed(
     report = store.write(ingest.file_load_report(assessed, feed_files), "feed_file_report")
     store.write(ingest.quarantined_lines(assessed), "feed_quarantine")
     fact = ingest.with_audit_columns(ingest.loaded_rows(assessed), run_time)
+    fact = fact.withColumn("id", F.monotonically_increasing_id())
     loaded = store.write(fact, fact_table)
     totals = report.agg(
         F.coalesce(F.sum("lines_read"), F.lit(0)).alias("lines_read"),

@@ -8,7 +8,7 @@ rules, and checks the header against the standard one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -64,3 +64,73 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
         *[F.col(head).alias(fact) for head, fact in zip(SALES_HEADER, FACT_FIELDS)],
         F.col("_metadata.file_name").alias("source_file"),
     )
+
+
+# One field behind its comma: quoted with inner quotes doubled, or plain.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the CSV files under ``path``, whatever its number of fields.
+
+    Columns: source_file (the file's name), landed_at (its modification time), line_no (the
+    record's place in the file, the header being 1), text and fields. Large files are read in
+    pieces by many tasks. A line break belongs to a field when an odd number of quotes comes
+    before it in the file, so quotes are counted within each piece and then over the pieces.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("_piece"),
+        F.monotonically_increasing_id().alias("_pos"),
+        "value",
+        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("_quotes"),
+    )
+    piece = ["source_file", "_piece"]
+    in_piece = Window.partitionBy(*piece).orderBy("_pos")
+    before = F.coalesce(F.sum("_quotes").over(in_piece.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    lines = lines.withColumn("_odd", before % 2)
+    earlier = Window.partitionBy("source_file").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (
+        lines.groupBy(*piece)
+        .agg(F.sum("_quotes").alias("_q"), F.count_if(F.col("_odd") == 0).alias("_even"), F.count(F.lit(1)).alias("_n"))
+        .withColumn("_open", F.coalesce(F.sum("_q").over(earlier), F.lit(0)) % 2)
+        .withColumn("_starts", F.when(F.col("_open") == 0, F.col("_even")).otherwise(F.col("_n") - F.col("_even")))
+        .select(*piece, "_open", F.coalesce(F.sum("_starts").over(earlier), F.lit(0)).alias("_records"))
+    )
+    starts = F.col("_odd") == F.col("_open")
+    started = F.sum(starts.cast("bigint")).over(in_piece.rowsBetween(Window.unboundedPreceding, 0))
+    lines = lines.join(pieces, piece).select(
+        "source_file", "landed_at", (F.col("_records") + started).cast("int").alias("line_no"),
+        (starts & (F.col("_quotes") % 2 == 0)).alias("_whole"), *["_piece", "_pos", "value"],
+    )
+    parts = F.array_sort(F.collect_list(F.struct("_piece", "_pos", "value")))
+    key = ["source_file", "landed_at", "line_no"]
+    joined = lines.where(~F.col("_whole")).groupBy(*key).agg(F.array_join(parts["value"], "\n").alias("value"))
+    records = lines.where("_whole").select(*key, "value").unionByName(joined)
+    text = F.regexp_replace("value", r"\r\z", "")
+    records = records.select(*key, text.alias("text"))
+
+    def plain(field):
+        quoted = (F.length(field) > 1) & field.startswith('"') & field.endswith('"')
+        inner = F.substring(field, F.lit(2), F.length(field) - 2)
+        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("text")), F.lit(_FIELD), F.lit(1))
+    return records.withColumn("fields", F.transform(fields, plain))
+
+
+def delivered_feed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of :func:`read_records` as feed lines and delivered files.
+
+    Fields are named by position. A field that a line lacks is NULL; those past the sixth only count.
+    """
+    lines = records.where("line_no > 1").select(
+        "source_file", "line_no", *[F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(FACT_FIELDS)],
+        F.size("fields").alias("field_count"),
+    )
+    files = records.where("line_no = 1").select(
+        F.col("source_file").alias("file_name"), "landed_at", F.col("text").alias("header_line"),
+        F.lit(None).cast("string").alias("producer"),
+    )
+    return lines, files
