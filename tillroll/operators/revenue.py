@@ -351,3 +351,33 @@ def price_vs_list(tx: DataFrame, catalog: DataFrame, tolerance: float = 0.2) ->
         F.avg(F.col("price").cast("double")).alias("avg_price"),
         F.avg(F.when(off, 1.0).otherwise(0.0)).alias("off_list_share"),
     ).select("product_code", "list_price", "sales", "avg_price", "off_list_share")
+
+
+def revenue_as_known(tx: DataFrame) -> DataFrame:
+    """Each sale month's sales and revenue as known at the end of every load month since its first.
+
+    Months are 'yyyy-MM', load months in UTC. share_of_latest compares the revenue with that
+    of the latest load month (NULL when that is 0). Undated sales are left out.
+    """
+    load_day = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
+    loaded = (
+        with_revenue(tx.where(F.col("sale_date").isNotNull()))
+        .groupBy(F.trunc("sale_date", "month").alias("_sale"), F.trunc(load_day, "month").alias("_load"))
+        .agg(F.count(F.lit(1)).alias("_sales"), F.sum("revenue").alias("_revenue"))
+    )
+    latest = loaded.agg(F.max("_load")).scalar()
+    months = F.explode(F.sequence(F.min("_load"), latest, F.expr("interval 1 month"))).alias("_load")
+    grid = loaded.groupBy("_sale").agg(months).join(loaded, ["_sale", "_load"], "left")
+    # A sale month has one row per load month, so these windows stay small.
+    month = Window.partitionBy("_sale")
+    so_far = month.orderBy("_load").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    revenue = F.coalesce("_revenue", F.lit(0))
+    total = F.sum(revenue).over(month).cast("double")
+    known = F.sum(revenue).over(so_far)
+    return grid.select(
+        F.date_format("_sale", "yyyy-MM").alias("sale_month"),
+        F.date_format("_load", "yyyy-MM").alias("load_month"),
+        F.sum(F.coalesce("_sales", F.lit(0))).over(so_far).cast("bigint").alias("known_sales"),
+        known.cast(REVENUE_SUM).alias("known_revenue"),
+        F.when(total != 0, known.cast("double") / total).alias("share_of_latest"),
+    )

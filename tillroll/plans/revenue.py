@@ -97,3 +97,8 @@ def price_vs_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selling prices against catalogue list prices."""
     inputs = Inputs(spark, data_dir)
     return rv.price_vs_list(inputs.transactions, inputs.catalog)
+
+
+def revenue_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each sale month's revenue grew as late sales were loaded."""
+    return rv.revenue_as_known(Inputs(spark, data_dir).transactions)
