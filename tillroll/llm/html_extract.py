@@ -26,6 +26,10 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never text of the page.
 SILENT = frozenset("script style noscript template head svg math iframe object canvas select textarea button audio video title".split())
+# Elements whose content is no markup: only their own end tag ends them.
+RAW = frozenset("script style noscript textarea title iframe".split())
+# Elements that can stand in a head; any other one ends it.
+IN_HEAD = frozenset("base basefont bgsound head link meta noscript script style template title".split())
 # Elements and ARIA roles that hold boilerplate or the main text.
 OUTER = frozenset("nav footer aside form menu dialog header".split())
 OUTER_ROLES = frozenset("navigation banner contentinfo complementary search form menu menubar dialog alert alertdialog".split())
@@ -39,10 +43,20 @@ OUTER_NAMES = frozenset(
 )
 MAIN_NAMES = frozenset("article body content entry main post story text".split())
 CLOSES_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
+# Elements that end others whose end tag was left out.
+CLOSES = {tag: frozenset({"p"}) for tag in CLOSES_P} | {
+    "li": frozenset({"li"}),
+    "dt": frozenset({"dt", "dd"}),
+    "dd": frozenset({"dt", "dd"}),
+    "td": frozenset({"td", "th"}),
+    "th": frozenset({"td", "th"}),
+    "tr": frozenset({"td", "th", "tr"}),
+}
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW}
 
 SCALE = 4  # capacities are whole numbers of quarter points
 
@@ -81,7 +95,7 @@ def page_blocks(page: str) -> list[Block]:
     stack: list[tuple[str, int, int]] = [("", 0, 0)]
     text: list[str] = []
     serial = links = linked = 0
-    silent = ""
+    silent = 0  # place of the outermost open element whose text doesn't count
 
     def close() -> None:
         nonlocal linked
@@ -93,9 +107,27 @@ def page_blocks(page: str) -> list[Block]:
             text.clear()
         linked = 0
 
-    for found in TOKEN.finditer(page):
+    def ended_by(tag: str) -> int:
+        """Place of the outermost open element that a start tag ends, 0 for none."""
+        if stack[-1][0] == "head":
+            return 0 if tag in IN_HEAD else len(stack) - 1
+        ended, at = CLOSES.get(tag), 0
+        if ended:
+            for k in range(len(stack) - 1, 0, -1):
+                if stack[k][0] in ended:
+                    at = k
+                elif stack[k][0] not in INLINE and stack[k][0] != "p":
+                    break
+        return at
+
+    place = 0
+    while found := TOKEN.match(page, place):
+        place = found.end()
         end, tag, attributes, words = found.groups()
         if words is not None:
+            if stack[-1][0] == "head" and not words.isspace():
+                stack.pop()
+                silent = silent if silent < len(stack) else 0
             if not silent:
                 text.append(words)
                 linked += len(words) if links else 0
@@ -103,32 +135,33 @@ def page_blocks(page: str) -> list[Block]:
         if tag is None:
             continue
         tag = tag.lower()
-        if silent:
-            if end and tag == silent:
-                silent = ""
-            continue
-        if tag not in INLINE:
+        empty = attributes.endswith("/")
+        if tag in RAW and not end and not empty:
+            close_tag = RAW_END[tag].search(page, place)
+            place = close_tag.start() if close_tag else len(page)
+        at = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0) if end else ended_by(tag)
+        if 0 < at < silent:  # what ends around a silent element ends that too
+            del stack[silent:]
+            silent = 0
+        if tag not in INLINE and not silent:
             close()
-        if end:
-            if tag == "a":
-                links = max(0, links - 1)
-            at = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if at:
-                del stack[at:]
-        elif tag in SILENT or (attributes and HIDDEN.search(attributes) and tag not in VOID):
-            silent = "" if attributes.endswith("/") else tag
-        elif tag not in VOID:
-            if tag in CLOSES_P:
-                at = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] not in INLINE), 0)
-                if at and stack[at][0] == "p":
-                    del stack[at:]
-            elif tag == "li" and stack[-1][0] == "li":
-                stack.pop()
-            links += tag == "a"
-            serial += 1
-            mark = _mark(tag, attributes)
-            # What is boilerplate stays so inside; the main text may hold boilerplate.
-            stack.append((tag, serial, -1 if stack[-1][2] < 0 else mark or stack[-1][2]))
+        if end and tag == "a" and not silent:
+            links = max(0, links - 1)
+        if at:
+            del stack[at:]
+            silent = silent if at > silent else 0
+        if end or tag in VOID:
+            continue
+        quiet = tag in SILENT or bool(attributes and HIDDEN.search(attributes))
+        if quiet and empty:
+            continue
+        if quiet and not silent:
+            silent = len(stack)
+        links += tag == "a" and not silent
+        serial += 1
+        mark = _mark(tag, attributes)
+        # What is boilerplate stays so inside; the main text may hold boilerplate.
+        stack.append((tag, serial, -1 if stack[-1][2] < 0 else mark or stack[-1][2]))
     close()
     return blocks
 
