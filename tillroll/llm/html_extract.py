@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import pandas as pd
@@ -56,43 +56,100 @@ CLOSES = {tag: frozenset({"p"}) for tag in CLOSES_P} | {
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+# "with-sidebar" and "has-no-ads" say what an element holds, not what it is.
+HOLDS = re.compile(r"(?:^|[^a-z])(?:with|without|has|no)[^a-z].*")
 RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW}
 
 SCALE = 4  # capacities are whole numbers of quarter points
 
+# What an element says it is: boilerplate for sure, by its name only, or as a form; main text by its name, or as an element.
+SURE, NAMED, FORM, TEXT, ARTICLE = -3, -2, -1, 1, 2
+# An element with so many times the text outside it wraps the page; with a single article, more text is enough.
+WRAPS = 10
+# Characters that a paragraph of main text has, and those that a notice or footer seldom exceeds.
+PARAGRAPH, NOTICE = 100, 500
+
 
 class Block:
-    """A run of text between block tags: its text, its container path and how much of it is links."""
+    """A run of text between block tags: its text, its container path and how much of it is links.
+
+    ``within`` has the id and mark of the marked elements around it, ``marks`` what follows from them:
+    -1 for boilerplate, 1 for main text, else 0.
+    """
 
-    __slots__ = ("linked", "marks", "path", "text")
+    __slots__ = ("linked", "marks", "path", "text", "within")
 
-    def __init__(self, text: str, path: tuple[int, ...], marks: int, linked: int):
-        self.text, self.path, self.marks, self.linked = text, path, marks, linked
+    def __init__(self, text: str, path: tuple[int, ...], within: tuple[tuple[int, int], ...], linked: int):
+        self.text, self.path, self.within, self.linked = text, path, within, linked
+        self.marks = 0
 
 
 def _mark(tag: str, attributes: str) -> int:
-    """-1 for an element that names itself boilerplate, 1 for one that names itself main text, else 0."""
-    if tag in OUTER:
-        return -1
-    main, outer = tag in MAIN, False
+    """What an element says it is (SURE to ARTICLE), 0 if nothing."""
+    if tag in OUTER and tag != "form":
+        return SURE
+    main, outer = ARTICLE if tag in MAIN else 0, FORM if tag == "form" else 0
     if "=" in attributes:
         for kind, *values in NAMES.findall(attributes):
             for name in "".join(values).lower().split():
                 if kind.lower() == "role":
-                    outer |= name in OUTER_ROLES
-                    main |= name in MAIN
+                    if name in OUTER_ROLES:
+                        outer = min(outer, FORM if name == "form" else SURE)
+                    elif name in MAIN:
+                        main = ARTICLE
                 else:  # "article-comments" are comments, "content with-sidebar" is content
-                    words = set(re.split(r"[^a-z]+", name))
-                    outer |= not words.isdisjoint(OUTER_NAMES)
-                    main |= words.isdisjoint(OUTER_NAMES) and not words.isdisjoint(MAIN_NAMES)
-    return 1 if main else -1 if outer and tag not in ("html", "body") else 0
+                    words = set(re.split(r"[^a-z]+", HOLDS.sub("", name)))
+                    if tag == "form":
+                        words.discard("form")
+                    if not words.isdisjoint(OUTER_NAMES):
+                        outer = min(outer, NAMED)
+                    elif not words.isdisjoint(MAIN_NAMES):
+                        main = max(main, TEXT)
+    if main and tag != "form":
+        return TEXT if outer else main
+    return 0 if tag in ("html", "body") else outer
+
+
+def _set_marks(blocks: list[Block]) -> None:
+    """Mark blocks by the elements around them.
+
+    What is boilerplate stays so inside; the main text may hold boilerplate. But a form or a
+    ``sidebar-left`` around nearly all the text of a page only wraps it, and its mark doesn't count.
+    """
+    wrappers: set[int] = set()
+    while True:
+        outside, found = 0, False
+        held: Counter[int] = Counter()
+        marks: dict[int, int] = {}
+        articles: dict[int, set[int]] = {}
+        for block in blocks:
+            outer = [e for e in block.within if e[1] < 0 and e[0] not in wrappers]
+            block.marks = -1 if outer else int(any(mark > 0 for _, mark in block.within))
+            plain = len(block.text) - block.linked
+            if not outer:
+                outside += plain
+                found |= block.marks > 0 and plain >= PARAGRAPH
+            elif all(mark != SURE for _, mark in outer):
+                element, mark = outer[-1]
+                held[element] += plain
+                marks[element] = mark
+                if block.within[-1][1] == ARTICLE:
+                    articles.setdefault(element, set()).add(block.within[-1][0])
+        wraps = [
+            e
+            for e, n in held.items()
+            if n > outside * (1 if len(articles.get(e, ())) == 1 else WRAPS) and (marks[e] == FORM or e in articles or n > NOTICE)
+        ]
+        if found or not wraps:
+            return
+        wrappers.add(max(wraps, key=lambda e: held[e]))
 
 
 def page_blocks(page: str) -> list[Block]:
     """The blocks of text of a page in order, with white space made even."""
     blocks: list[Block] = []
-    # Open elements: tag, id, mark of the innermost marked element.
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]
+    # Open elements: tag, id, the marked elements up to it.
+    stack: list[tuple[str, int, tuple[tuple[int, int], ...]]] = [("", 0, ())]
     text: list[str] = []
     serial = links = linked = 0
     silent = 0  # place of the outermost open element whose text doesn't count
@@ -159,10 +216,14 @@ def page_blocks(page: str) -> list[Block]:
             silent = len(stack)
         links += tag == "a" and not silent
         serial += 1
-        mark = _mark(tag, attributes)
-        # What is boilerplate stays so inside; the main text may hold boilerplate.
-        stack.append((tag, serial, -1 if stack[-1][2] < 0 else mark or stack[-1][2]))
+        mark, within = _mark(tag, attributes), stack[-1][2]
+        if tag == "main":  # a page has one, so nothing around it is boilerplate
+            within = ((serial, mark),)
+        elif mark < 0 or mark > (within[-1][1] if within else 0):
+            within = (*within, (serial, mark))
+        stack.append((tag, serial, within))
     close()
+    _set_marks(blocks)
     return blocks
 
 
