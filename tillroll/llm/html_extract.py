@@ -55,7 +55,9 @@ CLOSES = {tag: frozenset({"p"}) for tag in CLOSES_P} | {
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+MAYBE_HIDDEN = re.compile(r"hidden|display", re.I)
+NO_DISPLAY = re.compile(r"(?:^|[;\s])display\s*:\s*none\b", re.I)
 # "with-sidebar" and "has-no-ads" say what an element holds, not what it is.
 HOLDS = re.compile(r"(?:^|[^a-z])(?:with|without|has|no)[^a-z].*")
 RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW}
@@ -84,6 +86,16 @@ class Block:
         self.marks = 0
 
 
+def _hidden(attributes: str) -> bool:
+    """Whether an element's attributes keep it from being shown or read out."""
+    if MAYBE_HIDDEN.search(attributes):
+        for name, *values in ATTRIBUTE.findall(attributes):
+            name, value = name.lower(), "".join(values)
+            if name == "hidden" or (name == "aria-hidden" and value.strip().lower() == "true") or (name == "style" and NO_DISPLAY.search(value)):
+                return True
+    return False
+
+
 def _mark(tag: str, attributes: str) -> int:
     """What an element says it is (SURE to ARTICLE), 0 if nothing."""
     if tag in OUTER and tag != "form":
@@ -209,7 +221,7 @@ def page_blocks(page: str) -> list[Block]:
             silent = silent if at > silent else 0
         if end or tag in VOID:
             continue
-        quiet = tag in SILENT or bool(attributes and HIDDEN.search(attributes))
+        quiet = tag in SILENT or _hidden(attributes)
         if quiet and empty:
             continue
         if quiet and not silent:
