@@ -16,6 +16,8 @@ GOOD = (
     f'{HEADER}\n1,"Lee, ""Al""",TV,2,50.5,2024-01-05\n2,"Ann\n\nLee",TV,1,50,\n3,Bo\n,,,,,\n'
     '4,"",  TV ,1,50,2024-01-05\n5,Cy,TV,1,50,2024-01-05,more\nx,Cy,TV,1,50,2024-01-05\n'
 )
+# Made-up lines with quotes inside fields that don't start with one, and behind a closing quote.
+INCHES = f'{HEADER}\n1,Ann,12" pipe,1,50,\n2,"Bo\nLee",TV,1,50,\n3,Cy,5" nail,1,50,\n4,"Di, ""D""" x,7",1,50,\n5,Ed,TV,1,50,\n'
 ROWS = {(1, 'Lee, "Al"', "TV"), (2, "Ann\n\nLee", "TV"), (4, None, "  TV ")}
 
 
@@ -23,6 +25,7 @@ ROWS = {(1, 'Lee, "Al"', "TV"), (2, "Ann\n\nLee", "TV"), (4, None, "  TV ")}
 def folder() -> Path:
     path = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     (path / "good.csv").write_text(GOOD, newline="")
+    (path / "inches.csv").write_text(INCHES, newline="")
     (path / "windows.csv").write_text(f"{HEADER}\r\n1,Ann,TV,1,50,2024-01-05\r\n", newline="")
     (path / "semicolons.csv").write_text(HEADER.replace(",", ";") + "\n1,Ann,TV,1,50,2024-01-05\n")
     (path / "twice.csv").write_text(f"{HEADER}\n" + "1,Ann,TV,1,50,2024-01-05\n" * 2)
@@ -33,8 +36,15 @@ def test_bad_lines_and_files_stop_nothing_else(spark, folder):
     rows = jobs.load_csv_deliveries(spark, str(folder)).collect()
     good = [r for r in rows if r.source_file == "good.csv"]
     assert {(r.transaction_id, r.customer_name, r.product_name) for r in good} == ROWS
-    assert sorted({r.source_file for r in rows}) == ["good.csv", "windows.csv"]
-    assert len({r.id for r in rows}) == len(rows) == 4
+    assert sorted({r.source_file for r in rows}) == ["good.csv", "inches.csv", "windows.csv"]
+    assert len({r.id for r in rows}) == len(rows) == 9
+
+
+def test_a_quote_inside_an_unquoted_field_is_text(spark, folder):
+    found = read_records(spark, str(folder / "inches.csv")).where("line_no > 1").orderBy("line_no").collect()
+    assert [(r.line_no, *r.fields[:3]) for r in found] == [
+        (2, "1", "Ann", '12" pipe'), (3, "2", "Bo\nLee", "TV"), (4, "3", "Cy", '5" nail'), (5, "4", '"Di, ""D""" x', '7"'), (6, "5", "Ed", "TV")
+    ]
 
 
 @pytest.mark.parametrize("size", [7, 40])

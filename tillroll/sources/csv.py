@@ -8,7 +8,7 @@ rules, and checks the header against the standard one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -66,8 +66,31 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-# One field behind its comma: quoted with inner quotes doubled, or plain.
-_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+# A field that starts with a quote ends at the first comma after its closing quote; inner quotes are doubled.
+_QUOTED = r'"(?:[^"]++|"")*+"[^,]*+'
+# One field behind its comma.
+_FIELD = f",({_QUOTED}|[^,]*+)"
+# Text whose quoted fields are all closed. A quote inside a field that doesn't start with one is plain text.
+_CLOSED = rf'\A(?:(?:{_QUOTED}|(?!")[^,]*+)(?:,|\z))*+\z'
+
+
+def _with_open(rows: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Add whether a quoted field is open before each row: _open0 if none is before the group's first row, else _open1.
+
+    _after0 and _after1 say whether one is open after the row, if none or one was before it.
+    """
+    before = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    turns = F.col("_after0") & ~F.col("_after1")  # a row that opens what was closed and closes what was open
+    settles = F.col("_after0") == F.col("_after1")
+    rows = rows.withColumn("_turns", F.coalesce(F.sum(turns.cast("int")).over(before), F.lit(0)) % 2 == 1)
+    # After a row that settles it, only the turns since then count.
+    settled = F.last(F.when(settles, F.col("_after0") != F.col("_turns")), ignorenulls=True).over(before)
+    rows = rows.withColumn("_settled", settled)
+    return rows.select(
+        "*",
+        (F.coalesce("_settled", F.lit(False)) != F.col("_turns")).alias("_open0"),
+        (F.coalesce("_settled", F.lit(True)) != F.col("_turns")).alias("_open1"),
+    ).drop("_turns", "_settled")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -75,8 +98,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Columns: source_file (the file's name), landed_at (its modification time), line_no (the
     record's place in the file, the header being 1), text and fields. Large files are read in
-    pieces by many tasks. A line break belongs to a field when an odd number of quotes comes
-    before it in the file, so quotes are counted within each piece and then over the pieces.
+    pieces by many tasks. A line break belongs to a field when a quoted field is open there. What
+    is open is worked out within each piece for both states it can begin in, then over the pieces.
     """
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_name").alias("source_file"),
@@ -84,25 +107,31 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_piece"),
         F.monotonically_increasing_id().alias("_pos"),
         "value",
-        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("_quotes"),
+        (~F.col("value").rlike(_CLOSED)).alias("_after0"),
+        (~F.concat(F.lit('"'), "value").rlike(_CLOSED)).alias("_after1"),
     )
     piece = ["source_file", "_piece"]
     in_piece = Window.partitionBy(*piece).orderBy("_pos")
-    before = F.coalesce(F.sum("_quotes").over(in_piece.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    lines = lines.withColumn("_odd", before % 2)
+    lines = _with_open(lines, piece, "_pos")
     earlier = Window.partitionBy("source_file").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+
+    def after(state: str) -> Column:
+        return F.max_by(F.when(F.col(state), F.col("_after1")).otherwise(F.col("_after0")), "_pos")
+
+    pieces = lines.groupBy(*piece).agg(
+        after("_open0").alias("_after0"), after("_open1").alias("_after1"),
+        F.count_if(~F.col("_open0")).alias("_starts0"), F.count_if(~F.col("_open1")).alias("_starts1"),
+    )
     pieces = (
-        lines.groupBy(*piece)
-        .agg(F.sum("_quotes").alias("_q"), F.count_if(F.col("_odd") == 0).alias("_even"), F.count(F.lit(1)).alias("_n"))
-        .withColumn("_open", F.coalesce(F.sum("_q").over(earlier), F.lit(0)) % 2)
-        .withColumn("_starts", F.when(F.col("_open") == 0, F.col("_even")).otherwise(F.col("_n") - F.col("_even")))
-        .select(*piece, "_open", F.coalesce(F.sum("_starts").over(earlier), F.lit(0)).alias("_records"))
+        _with_open(pieces, ["source_file"], "_piece")
+        .withColumn("_starts", F.when(F.col("_open0"), F.col("_starts1")).otherwise(F.col("_starts0")))
+        .select(*piece, F.col("_open0").alias("_open"), F.coalesce(F.sum("_starts").over(earlier), F.lit(0)).alias("_records"))
     )
-    starts = F.col("_odd") == F.col("_open")
+    starts = ~F.when(F.col("_open"), F.col("_open1")).otherwise(F.col("_open0"))
     started = F.sum(starts.cast("bigint")).over(in_piece.rowsBetween(Window.unboundedPreceding, 0))
     lines = lines.join(pieces, piece).select(
         "source_file", "landed_at", (F.col("_records") + started).cast("int").alias("line_no"),
-        (starts & (F.col("_quotes") % 2 == 0)).alias("_whole"), *["_piece", "_pos", "value"],
+        (starts & ~F.col("_after0")).alias("_whole"), *["_piece", "_pos", "value"],
     )
     parts = F.array_sort(F.collect_list(F.struct("_piece", "_pos", "value")))
     key = ["source_file", "landed_at", "line_no"]
