@@ -230,7 +230,25 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
     )
 
 
+def _unlinked(documents: DataFrame, id_col: str, words: int, percent: int) -> DataFrame:
+    """``documents`` without those that are linked to one of smaller ``id_col``, which no two rows share."""
+    found = near_duplicates(documents.select(F.col(id_col).alias("doc_id"), "text"), words, percent)
+    found = found.where("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct()
+    return documents.join(found, documents[id_col] == found["_gone"], "left_anti")
+
+
 def one_of_each(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``documents`` without those that are linked to one of smaller doc_id, directly or not."""
-    found = near_duplicates(documents, words, percent).where("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return documents.join(found, documents["doc_id"] == found["_gone"], "left_anti")
+    """``documents`` without those that are linked to one of smaller doc_id, directly or not.
+
+    Texts that share a doc_id are judged each by itself, and of rows that repeat both doc_id and text
+    one stays. Rows with a NULL doc_id all stay.
+    """
+    known = documents.where("doc_id is not null")
+    if not known.groupBy("doc_id").count().where("count > 1").count():
+        return _unlinked(documents, "doc_id", words, percent)
+    # Row numbers in the order of the ids stand in for them; they must not change between uses.
+    checkpoint_root(documents.sparkSession)
+    order = [F.col("doc_id"), F.xxhash64("text")]
+    rows = known.dropDuplicates(["doc_id", "text"]).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = rows.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    return _unlinked(rows, "_row", words, percent).drop("_row").unionByName(documents.where("doc_id is null"))
