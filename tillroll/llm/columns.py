@@ -30,3 +30,11 @@ def replacing(df: DataFrame, *names: str) -> DataFrame:
     """``df`` without the columns that an operator is about to add under ``names``."""
     lowered = {n.lower() for n in names}
     return df.drop(*[c for c in df.columns if c.lower() in lowered])
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

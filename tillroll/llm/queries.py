@@ -1,23 +1,28 @@
 """Jobs that apply the operators to the tables of a data folder.
 
-Every job takes (spark, data_dir), reads its whole table and returns one row per input row.
+A job takes (spark, data_dir), or the DataFrame it works on, and uses the whole table.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import checkpoint_root, path_join, run_id
 from tillroll.llm import (
     byte_bpe,
+    chat_format,
     embedding_dedup,
     html_extract,
     jaccard_join,
     line_dedup,
     mixing,
+    periodic_runs,
     quality_classifier,
     quality_rules,
     sharding,
@@ -101,3 +106,66 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     return sharding.shard_rows(documents, ["doc_id"], shards).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def conversation_digests(messages: DataFrame) -> DataFrame:
+    """Conversations formatted as training text, and what reading that text back gives.
+
+    The text is stored as Parquet and read back. Its messages and the text under its loss mask come
+    back as digests, which are updated message by message, so that no conversation is ever whole
+    in memory.
+    """
+    spark = messages.sparkSession
+    path = path_join(checkpoint_root(spark), "conversations", run_id())
+    chat_format.format_conversations(messages).write.parquet(path)
+    schema = "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, state = None, None
+
+        def row() -> tuple:
+            turns, turn_hash, learned, loss_hash, chars = state
+            return last[0], turns, turn_hash.hexdigest(), learned, loss_hash.hexdigest(), chars
+
+        for batch in batches:
+            done = []
+            for conversation, text, loss in zip(batch["conv_id"], batch["text"], batch["loss"], strict=True):
+                key = (None if pd.isna(conversation) else conversation,)
+                if key != last:
+                    if state:
+                        done.append(row())
+                    last, state = key, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                for role, said in chat_format.read_messages(text):
+                    state[0] += 1
+                    state[1].update(f"{role}\n{said}\n".encode())
+                for said in chat_format.learned_text(text, loss):
+                    state[2] += len(said)
+                    state[3].update(said.encode())
+                state[4] += len(text)
+            yield pd.DataFrame(done, columns=names)
+        if state:
+            yield pd.DataFrame([row()], columns=names)
+
+    names = [field.split()[0] for field in schema.split(", ")]
+    pieces = spark.read.parquet(path).repartition("conv_id").sortWithinPartitions("conv_id", "first_turn", "piece")
+    return pieces.mapInPandas(digests, schema)
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Each document's most repetitive run, and digests of all its runs and of the text without repeats."""
+    found = periodic_runs.collapse_runs(documents.select("doc_id", "text"))
+    # Periods and lengths are far below 2**26, so quotients as doubles are equal only for equal ratios.
+    most = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"), r["length"].alias("length")
+    )))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), most.alias("most"), lines.alias("lines"), "collapsed").select(
+        "doc_id",
+        "n_runs",
+        (-F.col("most.before")).alias("start"),
+        F.col("most.length").alias("length"),
+        (-F.col("most.shorter")).alias("period"),
+        F.expr("1000 * most.length div -most.shorter").alias("exponent_milli"),
+        F.sha2(F.array_join("lines", "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
