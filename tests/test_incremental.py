@@ -14,7 +14,9 @@ from tillroll.operators import ingest
 from tillroll.plans import pipeline
 from tillroll.plans import reference_sql as ref
 from tillroll.plans.inputs import Inputs
-from tillroll.sources.tables import BatchTables, TableStore
+from tillroll.sources.facts import FactTable
+from tillroll.sources.files import Folder
+from tillroll.sources.tables import TableStore
 
 RUN = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
 
@@ -23,13 +25,22 @@ def _store(spark):
     return TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
 
 
+def _facts(spark, start=None):
+    """A fact table of its own that starts with the DataFrame or stored table ``start``."""
+    facts = FactTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    if isinstance(start, str):
+        return facts.start_with(f"{start}/store_transactions.parquet")
+    facts.replace_all(golden_fact(spark) if start is None else start, facts.state())
+    return facts
+
+
 def test_stopped_and_restarted_load_equals_one_run(spark, sf0001):
     i = Inputs(spark, sf0001)
-    store = _store(spark)
+    facts = _facts(spark, sf0001)
 
     def run(max_commits):
         return pipeline.incremental_feed_load(
-            store, i.transactions, i.feed_rows, i.feed_files, None, RUN, files_per_commit=1, max_commits=max_commits
+            facts, i.feed_rows, i.feed_files, None, RUN, files_per_commit=1, max_commits=max_commits
         )
 
     first = run(1)
@@ -47,10 +58,8 @@ def test_stopped_and_restarted_load_equals_one_run(spark, sf0001):
     assert kept.where(F.col("source_file") != F.col("old_file")).count() == 0
 
 
-def _load(spark, store, lines, listed, since=None, **options):
-    return pipeline.incremental_feed_load(
-        store, golden_fact(spark), feed(spark, lines), files(spark, listed), since, RUN, **options
-    )
+def _load(spark, facts, lines, listed, since=None, **options):
+    return pipeline.incremental_feed_load(facts, feed(spark, lines), files(spark, listed), since, RUN, **options)
 
 
 # Made-up deliveries: one replaces the stored file, one fails, one has no line that loads.
@@ -65,65 +74,80 @@ LINES = [
 LISTED = [(n, HEADER) for n in ("bad.csv", "sales_data.csv", "rejected.csv", "new.csv")] + [("wrong.csv", "a;b")]
 
 
-@pytest.mark.parametrize("failing", ["loaded_rows", "load_progress"])
+@pytest.mark.parametrize("failing", ["write", "publish_text"])
 @pytest.mark.parametrize("commit", [1, 2])
 def test_restart_after_a_stop_anywhere(spark, monkeypatch, failing, commit):
     """A load stopped in a commit, before or after its rows are written, ends as if it had run through."""
-    store = _store(spark)
-    kind = TableStore if failing == "load_progress" else BatchTables
-    write, seen = kind.write, []
+    facts = _facts(spark)
+    step, seen = getattr(Folder, failing), []
 
-    def stopping(self, df, name, *args):
-        if name == failing:
-            seen.append(name)
+    def stopping(self, *args):
+        if any(isinstance(a, str) and a.startswith(("parts/", "states/")) for a in args):
+            seen.append(args)
             if len(seen) == commit:
                 raise RuntimeError("stopped")
-        return write(self, df, name, *args)
+        return step(self, *args)
 
-    monkeypatch.setattr(kind, "write", stopping)
+    monkeypatch.setattr(Folder, failing, stopping)
     with pytest.raises(RuntimeError, match="stopped"):
-        _load(spark, store, LINES, LISTED, files_per_commit=2)
-    result = _load(spark, store, LINES, LISTED, files_per_commit=2)
+        _load(spark, facts, LINES, LISTED, files_per_commit=2)
+    result = _load(spark, facts, LINES, LISTED, files_per_commit=2)
     rows = result.table.collect()
     assert sorted((r.source_file, r.transaction_id, r.quantity) for r in rows) == [("new.csv", 1, 2), ("sales_data.csv", 1, 1)]
     assert len({r.id for r in rows}) == 2 and min(r.id for r in rows) > 9
-    assert result.counts["files_failed"] == 2
+    outcomes = {r.file_name: r.status for r in pipeline.file_reports(facts).collect()}
+    assert outcomes == {"bad.csv": "failed", "sales_data.csv": "loaded", "rejected.csv": "loaded", "new.csv": "loaded", "wrong.csv": "failed"}
+    assert pipeline.file_reports(facts).count() == 5
 
 
 def test_only_files_landed_after_the_given_time_load(spark):
     since = LOADED_AT + dt.timedelta(hours=1)  # sales_data.csv landed at that time
-    rows = _load(spark, _store(spark), LINES, LISTED, since).table
+    rows = _load(spark, _facts(spark), LINES, LISTED, since).table
     assert rows.where("source_file = 'sales_data.csv'").count() == 9
     assert rows.where("source_file = 'new.csv'").count() == 1
-    assert _load(spark, _store(spark), LINES, LISTED, dt.datetime(2030, 1, 1)).table.count() == 9
+    assert _load(spark, _facts(spark), LINES, LISTED, dt.datetime(2030, 1, 1)).table.count() == 9
 
 
 def test_refresh_shows_what_reports_gained_and_lost(spark):
-    fact, rows, listed = golden_fact(spark), feed(spark, LINES), files(spark, LISTED)
-    store = _store(spark)
-    changes = pipeline.refresh_warehouse(store, fact, rows, listed, None, RUN).table.collect()
+    rows, listed = feed(spark, LINES), files(spark, LISTED)
+    store, facts = _store(spark), _facts(spark)
+    changes = pipeline.refresh_warehouse(store, facts, rows, listed, None, RUN).table.collect()
     lines = {(r.report, r.label, r.month): tuple(r)[3:] for r in changes}
     assert lines["product", "Tv", None] == (350, 150, -200)
     assert lines["month", None, 12] == (400, None, -400)
     totals = {k: sum(r.revenue_change for r in changes if r.report == k) for k in ("product", "month", "customer")}
     assert len(set(totals.values())) == 1
     assert store.read("master_products").count() == 1 and store.read("dashboard_top_products").count() == 1
-    refreshed = pipeline.incremental_feed_load(_store(spark), fact, rows, listed, None, RUN).table
-    again = pipeline.refresh_warehouse(_store(spark), refreshed, rows, listed, None, RUN).table
-    assert {r.revenue_change for r in again.collect()} == {0}
+    for refreshed in (facts, _facts(spark, facts.read())):  # going on, and taking all files once more
+        again = pipeline.refresh_warehouse(_store(spark), refreshed, rows, listed, None, RUN).table
+        assert {r.revenue_change for r in again.collect()} == {0}
+
+
+def test_a_stopped_refresh_still_compares_with_its_start(spark, monkeypatch):
+    rows, listed = feed(spark, LINES), files(spark, LISTED)
+    whole = pipeline.refresh_warehouse(_store(spark), _facts(spark), rows, listed, None, RUN).table.collect()
+    facts = _facts(spark)
+    with monkeypatch.context() as patch:
+        patch.setattr(pipeline, "build_revenue_reports", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            pipeline.refresh_warehouse(_store(spark), facts, rows, listed, None, RUN)
+    later = pipeline.refresh_warehouse(_store(spark), facts, rows, listed, None, RUN).table.collect()
+    assert multiset(later) == multiset(whole)
 
 
 def test_upsert_actions_and_rerun(spark, sf0001):
     i = Inputs(spark, sf0001)
     new_rows = ingest.loaded_rows(ingest.assess_feed(i.feed_rows, i.feed_files))
-    merged = pipeline.upsert_fact_by_key(_store(spark), i.transactions, new_rows, RUN).table
+    facts = _facts(spark, sf0001)
+    merged = pipeline.upsert_fact_by_key(facts, new_rows, RUN).table
     keys = merged.select("transaction_id", "source_file")
     assert keys.distinct().count() == merged.count()
     assert merged.select("id").distinct().count() == merged.count()
     assert merged.where(F.col("merge_action") == "keep").count() == i.transactions.join(
         new_rows, ["transaction_id", "source_file"], "left_anti"
     ).count()
-    again = pipeline.upsert_fact_by_key(_store(spark), merged.drop("merge_action"), new_rows, RUN).table
+    again = pipeline.upsert_fact_by_key(facts, new_rows, RUN).table
+    assert again.count() == merged.count()
     assert {r[0] for r in again.select("merge_action").distinct().collect()} <= {"same", "keep"}
 
 
@@ -133,7 +157,7 @@ def test_upsert_keeps_every_key_under_default_partitioning(spark, sf001):
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "200")
-        merged = pipeline.upsert_fact_by_key(_store(spark), i.transactions, new_rows, RUN).table
+        merged = pipeline.upsert_fact_by_key(_facts(spark, sf001), new_rows, RUN).table
         key = ["transaction_id", "source_file"]
         expected = i.transactions.select(*key).unionByName(new_rows.select(*key)).distinct().count()
         inserts = new_rows.select(*key).join(i.transactions.select(*key), key, "left_anti").count()

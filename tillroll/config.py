@@ -18,6 +18,8 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "spark.tillroll.warehouse"
+FACTS_CONF = "spark.tillroll.facts"
+KEEP_CONF = "spark.tillroll.keepReplacedMinutes"
 
 
 def _join(root: str, *parts: str) -> str:
@@ -52,3 +54,13 @@ def run_id() -> str:
 def path_join(root: str, *parts: str) -> str:
     """Join folder names onto a root path or URI with ``/``."""
     return _join(root, *parts)
+
+
+def shared_facts(spark: SparkSession) -> str | None:
+    """Name of the fact table that all jobs of this session share (``spark.tillroll.facts``), if any."""
+    return spark.conf.get(FACTS_CONF, None)
+
+
+def kept_seconds(spark: SparkSession) -> float:
+    """How long replaced table versions stay for readers that still use them; an hour by default."""
+    return 60 * float(spark.conf.get(KEEP_CONF, "60"))

@@ -68,3 +68,8 @@ def max_id(df: DataFrame, column: str) -> Column:
     so adding it to every row needs no join.
     """
     return df.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint")).scalar()
+
+
+def with_new_ids(df: DataFrame, start: int, name: str = "id") -> DataFrame:
+    """Add ``name``: unique numbers from ``start`` on, with gaps. Store the result before using it twice."""
+    return df.withColumn(name, F.monotonically_increasing_id() + F.lit(start))

@@ -157,14 +157,17 @@ def assess_feed(
     unknown_file, bad_header, the line's reject_reason, too_long, duplicate_id,
     file_failed), ``loaded``, and the file's ``landed_at``, ``producer``, ``file_failure``.
 
-    ``keep`` may materialise the typed lines once, for example by writing them to a table
-    store, as :func:`judge_lines` reads them three times.
+    ``keep`` may store the typed lines and the repeated ids and read them back, for example
+    with :meth:`tillroll.sources.tables.TableStore.scratch`. Then every use of the result only joins
+    the lines with small tables.
     """
     lines = typed_lines(feed_rows)
-    return judge_lines(keep(lines) if keep else lines, feed_files)
+    return judge_lines(keep(lines) if keep else lines, feed_files, keep)
 
 
-def judge_lines(lines: DataFrame, feed_files: DataFrame) -> DataFrame:
+def judge_lines(
+    lines: DataFrame, feed_files: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """The outcome of every line of :func:`typed_lines`, with the columns of :func:`assess_feed`.
 
     Three branches read the lines: the lines themselves, repeated ids and files with long
@@ -178,6 +181,7 @@ def judge_lines(lines: DataFrame, feed_files: DataFrame) -> DataFrame:
         .where(F.col("_id_lines") > 1)
         .select("source_file", "t_transaction_id", F.lit(True).alias("_dup"))
     )
+    repeated = keep(repeated) if keep else repeated
     dup_files = repeated.select("source_file", F.lit(1).alias("_file_dup")).distinct()
     long_files = lines.where(F.col("_too_long")).select("source_file", F.lit(1).alias("_file_long")).distinct()
     files = feed_files.select(

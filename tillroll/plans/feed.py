@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.config import run_id
 from tillroll.operators import ingest
 from tillroll.plans import pipeline
 from tillroll.plans.inputs import Inputs, store
-from tillroll.sources.tables import TableStore
 
 
 def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def _run_store(spark: SparkSession, job: str, run: str | None) -> TableStore:
-    """The store of one run of a job; a run of the same name finds what the earlier one left."""
-    return TableStore.for_session(spark, job, run or run_id())
-
-
 def coerce_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct feed line, typed, with its reject reason."""
     return ingest.coerce_feed_rows(Inputs(spark, data_dir).feed_rows)
@@ -35,48 +29,50 @@ def duplicate_transaction_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files into the fact table; return the loaded rows."""
     inputs = Inputs(spark, data_dir)
-    result = pipeline.load_sales_feed(store(spark), inputs.feed_rows, inputs.feed_files, _now())
+    facts = inputs.facts("load_sales_feed", started=False)
+    result = pipeline.load_sales_feed(store(spark), facts, inputs.feed_rows, inputs.feed_files, _now())
     return result.table.select(*ingest.FACT_COLUMNS)
 
 
-def _assessed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed assessment, with the typed lines stored once and read by every branch."""
+def _publish(spark: SparkSession, data_dir: str, table: str, make: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Publish as ``table`` what ``make`` gives for the assessed feed and its files.
+
+    The typed lines are stored only meanwhile.
+    """
     inputs = Inputs(spark, data_dir)
     tables = store(spark)
-    return ingest.assess_feed(inputs.feed_rows, inputs.feed_files, keep=lambda lines: tables.write(lines, "feed_lines"))
+    with tables.scratch() as keep:
+        return tables.write(make(ingest.assess_feed(inputs.feed_rows, inputs.feed_files, keep), inputs.feed_files), table)
 
 
 def quarantine_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every feed line kept out of the fact table, with its reason."""
-    return store(spark).write(ingest.quarantined_lines(_assessed(spark, data_dir)), "feed_quarantine")
+    return _publish(spark, data_dir, "feed_quarantine", lambda feed, _: ingest.quarantined_lines(feed))
 
 
 def feed_file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the per-file load report next to the loaded table."""
-    inputs = Inputs(spark, data_dir)
-    report = ingest.file_load_report(_assessed(spark, data_dir), inputs.feed_files)
-    return store(spark).write(report, "feed_file_report")
+    return _publish(spark, data_dir, "feed_file_report", ingest.file_load_report)
 
 
 def store_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded lines, units and revenue per store and calendar month of sale."""
-    return ingest.store_monthly_sales(_assessed(spark, data_dir))
+    """Publish loaded lines, units and revenue per store and calendar month of sale."""
+    return _publish(spark, data_dir, "store_monthly_sales", lambda feed, _: ingest.store_monthly_sales(feed))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded lines by delay between sale and landing."""
-    return ingest.late_arrival_report(_assessed(spark, data_dir))
+    """Publish loaded lines by delay between sale and landing."""
+    return _publish(spark, data_dir, "late_arrivals", lambda feed, _: ingest.late_arrival_report(feed))
 
 
 def rejected_lines_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined lines per store and reason."""
-    return ingest.rejected_lines_by_reason(_assessed(spark, data_dir))
+    """Publish quarantined lines per store and reason."""
+    return _publish(spark, data_dir, "rejected_lines_by_reason", lambda feed, _: ingest.rejected_lines_by_reason(feed))
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per store: delivery recency, regularity and last loaded sale day."""
-    inputs = Inputs(spark, data_dir)
-    return ingest.feed_freshness(_assessed(spark, data_dir), inputs.feed_files)
+    """Publish per store: delivery recency, regularity and last loaded sale day."""
+    return _publish(spark, data_dir, "feed_freshness", ingest.feed_freshness)
 
 
 def incremental_feed_load(
@@ -87,15 +83,14 @@ def incremental_feed_load(
     files_per_commit: int | None = None,
     max_commits: int | None = None,
 ) -> DataFrame:
-    """Add the files landed after ``since`` to the stored fact table; return its rows.
+    """Add the files landed after ``since`` to the fact table; return its rows.
 
-    Give a ``run`` name to be able to go on after a stop: another call with that name and
-    the same ``since`` resumes behind the last commit. Without a name the load starts anew.
+    The session's shared fact table goes on behind the last file it has taken. Without one, give a
+    ``run`` name to be able to go on after a stop; without a name the load starts anew.
     """
     inputs = Inputs(spark, data_dir)
     result = pipeline.incremental_feed_load(
-        _run_store(spark, "incremental_feed_load", run),
-        inputs.transactions,
+        inputs.facts("incremental_feed_load", run),
         inputs.feed_rows,
         inputs.feed_files,
         since,
@@ -111,16 +106,14 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Load newly landed files, rebuild masters and reports, and return what each report line gained or lost."""
     inputs = Inputs(spark, data_dir)
-    state = _run_store(spark, "refresh_warehouse", run)
-    return pipeline.refresh_warehouse(
-        state, inputs.transactions, inputs.feed_rows, inputs.feed_files, since, _now()
-    ).table
+    facts = inputs.facts("refresh_warehouse", run)
+    return pipeline.refresh_warehouse(store(spark), facts, inputs.feed_rows, inputs.feed_files, since, _now()).table
 
 
 def upsert_fact_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the loaded feed into the stored fact table by transaction key."""
+    """Merge the loaded feed into the fact table by transaction key."""
     inputs = Inputs(spark, data_dir)
-    state = _run_store(spark, "upsert_fact_by_key", None)
-    new_rows = state.write(ingest.loaded_rows(_assessed(spark, data_dir)), "feed_loaded")
-    result = pipeline.upsert_fact_by_key(state, inputs.transactions, new_rows, _now())
+    with store(spark).scratch() as keep:
+        new_rows = ingest.loaded_rows(ingest.assess_feed(inputs.feed_rows, inputs.feed_files, keep))
+        result = pipeline.upsert_fact_by_key(inputs.facts("upsert_fact_by_key"), new_rows, _now())
     return result.table.drop("created_at")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.config import path_join, run_id, shared_facts, warehouse_root
+from tillroll.sources.facts import FactTable
 from tillroll.sources.tables import TableStore, read_input
 
 
@@ -19,8 +21,8 @@ class Inputs:
 
     @property
     def transactions(self) -> DataFrame:
-        """The stored fact table (store_transactions)."""
-        return self._t("store_transactions")
+        """The stored sales: the session's shared fact table if it has one, else store_transactions."""
+        return self.facts().read() if shared_facts(self.spark) else self._t("store_transactions")
 
     @property
     def feed_rows(self) -> DataFrame:
@@ -42,6 +44,17 @@ class Inputs:
         """The customer master of an earlier run (customer_master_prior)."""
         return self._t("customer_master_prior")
 
+    def facts(self, job: str = "job", run: str | None = None, started: bool = True) -> FactTable:
+        """The fact table that a job changes.
+
+        With ``spark.tillroll.facts`` set it is the one of that name, shared by all jobs and reports.
+        Otherwise each ``run`` of a job has its own, so that runs don't meet. Unless ``started`` is
+        False, a new table begins with store_transactions.
+        """
+        name = shared_facts(self.spark) or f"{job}-{run or run_id()}"
+        table = FactTable(self.spark, path_join(warehouse_root(self.spark), "facts", name))
+        return table.start_with(path_join(self.data_dir, "store_transactions.parquet")) if started else table
+
 
 def store(spark: SparkSession) -> TableStore:
     """The session's table store."""

@@ -1,14 +1,15 @@
 """The composed jobs of the daily run: load the feed, rebuild master data, publish revenue.
 
-Every job writes through a :class:`~tillroll.sources.tables.TableStore`, so each table is
-replaced whole and only once its new version has fully committed; a failing step raises
-before the steps after it run. Jobs return counts as plain dictionaries and their main
-table as a DataFrame read back from the store.
+Sales go to a :class:`~tillroll.sources.facts.FactTable`, the one table that loads change and
+reports read. Everything derived from it is written through a
+:class:`~tillroll.sources.tables.TableStore`, so each table is replaced whole and only once its new
+version has fully committed. A failing step raises before the steps after it run. Jobs return
+counts as plain dictionaries and their main table as a DataFrame that reads stored files.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark import StorageLevel
@@ -16,11 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import ingest, masterdata as md, quality as qc, reports as rp, revenue as rv
-from tillroll.operators.ids import max_id, with_dense_ids
+from tillroll.operators.ids import with_new_ids
+from tillroll.sources.facts import COMPARED, FactTable
 from tillroll.sources.tables import BatchTables, TableStore
 
-FACT_TABLE = "transactions"
-
 
 @dataclass
 class JobResult:
@@ -31,35 +31,29 @@ class JobResult:
 
 
 def load_sales_feed(
-    store: TableStore,
-    feed_rows: DataFrame,
-    feed_files: DataFrame,
-    run_time: datetime,
-    fact_table: str = FACT_TABLE,
+    store: TableStore, facts: FactTable, feed_rows: DataFrame, feed_files: DataFrame, run_time: datetime
 ) -> JobResult:
     """Replace the fact table with the accepted lines of the delivered files.
 
-    The assessment of every distinct line is written once and read back; the loaded
-    rows, the quarantine (``feed_quarantine``) and the per-file report
-    (``feed_file_report``) are all cut from it, so the feed is typed and judged once. The
-    fact table is written last, each row with a unique ``id`` and stamped with ``run_time``.
+    The typed lines are stored once while the job runs. The per-file report
+    (``feed_file_report``), the quarantine (``feed_quarantine``) and the sales are all cut from them.
+    The fact table changes last, each row with a unique ``id`` and stamped with ``run_time``.
     """
-    assessed = store.write(
-        ingest.assess_feed(feed_rows, feed_files, keep=lambda lines: store.write(lines, "feed_lines")),
-        "feed_assessment",
-    )
-    report = store.write(ingest.file_load_report(assessed, feed_files), "feed_file_report")
-    store.write(ingest.quarantined_lines(assessed), "feed_quarantine")
-    fact = ingest.with_audit_columns(ingest.loaded_rows(assessed), run_time)
-    fact = fact.withColumn("id", F.monotonically_increasing_id())
-    loaded = store.write(fact, fact_table)
+    with store.scratch() as keep:
+        assessed = ingest.assess_feed(feed_rows, feed_files, keep)
+        report = store.write(ingest.file_load_report(assessed, feed_files), "feed_file_report")
+        store.write(ingest.quarantined_lines(assessed), "feed_quarantine")
+        state = facts.state()
+        rows = ingest.with_audit_columns(ingest.loaded_rows(assessed), run_time)
+        state = facts.replace_all(with_new_ids(rows, state.next_id), state)
+    facts.remove_unused()
     totals = report.agg(
         F.coalesce(F.sum("lines_read"), F.lit(0)).alias("lines_read"),
         F.coalesce(F.sum("lines_loaded"), F.lit(0)).alias("lines_loaded"),
         F.coalesce(F.sum("lines_rejected"), F.lit(0)).alias("lines_rejected"),
         F.count(F.when(F.col("status") == "failed", 1)).alias("files_failed"),
     ).collect()[0]
-    return JobResult(loaded, {k: int(totals[k]) for k in totals.asDict()})
+    return JobResult(facts.read(state), {k: int(totals[k]) for k in totals.asDict()})
 
 
 def build_master_data(store: TableStore, tx: DataFrame) -> JobResult:
@@ -107,30 +101,32 @@ def build_revenue_reports(store: TableStore, tx: DataFrame) -> JobResult:
 
 
 def run_daily_sales_job(
-    store: TableStore, feed_rows: DataFrame, feed_files: DataFrame, run_time: datetime
+    store: TableStore, facts: FactTable, feed_rows: DataFrame, feed_files: DataFrame, run_time: datetime
 ) -> JobResult:
     """Load the feed, rebuild master data, publish the revenue reports, in that order.
 
     Each step reads what the previous one committed; an exception stops the chain. A
     restart runs from the first step again and replaces every table, so nothing doubles.
     """
-    load = load_sales_feed(store, feed_rows, feed_files, run_time)
+    load = load_sales_feed(store, facts, feed_rows, feed_files, run_time)
     masters = build_master_data(store, load.table)
     reports = build_revenue_reports(store, load.table)
     return JobResult(reports.table, {**load.counts, **masters.counts, **reports.counts})
 
 
-_LOAD_SCHEMAS = {
-    "loaded_rows": "id bigint, transaction_id bigint, source_file string, customer_name string, product_name string, "
-    "quantity int, price decimal(10,2), sale_date date, created_at timestamp",
+_REPORTS = {
     "file_reports": "file_name string, landed_at timestamp, status string, failure string, lines_read bigint, "
     "lines_replayed bigint, lines_loaded bigint, lines_rejected bigint",
 }
 
 
+def file_reports(facts: FactTable) -> DataFrame:
+    """The outcome of every file that incremental loads have taken; ``batch_id`` is the state it led to."""
+    return BatchTables(facts.spark, facts.folder.root, _REPORTS).read("file_reports", below=facts.state().number + 1)
+
+
 def incremental_feed_load(
-    store: TableStore,
-    initial_fact: DataFrame,
+    facts: FactTable,
     feed_rows: DataFrame,
     feed_files: DataFrame,
     since: datetime | None,
@@ -138,119 +134,115 @@ def incremental_feed_load(
     files_per_commit: int | None = None,
     max_commits: int | None = None,
 ) -> JobResult:
-    """Add the files landed after ``since`` to a fact table, without rewriting its rows.
+    """Add newly landed files to the fact table, without rewriting its rows.
 
     A file that loads replaces every earlier row of its name; one that fails or has no
     accepted line changes nothing. Files are taken in (landed_at, file_name) order in
-    commits of ``files_per_commit`` files (all at once by default).
+    commits of ``files_per_commit`` files (all at once by default). ``max_commits`` ends a call early.
 
-    Each commit writes its new rows and its file reports as a batch of their own, and then
-    publishes ``load_progress``: the commits that count, the last file taken and the next
-    free id. Readers see only published commits. After a stop at any point, a call with the
-    same store and inputs goes on behind the last published commit, and writes an unfinished
-    one again. ``max_commits`` ends a call early. Kept rows keep their id.
-
-    Returns the resulting fact table; ``file_reports`` of the store's batches holds the
-    outcome of every file taken, failed ones included.
+    Each commit publishes the new sales together with the last file taken, so a file's rows and
+    the news that it is done appear at once. A call goes on behind the last file that the table
+    has taken, also after a stop at any point. A ``since`` other than that of the last call starts
+    anew with the files landed after it. :func:`file_reports` has the outcome of every file.
     """
-    batches = BatchTables(store.spark, store.root, _LOAD_SCHEMAS)
-    if store.exists("load_progress"):
-        done, landed, name, next_id = store.read("load_progress").collect()[0]
-    else:
-        done, landed, name = 0, None, None
-        next_id = initial_fact.agg(F.coalesce(F.max("id"), F.lit(0))).collect()[0][0] + 1
-    files = feed_files
+    reports = BatchTables(facts.spark, facts.folder.root, _REPORTS)
+    state = facts.state()
+    begin = None if since is None else since.isoformat()
+    taken = state.progress.get("taken")
+    if taken and begin not in (None, taken["since"]):
+        taken = None
+    files = feed_files.withColumn("_landed", F.unix_micros("landed_at"))
     if since is not None:
         files = files.where(F.col("landed_at") > F.lit(since).cast("timestamp"))
-    place = F.struct("landed_at", "file_name")
-    applied = 0
+    place = F.struct("_landed", "file_name")
+    applied = failed = 0
     while max_commits is None or applied < max_commits:
         pending = files
-        if name is not None:
-            taken = F.struct(F.lit(landed).cast("timestamp").alias("landed_at"), F.lit(name).alias("file_name"))
-            pending = files.where(place > taken)
+        if taken:
+            last_taken = F.struct(F.lit(taken["landed"]).cast("bigint").alias("_landed"), F.lit(taken["file"]).alias("file_name"))
+            pending = files.where(place > last_taken)
         if files_per_commit:
-            pending = pending.orderBy("landed_at", "file_name").limit(files_per_commit)
+            pending = pending.orderBy("_landed", "file_name").limit(files_per_commit)
         last = pending.agg(F.max(place)).collect()[0][0]
         if last is None:
             break
-        landed, name = last
+        taken = {"since": begin, "landed": last[0], "file": last[1]}
+        pending = pending.drop("_landed")
         lines = feed_rows.join(pending.select(F.col("file_name").alias("source_file")), "source_file", "left_semi")
         assessed = ingest.assess_feed(lines, pending).persist(StorageLevel.DISK_ONLY)
         try:
-            batches.write(ingest.file_load_report(assessed, pending), "file_reports", done)
-            numbered = with_dense_ids(
-                ingest.loaded_rows(assessed), ["source_file", "transaction_id"], name="id", start=next_id
-            )
-            batches.write(ingest.with_audit_columns(numbered, run_time), "loaded_rows", done)
+            number = state.number + 1
+            reports.write(ingest.file_load_report(assessed, pending), "file_reports", number)
+            rows = ingest.with_audit_columns(ingest.loaded_rows(assessed), run_time)
+            state = facts.put_files(with_new_ids(rows, state.next_id), state, taken=taken)
         finally:
             assessed.unpersist()
-        written = batches.read("loaded_rows").where(F.col("batch_id") == done)
-        next_id = max(next_id, (written.agg(F.max("id")).collect()[0][0] or 0) + 1)
-        done += 1
+        failed += reports.read("file_reports").where((F.col("batch_id") == number) & (F.col("status") == "failed")).count()
         applied += 1
-        progress = [(done, landed, name, next_id)]
-        columns = "commits bigint, landed_at timestamp, file_name string, next_id bigint"
-        store.write(store.spark.createDataFrame(progress, columns), "load_progress")
-    new = batches.read("loaded_rows", below=done).drop("batch_id")
-    kept = initial_fact.join(new.select("source_file").distinct(), "source_file", "left_anti")
-    failed = batches.read("file_reports", below=done).where("status = 'failed'").count()
-    fact = kept.select(*new.columns).unionByName(new)
-    return JobResult(fact, {"commits": applied, "files_failed": failed})
+    facts.remove_unused()
+    return JobResult(facts.read(state), {"commits": applied, "files_failed": failed})
+
+
+def publish_dashboard(store: TableStore) -> None:
+    """Publish the dashboard's two tables, made of the published revenue tables."""
+    store.write(rp.top_products(store.read("revenue_per_product")), "dashboard_top_products")
+    store.write(rp.monthly_series(store.read("monthly_revenue")), "dashboard_monthly_series")
 
 
 def refresh_warehouse(
     store: TableStore,
-    fact: DataFrame,
+    facts: FactTable,
     feed_rows: DataFrame,
     feed_files: DataFrame,
     since: datetime | None,
     run_time: datetime,
 ) -> JobResult:
-    """Load new files, rebuild masters and revenue reports from the result, and compare the reports.
+    """Load new files, rebuild masters and revenue reports from the fact table, and compare the reports.
 
     Returns one row per report line before or after: its revenue on both sides (NULL where
     the line is missing or sums nothing) and the change. The dashboard's figures follow from
-    the published revenue tables. A failing step stops the later ones.
+    the published revenue tables. A failing step stops the later ones. The table remembers the state
+    that a refresh began with, so that one that goes on after a stop still compares with it.
     """
-    load = incremental_feed_load(store, fact, feed_rows, feed_files, since, run_time)
+    state = facts.state()
+    if not state.progress.get(COMPARED):
+        state = facts.remember(state, **{COMPARED: state.number})
+    before = facts.read(facts.state(state.progress[COMPARED]))
+    load = incremental_feed_load(facts, feed_rows, feed_files, since, run_time)
     masters = build_master_data(store, load.table)
     after = build_revenue_reports(store, load.table)
-    store.write(rp.top_products(store.read("revenue_per_product")), "dashboard_top_products")
-    store.write(rp.monthly_series(store.read("monthly_revenue")), "dashboard_monthly_series")
-    before = rv.revenue_reports(rv.with_revenue(rv.enrich_transactions(fact)))
+    publish_dashboard(store)
+    old = rv.revenue_reports(rv.with_revenue(rv.enrich_transactions(before)))
     line = ["report", "label", "month"]
     nothing = F.lit(None).cast("decimal(31,2)")
-    both = before.select(*line, F.col("total_revenue").alias("revenue_before"), nothing.alias("revenue_after")).unionByName(
+    both = old.select(*line, F.col("total_revenue").alias("revenue_before"), nothing.alias("revenue_after")).unionByName(
         after.table.select(*line, nothing.alias("revenue_before"), F.col("total_revenue").alias("revenue_after"))
     )
     changes = both.groupBy(*line).agg(
         *[F.max(c).alias(c) for c in ("revenue_before", "revenue_after")]
     )
     gain = F.coalesce(F.col("revenue_after"), F.lit(0)) - F.coalesce(F.col("revenue_before"), F.lit(0))
-    changes = changes.withColumn("revenue_change", gain.cast("decimal(31,2)"))
-    return JobResult(store.write(changes, "report_changes"), {**load.counts, **masters.counts, **after.counts})
+    changes = store.write(changes.withColumn("revenue_change", gain.cast("decimal(31,2)")), "report_changes")
+    facts.remember(facts.state(), **{COMPARED: None})
+    return JobResult(changes, {**load.counts, **masters.counts, **after.counts})
 
 
-def upsert_fact_by_key(
-    store: TableStore,
-    fact: DataFrame,
-    new_rows: DataFrame,
-    run_time: datetime,
-    fact_table: str = FACT_TABLE,
-) -> JobResult:
+def upsert_fact_by_key(facts: FactTable, new_rows: DataFrame, run_time: datetime) -> JobResult:
     """Merge new rows into the fact table by (transaction_id, source_file).
 
     merge_action: 'insert' (new key), 'keep' (key only stored), 'update' (a value
-    differs, NULL equal to NULL) or 'same'. Stored ids stay; inserted rows get ids above
-    every stored id. Inserted and updated rows are stamped with ``run_time``. The merged
-    table is written as a new version, so readers switch to it all at once.
+    differs, NULL equal to NULL) or 'same'. Stored ids stay; inserted rows get ids that were
+    never used. Inserted and updated rows are stamped with ``run_time``.
+
+    Only the source files of ``new_rows`` are joined and written; the rows of all others stay
+    where they lie. The change appears at once.
     """
     key = ["transaction_id", "source_file"]
     values = ["customer_name", "product_name", "quantity", "price", "sale_date"]
-    old = fact.select("id", *key, *values, "created_at").alias("o")
+    state = facts.state()
+    touched = facts.read(state).join(new_rows.select("source_file").distinct(), "source_file", "left_semi")
     new = new_rows.select(*key, *values).withColumn("_new", F.lit(True)).alias("n")
-    j = old.join(new, key, "full_outer")
+    j = touched.alias("o").join(new, key, "full_outer")
     in_new = F.col("_new").isNotNull()
     in_old = F.col("o.id").isNotNull()
     differs = None
@@ -260,20 +252,14 @@ def upsert_fact_by_key(
     action = F.when(~in_old, "insert").when(~in_new, "keep").when(differs, "update").otherwise("same")
     ts = F.lit(run_time).cast("timestamp")
     merged = j.select(
-        F.col("o.id").alias("id"), *key,
+        F.coalesce(F.col("o.id"), F.monotonically_increasing_id() + F.lit(state.next_id)).alias("id"), *key,
         *[F.when(in_new, F.col(f"n.{v}")).otherwise(F.col(f"o.{v}")).alias(v) for v in values],
         action.alias("merge_action"),
         F.when(action.isin("insert", "update"), ts).otherwise(F.col("o.created_at")).alias("created_at"),
     )
-    # Both branches below read the merge; keep it rather than join twice.
-    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        inserts = with_dense_ids(
-            merged.where(F.col("merge_action") == "insert").drop("id"), key, name="id",
-            start=max_id(fact, "id") + F.lit(1),
-        )
-        out = merged.where(F.col("merge_action") != "insert").unionByName(inserts.select(*merged.columns))
-        written = store.write(out, fact_table)
-    finally:
-        merged.unpersist()
-    return JobResult(written, {})
+    after = facts.put_files(merged, state)
+    written = [p for p in after.parts if p not in state.parts]
+    others = facts.read(replace(after, parts=[p for p in after.parts if p in state.parts])).withColumn("merge_action", F.lit("keep"))
+    if not written:
+        return JobResult(others, {})
+    return JobResult(others.unionByName(facts.spark.read.schema(merged.schema).parquet(*written)), {})

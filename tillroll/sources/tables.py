@@ -6,18 +6,22 @@ Published tables live in a :class:`TableStore`. Each write of a table goes to a
 version folder ``<root>/<table>/v-<run id>``; Spark's committer writes ``_SUCCESS`` into the
 folder only after every task has committed, and readers take the newest version that has
 it. A write that fails half way therefore never replaces the table readers see, and a
-rerun simply adds a newer version. Old versions stay until an operator removes them,
-which also keeps earlier states readable.
+rerun simply adds a newer version. A replaced version stays for a while (see
+:mod:`tillroll.config`) for those who still read it; then the process that wrote it removes it
+with its next write, and :meth:`TableStore.remove_unused` lists what other processes have left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.config import path_join, run_id, warehouse_root
+from tillroll.config import kept_seconds, path_join, run_id, warehouse_root
+from tillroll.sources.files import Folder
 
 VERSION_PREFIX = "v-"
 COMMIT_MARKER = "_SUCCESS"
@@ -41,34 +45,16 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.folder = Folder(spark, self.root)
 
     @classmethod
     def for_session(cls, spark: SparkSession, *subfolders: str) -> TableStore:
         """The store under the session's warehouse (see :mod:`tillroll.config`)."""
         return cls(spark, path_join(warehouse_root(spark), *subfolders))
 
-    # -- file system helpers -------------------------------------------------------
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
     def _committed_versions(self, name: str) -> list[str]:
-        table_path = path_join(self.root, name)
-        p, fs = self._fs_path(table_path)
-        if not fs.exists(p):
-            return []
-        names = sorted(
-            s.getPath().getName()
-            for s in fs.listStatus(p)
-            if s.isDirectory() and s.getPath().getName().startswith(VERSION_PREFIX)
-        )
-        jvm = self.spark.sparkContext._jvm
-        return [
-            n
-            for n in names
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(path_join(table_path, n, COMMIT_MARKER)))
-        ]
+        versions = [n for n in self.folder.names(name) if n.startswith(VERSION_PREFIX)]
+        return [n for n in versions if self.folder.exists(path_join(name, n, COMMIT_MARKER))]
 
     # -- public API ----------------------------------------------------------------
     def table_path(self, name: str) -> str:
@@ -100,16 +86,41 @@ class TableStore:
         Reading back gives callers a DataFrame whose lineage starts at the stored files,
         so later steps do not recompute the write's plan.
         """
-        version_path = path_join(self.root, name, VERSION_PREFIX + run_id())
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(version_path)
+        version_path = self.folder.write(df, path_join(name, VERSION_PREFIX + run_id()), partition_by or ())
+        self.remove_unused(name)
         if partition_by:
             return self.spark.read.parquet(version_path)
         # The schema is known, so reading back needs no pass over the file footers.
         return self.spark.read.schema(df.schema).parquet(version_path)
 
+    def remove_unused(self, name: str) -> list[str]:
+        """Remove versions of ``name`` that were replaced long enough ago; return those left to others."""
+        versions = self._committed_versions(name)
+        latest = time.time() - kept_seconds(self.spark)
+        old = [
+            path_join(self.root, name, version)
+            for version, successor in zip(versions, versions[1:], strict=False)
+            if self.folder.modified(path_join(name, successor, COMMIT_MARKER)) <= latest
+        ]
+        return self.folder.remove(old)
+
+    @contextmanager
+    def scratch(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """A function that stores a DataFrame and reads it back, until the block ends.
+
+        For tables that several steps of a job read. Store what is made of them within the block.
+        """
+        paths: list[str] = []
+
+        def keep(df: DataFrame) -> DataFrame:
+            paths.append(self.folder.write(df, path_join("scratch", run_id())))
+            return self.spark.read.schema(df.schema).parquet(paths[-1])
+
+        try:
+            yield keep
+        finally:
+            self.folder.remove(paths)
+
 
 class BatchTables:
     """Parquet tables that grow by numbered batches.
