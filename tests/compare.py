@@ -9,7 +9,9 @@ from decimal import Decimal
 
 import duckdb
 
-INPUT_TABLES = ["store_transactions", "sale_feed_rows", "feed_files", "product_catalog", "customer_master_prior"]
+INPUT_TABLES = [
+    "store_transactions", "sale_feed_rows", "feed_files", "product_catalog", "customer_master_prior", "feed_manifests", "resent_feed_rows",
+]
 
 
 def norm(v):

@@ -12,7 +12,7 @@ millions of sales) costs one partial row per partition, not a hot task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.names import entity_key, standardize_name
@@ -129,6 +129,37 @@ def golden_records(master: DataFrame, key: str) -> DataFrame:
     ).select(key, "_s.original_name", "_s.standardized_name", "record_count", "spelling_count")
 
 
+def customer_master_history(tx: DataFrame) -> DataFrame:
+    """Which spelling each customer key carried from when to when, as sales were loaded.
+
+    After every load day (the UTC date of ``created_at``) a key carries the spelling that
+    :func:`golden_records` gives over all sales loaded so far. One row per unbroken period:
+    customer_key, original_name, standardized_name, valid_from and valid_to, the day on which another
+    name takes over (NULL for the current name). NULL names are ignored.
+
+    Counts of a spelling only grow, so the winner after a day is the best (count, spelling) that any
+    day up to it has shown. Both windows therefore run over one row per spelling and load day, never
+    over sales, and a hot account has no more of those rows than any other.
+    """
+    loaded_on = F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
+    named = tx.where(F.col("customer_name").isNotNull())
+    days = named.groupBy(F.col("customer_name").alias("original_name"), loaded_on.alias("day")).agg(F.count(F.lit(1)).alias("sales"))
+    so_far = F.sum("sales").over(Window.partitionBy("original_name").orderBy("day"))
+    counted = days.withColumn("count", so_far).withColumn("customer_key", entity_key(F.col("original_name")))
+    through_day = Window.partitionBy("customer_key").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    best = F.min(F.struct((-F.col("count")).alias("neg_count"), "original_name")).over(through_day)
+    winners = counted.select("customer_key", "day", best["original_name"].alias("original_name")).distinct()
+    by_day = Window.partitionBy("customer_key").orderBy("day")
+    changes = winners.withColumn("before", F.lag("original_name").over(by_day)).where("before is null or before != original_name")
+    return changes.select(
+        "customer_key",
+        "original_name",
+        standardize_name(F.col("original_name")).alias("standardized_name"),
+        F.col("day").alias("valid_from"),
+        F.lead("day").over(by_day).alias("valid_to"),
+    )
+
+
 def spelling_variants(master: DataFrame, key: str = "customer_key") -> DataFrame:
     """Entity keys held by two or more spellings, with the sorted spellings."""
     return (

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import ingest
+from tillroll.operators import deliveries, ingest
 from tillroll.plans import pipeline
 from tillroll.plans.inputs import Inputs, store
 
@@ -75,6 +75,22 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, "feed_freshness", ingest.feed_freshness)
 
 
+def load_verified_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files that hold what was announced; return every file's outcome."""
+    inputs = Inputs(spark, data_dir)
+    facts = inputs.facts("load_verified_deliveries", started=False)
+    return pipeline.load_verified_deliveries(
+        store(spark), facts, inputs.feed_rows, inputs.feed_files, inputs.manifests, _now()
+    ).table
+
+
+def feed_file_checksum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored files that were delivered again, and whether their content changed."""
+    inputs = Inputs(spark, data_dir)
+    lines = inputs.feed_rows.unionByName(inputs.resent_rows)
+    return deliveries.content_changes(inputs.transactions, lines, inputs.feed_files)
+
+
 def incremental_feed_load(
     spark: SparkSession,
     data_dir: str,

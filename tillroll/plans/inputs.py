@@ -34,6 +34,16 @@ class Inputs:
         """Delivered files (feed_files)."""
         return self._t("feed_files")
 
+    @property
+    def resent_rows(self) -> DataFrame:
+        """Lines of files that stores sent again on request (resent_feed_rows)."""
+        return self._t("resent_feed_rows")
+
+    @property
+    def manifests(self) -> DataFrame:
+        """What stores announced about their files (feed_manifests)."""
+        return self._t("feed_manifests")
+
     @property
     def catalog(self) -> DataFrame:
         """Products on sale (product_catalog)."""

@@ -79,3 +79,9 @@ def merge_customer_master(
         run_time = latest or datetime(1970, 1, 1, tzinfo=timezone.utc)
     merged = md.merge_customer_master(inputs.prior_customers, tx, run_time)
     return store(spark).write(merged, "customer_master")
+
+
+def customer_master_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish which name each customer carried from when to when (table ``customer_master_history``)."""
+    tx = Inputs(spark, data_dir).transactions
+    return store(spark).write(md.customer_master_history(tx), "customer_master_history")

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators import ingest, masterdata as md, quality as qc, reports as rp, revenue as rv
+from tillroll.operators import deliveries as dv, ingest, masterdata as md, quality as qc, reports as rp, revenue as rv
 from tillroll.operators.ids import with_new_ids
 from tillroll.sources.facts import COMPARED, FactTable
 from tillroll.sources.tables import BatchTables, TableStore
@@ -56,6 +56,33 @@ def load_sales_feed(
     return JobResult(facts.read(state), {k: int(totals[k]) for k in totals.asDict()})
 
 
+def load_verified_deliveries(
+    store: TableStore,
+    facts: FactTable,
+    feed_rows: DataFrame,
+    feed_files: DataFrame,
+    manifests: DataFrame,
+    run_time: datetime,
+) -> JobResult:
+    """Replace the fact table with the files that hold what their stores announced.
+
+    Files without an announcement load too; those that are truncated, have surplus lines or were
+    altered don't. The report (``delivery_report``) has every announced or arrived file with its
+    outcome and what it loaded. The fact table changes only once all its rows are written.
+    """
+    with store.scratch() as keep:
+        assessed = ingest.assess_feed(feed_rows, feed_files, keep)
+        outcomes = keep(dv.delivery_outcomes(assessed, feed_files, manifests))
+        trusted = outcomes.where(F.col("outcome").isin(dv.TRUSTED)).select(F.col("file_name").alias("source_file"))
+        rows = ingest.with_audit_columns(ingest.loaded_rows(assessed).join(trusted, "source_file", "left_semi"), run_time)
+        state = facts.state()
+        state = facts.replace_all(with_new_ids(rows, state.next_id), state)
+        report = store.write(dv.with_loaded_totals(outcomes, facts.read(state)), "delivery_report")
+    facts.remove_unused()
+    counts = {r["outcome"]: int(r["count"]) for r in report.groupBy("outcome").count().collect()}
+    return JobResult(report, counts)
+
+
 def build_master_data(store: TableStore, tx: DataFrame) -> JobResult:
     """Rebuild both masters and the quality summary, with guards before and after.
 

@@ -256,9 +256,7 @@ UNION ALL SELECT id, 'product_name', length(product_name) FROM store_transaction
 UNION ALL SELECT id, 'source_file', length(source_file) FROM store_transactions WHERE length(source_file) > 100"""
 
 NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
-TYPED_LINES = rf"""lines AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_file, line_no) AS rn FROM sale_feed_rows) WHERE rn = 1),
-typed AS (
+JUDGED_LINES = rf"""typed AS (
   SELECT *,
     CASE WHEN regexp_full_match(trim(transaction_id, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(transaction_id, ' ') AS BIGINT) END AS t_tid,
     CASE WHEN customer_name <> '' THEN customer_name END AS t_cust,
@@ -275,6 +273,9 @@ judged AS (
     WHEN price IS NOT NULL AND trim(price, ' ') <> '' AND t_price IS NULL THEN 'price'
     WHEN sale_date IS NOT NULL AND trim(sale_date, ' ') <> '' AND t_date IS NULL THEN 'sale_date' END AS reject_reason
   FROM typed)"""
+TYPED_LINES = f"""lines AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_file, line_no) AS rn FROM sale_feed_rows) WHERE rn = 1),
+{JUDGED_LINES}"""
 
 COERCE_FEED_ROWS = f"""WITH {TYPED_LINES}
 SELECT source_file, line_no, t_tid AS transaction_id, t_cust AS customer_name, t_prod AS product_name,
@@ -446,3 +447,33 @@ SELECT coalesce(id, (SELECT max(id) FROM store_transactions)
        CASE WHEN in_new THEN n_q ELSE o_q END AS quantity, CASE WHEN in_new THEN n_pr ELSE o_pr END AS price,
        CASE WHEN in_new THEN n_d ELSE o_d END AS sale_date, merge_action
 FROM a"""
+
+CUSTOMER_MASTER_HISTORY = f"""WITH n AS (
+  SELECT {_key('customer_name')} AS customer_key, customer_name AS original_name, CAST(created_at AS DATE) AS day
+  FROM store_transactions WHERE customer_name IS NOT NULL),
+d AS (SELECT DISTINCT customer_key, day FROM n),
+c AS (SELECT d.customer_key, d.day, n.original_name, count(*) AS sales
+      FROM d JOIN n ON n.customer_key = d.customer_key AND n.day <= d.day GROUP BY ALL),
+w AS (SELECT customer_key, day, arg_min(original_name, (-sales, original_name)) AS original_name FROM c GROUP BY ALL),
+p AS (SELECT *, lag(original_name) OVER (PARTITION BY customer_key ORDER BY day) AS before FROM w)
+SELECT customer_key, original_name, {_std('original_name')} AS standardized_name, day AS valid_from,
+       lead(day) OVER (PARTITION BY customer_key ORDER BY day) AS valid_to
+FROM p WHERE before IS DISTINCT FROM original_name"""
+
+# Equal rows are numbered on both sides: the first stored one meets the first delivered one, and so on.
+_EQUAL = "source_file, transaction_id, c, p, quantity, price, sale_date"
+FEED_FILE_CHECKSUM_AUDIT = f"""WITH lines AS (SELECT * FROM sale_feed_rows UNION BY NAME SELECT * FROM resent_feed_rows),
+{JUDGED_LINES},
+o AS (SELECT source_file, transaction_id, coalesce(customer_name, '') AS c, coalesce(product_name, '') AS p, quantity, price, sale_date
+      FROM store_transactions),
+n AS (SELECT source_file, t_tid AS transaction_id, coalesce(t_cust, '') AS c, coalesce(t_prod, '') AS p, t_qty AS quantity,
+             t_price AS price, t_date AS sale_date
+      FROM judged WHERE reject_reason IS NULL),
+both_sides AS (SELECT source_file, count(*) AS pairs FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_EQUAL}) AS k FROM o INTERSECT SELECT *, row_number() OVER (PARTITION BY {_EQUAL}) AS k FROM n)
+  GROUP BY 1),
+again AS (SELECT file_name AS source_file FROM feed_files UNION SELECT source_file FROM lines),
+f AS (SELECT a.source_file, stored_rows, coalesce(delivered, 0) AS delivered_rows, coalesce(pairs, 0) AS unchanged_rows
+      FROM again a JOIN (SELECT source_file, count(*) AS stored_rows FROM o GROUP BY 1) USING (source_file)
+      LEFT JOIN (SELECT source_file, count(*) AS delivered FROM n GROUP BY 1) USING (source_file) LEFT JOIN both_sides USING (source_file))
+SELECT *, unchanged_rows < greatest(stored_rows, delivered_rows) AS content_changed FROM f"""
