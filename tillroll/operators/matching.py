@@ -2,7 +2,8 @@
 
 Two spellings link when their loose forms (:func:`tillroll.functions.names.loose_form`)
 are equal, or when both loose forms have at least 8 characters and differ by one
-inserted, deleted or replaced character. Clusters are the connected components.
+inserted, deleted or replaced character. Spellings of one entity key link too: upper-casing joins some
+that case folding keeps apart, such as the Turkish dotless i. Clusters are the connected components.
 
 Candidate pairs come from one-character deletion variants, never from comparing all
 pairs:
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import checkpoint_root
-from tillroll.functions.names import loose_form
+from tillroll.functions.names import key_text, loose_form
 from tillroll.operators.components import connected_components
 
 MIN_FUZZY_LENGTH = 8
@@ -66,7 +67,10 @@ def customer_match_clusters(master: DataFrame) -> DataFrame:
         "form", loose_form(F.col("original_name"))
     ).checkpoint()
     forms = spellings.select("form").distinct()
-    links = fuzzy_links(forms).checkpoint()
+    # A key has as many rows here as spellings, so a window over them stays small.
+    same_key = F.min("form").over(Window.partitionBy(key_text(F.col("original_name"))))
+    keyed = spellings.select(F.col("form").alias("src"), same_key.alias("dst")).where("src != dst").distinct()
+    links = fuzzy_links(forms).unionByName(keyed).checkpoint()
     comps = connected_components(links)  # of linked forms; every other form is one of its own
     labelled = spellings.join(comps.withColumnRenamed("node", "form"), "form", "left").withColumn(
         "component", F.coalesce(F.col("component"), F.col("form"))
