@@ -53,7 +53,17 @@ CLOSES = {tag: frozenset({"p"}) for tag in CLOSES_P} | {
     "tr": frozenset({"td", "th", "tr"}),
 }
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S)
+# Names that only say where an element stands or what it is built of.
+LAYOUT_NAMES = frozenset(
+    "area bar block bottom box button buttons column container content count desktop form group head heading icon inline inner item items js "
+    "left link links list main mobile outer page panel placeholder primary reader region right row secondary section site slot title "
+    "top unit user users wrap wrapper".split()
+)
+
+_TOKEN = r"<!--.*?(?:-->|\Z)|<![^>]*+>|<\?[^>]*+>|<(/?)([A-Za-z][^\s/>]*+)({})>|([^<]++|<)"
+TOKEN = re.compile(_TOKEN.format(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""), re.S)
+# For pages with a quote that never closes: there a tag ends at the first ">".
+QUOTES_IGNORED = re.compile(_TOKEN.format(r"[^>]*+"), re.S)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 MAYBE_HIDDEN = re.compile(r"hidden|display", re.I)
@@ -62,6 +72,7 @@ NO_DISPLAY = re.compile(r"(?:^|[;\s])display\s*:\s*none\b", re.I)
 HOLDS = re.compile(r"(?:^|[^a-z])(?:with|without|has|no)[^a-z].*")
 RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW}
 
+DEEPEST = 512  # like browsers, elements nested deeper than this stand beside each other
 SCALE = 4  # capacities are whole numbers of quarter points
 
 # What an element says it is: boilerplate for sure, by its name only, or as a form; main text by its name, or as an element.
@@ -96,9 +107,13 @@ def _hidden(attributes: str) -> bool:
     return False
 
 
-def _mark(tag: str, attributes: str) -> int:
-    """What an element says it is (SURE to ARTICLE), 0 if nothing."""
-    if tag in OUTER and tag != "form":
+def _mark(tag: str, attributes: str, in_article: bool = False) -> int:
+    """What an element says it is (SURE to ARTICLE), 0 if nothing.
+
+    In an article the header is that of the text, and an id such as ``comments-on-law`` is the anchor of
+    a heading: it marks boilerplate only if all its words are names of page parts.
+    """
+    if tag in OUTER and tag != "form" and not (in_article and tag == "header"):
         return SURE
     main, outer = ARTICLE if tag in MAIN else 0, FORM if tag == "form" else 0
     if "=" in attributes:
@@ -113,6 +128,8 @@ def _mark(tag: str, attributes: str) -> int:
                     words = set(re.split(r"[^a-z]+", HOLDS.sub("", name)))
                     if tag == "form":
                         words.discard("form")
+                    if in_article and kind.lower() == "id" and words - {""} - OUTER_NAMES - MAIN_NAMES - LAYOUT_NAMES:
+                        continue
                     if not words.isdisjoint(OUTER_NAMES):
                         outer = min(outer, NAMED)
                     elif not words.isdisjoint(MAIN_NAMES):
@@ -189,10 +206,18 @@ def page_blocks(page: str) -> list[Block]:
                     break
         return at
 
-    place = 0
-    while found := TOKEN.match(page, place):
-        place = found.end()
-        end, tag, attributes, words = found.groups()
+    place, last_end, token = 0, page.rfind(">"), TOKEN
+    while place < len(page):
+        if place > last_end:
+            found, end, tag, attributes, words = None, None, None, None, page[place:]
+            place = len(page)
+        else:
+            found = token.match(page, place)
+            end, tag, attributes, words = found.groups()
+            if words == "<" and token is TOKEN and page[place + 1 : place + 2].strip("/").isalpha():
+                token = QUOTES_IGNORED
+                continue
+            place = found.end()
         if words is not None:
             if stack[-1][0] == "head" and not words.isspace():
                 stack.pop()
@@ -228,11 +253,15 @@ def page_blocks(page: str) -> list[Block]:
             silent = len(stack)
         links += tag == "a" and not silent
         serial += 1
-        mark, within = _mark(tag, attributes), stack[-1][2]
+        within = stack[-1][2]
+        mark = _mark(tag, attributes, any(m == ARTICLE for _, m in within))
         if tag == "main":  # a page has one, so nothing around it is boilerplate
             within = ((serial, mark),)
         elif mark < 0 or mark > (within[-1][1] if within else 0):
             within = (*within, (serial, mark))
+        if len(stack) > DEEPEST:
+            stack.pop()
+            silent = silent if silent < len(stack) else 0
         stack.append((tag, serial, within))
     close()
     _set_marks(blocks)
@@ -276,31 +305,36 @@ def source_side(n: int, edges: dict[tuple[int, int], int], source: list[int], si
         if capacity:
             rest[a][b] = rest[a].get(b, 0) + capacity
             rest[b][a] = rest[b].get(a, 0) + capacity
-    while True:
-        # Shortest ways from all nodes with supply left to a node with demand left.
-        before = {i: i for i in range(n) if supply[i] > 0}
-        queue, end = deque(before), -1
-        while queue and end < 0:
-            node = queue.popleft()
-            for other, capacity in rest[node].items():
-                if capacity and other not in before:
-                    before[other] = node
-                    if supply[other] < 0:
-                        end = other
-                        break
-                    queue.append(other)
-        if end < 0:
-            return [i in before for i in range(n)]
-        way = [end]
-        while before[way[-1]] != way[-1]:
-            way.append(before[way[-1]])
-        steps = [(way[k + 1], way[k]) for k in range(len(way) - 1)]
-        flow = min(supply[way[-1]], -supply[end], *(rest[a][b] for a, b in steps))
-        supply[way[-1]] -= flow
-        supply[end] += flow
-        for a, b in steps:
-            rest[a][b] -= flow
-            rest[b][a] += flow
+    content = [False] * n
+    for start in range(n):
+        # Shortest ways from a node with supply left to one with demand left. A search that finds none has
+        # seen a part that nothing can leave any more: it stays on the source's side, and no later search enters it.
+        while supply[start] > 0 and not content[start]:
+            before, queue, end = {start: start}, deque([start]), -1
+            while queue and end < 0:
+                node = queue.popleft()
+                for other, capacity in rest[node].items():
+                    if capacity and other not in before and not content[other]:
+                        before[other] = node
+                        if supply[other] < 0:
+                            end = other
+                            break
+                        queue.append(other)
+            if end < 0:
+                for node in before:
+                    content[node] = True
+                break
+            way = [end]
+            while way[-1] != start:
+                way.append(before[way[-1]])
+            steps = list(zip(way[1:], way, strict=False))
+            flow = min(supply[start], -supply[end], *(rest[a][b] for a, b in steps))
+            supply[start] -= flow
+            supply[end] += flow
+            for a, b in steps:
+                rest[a][b] -= flow
+                rest[b][a] += flow
+    return content
 
 
 def main_text(page: str | None) -> str:
