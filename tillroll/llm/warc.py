@@ -9,14 +9,13 @@ Reading: continuation records are grouped by origin, ordered by segment number,
 checked against the announced total length; then the chunked framing is decoded.
 
 Both go through Spark's text source, so any file system works that Spark can reach and no task
-holds more than a few records. Records are told apart by the version line they start with. The
-writer starts a new chunk inside a page's text that looks like one, so a page can't break it.
+holds more than a few records. A record ends where its ``Content-Length`` says, whatever its text
+holds, so archives of other writers and of WARC 1.0 can be read too.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 VERSION = b"WARC/1.1\r\n"
 RECORD_END = "\r\n\r\n"
 DATE = "2024-01-01T00:00:00Z"
-SEGMENT_BYTES = 1 << 20
+SEGMENT_BYTES = 1 << 13
 CHUNK_BYTES = 1 << 16
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -44,10 +43,8 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def to_chunks(payload: bytes, chunk_bytes: int = CHUNK_BYTES) -> bytes:
-    """``payload`` in HTTP chunked framing, without a record's version line anywhere in it."""
-    cuts = {m.end() for m in re.finditer(rb"WARC/(?=1)", payload)}
-    edges = sorted(cuts | set(range(0, len(payload), chunk_bytes)) | {len(payload)})
-    chunks = (payload[a:b] for a, b in zip(edges, edges[1:], strict=False))
+    """``payload`` in HTTP chunked framing."""
+    chunks = (payload[a : a + chunk_bytes] for a in range(0, len(payload), chunk_bytes))
     return b"".join(b"%x\r\n%b\r\n" % (len(c), c) for c in chunks) + b"0\r\n\r\n"
 
 
@@ -74,15 +71,13 @@ def _record(kind: str, name: str, block: bytes, **fields) -> bytes:
     return VERSION + "\r\n".join(lines).encode() + b"\r\n\r\n" + block
 
 
-def page_records(page_id, url, payload: bytes, digest: str, refers_to, segment_bytes: int) -> Iterator[bytes]:
-    """The records of one page: a revisit, or a response with its continuations."""
-    page = "" if page_id is None else page_id
-    name = f"urn:page:{page}:{uuid.uuid4().hex}"
+def page_records(name: str, url, payload: bytes, digest: str, refers_to, segment_bytes: int) -> Iterator[bytes]:
+    """The records of one page: a revisit of the record ``refers_to``, or a response with its continuations."""
     fields = {"Target_URI": re.sub(r"\s", "%20", url) if url else None, "Payload_Digest": f"sha1:{digest}"}
     http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     if refers_to is not None:
         block = f"{http}Content-Length: {len(payload)}\r\n\r\n".encode()
-        yield _record("revisit", name, block, Refers_To=f"<urn:page:{refers_to}>", Profile=REVISIT_PROFILE, **fields)
+        yield _record("revisit", name, block, Refers_To=f"<{refers_to}>", Profile=REVISIT_PROFILE, **fields)
         return
     block = f"{http}Transfer-Encoding: chunked\r\n\r\n".encode() + to_chunks(payload)
     if len(block) <= segment_bytes:
@@ -111,24 +106,26 @@ def write_archive(
         F.col(id_col).cast("bigint").alias("page_id"),
         F.col(url_col).cast("string").alias("url"),
         F.coalesce(F.col(html_col), F.lit("")).cast("binary").alias("payload"),
+        F.monotonically_increasing_id().alias("row"),
     ).withColumn("digest", base32_sha1(F.col("payload")))
+    # The row's place in the table keeps the records of repeated ids apart.
+    rows = rows.withColumn("name", F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(":"), "row"))
     # Only payloads that occur more than once need a look-up; their first ids are narrow rows.
     first = (
         rows.groupBy("digest", F.length("payload").alias("bytes"))
-        .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
+        .agg(F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "name"))).alias("first"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
         .select(F.col("digest").alias("_digest"), "bytes", "first")
     )
     decided = rows.join(first, (F.col("digest") == F.col("_digest")) & (F.length("payload") == F.col("bytes")), "left").select(
-        "page_id", "url", "payload", "digest", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to")
+        "name", "url", "payload", "digest", F.when(~F.col("page_id").eqNullSafe(F.col("first.page_id")), F.col("first.name")).alias("refers_to")
     )
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
             for row in batch.itertuples(index=False):
-                page_id, refers_to = (None if pd.isna(x) else int(x) for x in (row.page_id, row.refers_to))
-                found += page_records(page_id, row.url, row.payload, row.digest, refers_to, segment_bytes)
+                found += page_records(row.name, row.url, row.payload, row.digest, row.refers_to, segment_bytes)
             yield pd.DataFrame({"record": found})
 
     # Text columns hold any bytes; the separator closes each record.
@@ -136,12 +133,32 @@ def write_archive(
     text.write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
 
 
-def parse_record(data: bytes) -> dict:
-    """Header fields (lower-case names) and ``block`` of one record without its version line."""
-    head, _, rest = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n") if ": " in line)
-    fields = {k.lower(): v for k, v in fields.items()}
-    return fields | {"block": rest[: int(fields["content-length"])]}
+class RecordReader:
+    """Cuts the bytes of an archive, given in pieces, into records."""
+
+    def __init__(self):
+        self.pieces: list[bytes] = []
+        self.held = 0
+        self.needed = 0  # bytes without which the next record isn't whole
+
+    def feed(self, data: bytes) -> Iterator[dict]:
+        """Take more bytes; give the records that are whole: header fields with lower-case names, and ``block``."""
+        self.pieces.append(data)
+        self.held += len(data)
+        while self.held and self.held >= self.needed:
+            data = b"".join(self.pieces).lstrip(b"\r\n")
+            head, end, rest = data.partition(b"\r\n\r\n")
+            self.pieces, self.held, self.needed = [data], len(data), 0
+            if not end:
+                return
+            lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+            fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+            size = int(fields["content-length"])
+            if len(rest) < size:
+                self.needed = len(head) + len(end) + size
+                return
+            yield fields | {"block": rest[:size]}
+            self.pieces, self.held = [rest[size:]], len(rest) - size
 
 
 def _number(pattern: str, text: str | None) -> int | None:
@@ -150,27 +167,40 @@ def _number(pattern: str, text: str | None) -> int | None:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the archives under ``path`` with its main header fields and block."""
+    """Every record of the archives under ``path`` with its main header fields and block.
+
+    Each archive is read by one task from its start on, as is usual for compressed ones. An
+    uncompressed archive that Spark would cut into pieces is refused.
+    """
 
     def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        archive, reader = None, RecordReader()
         for batch in batches:
             rows = []
-            for data in batch["value"]:
-                r = parse_record(data)
-                name = r["warc-record-id"].strip("<>")
-                rows.append((
-                    name, r["warc-type"], _number(r"urn:page:(-?\d+)", name), r.get("warc-target-uri"),
-                    _number(r"urn:page:(-?\d+)", r.get("warc-refers-to")), r.get("warc-payload-digest", "").removeprefix("sha1:") or None,
-                    r.get("warc-segment-origin-id", "").strip("<>") or None, _number(r"(\d+)", r.get("warc-segment-number")),
-                    _number(r"(\d+)", r.get("warc-segment-total-length")), r["block"],
-                ))
+            for name, start, line in zip(batch["archive"], batch["start"], batch["value"], strict=True):
+                if start:
+                    raise ValueError(f"{name} is too large to be read without compression")
+                if name != archive:
+                    archive, reader = name, RecordReader()
+                rows += map(_row, reader.feed(line + b"\r\n"))
             frame = pd.DataFrame(rows, columns=[c.split()[0] for c in _RECORDS.split(", ")])
             yield frame.astype({c: "Int64" for c in ("page_id", "refers_to", "segment", "total_bytes")})
 
-    # The separator's first byte doesn't recur in it. Hadoop's line reader can miss one that overlaps
-    # with the text before it, as line breaks would, where its buffer ends.
-    lines = spark.read.option("lineSep", VERSION.decode()).text(path)
-    return lines.where("value != ''").select(F.col("value").cast("binary").alias("value")).mapInPandas(parsed, _RECORDS)
+    lines = spark.read.option("lineSep", "\r\n").text(path)
+    return lines.select(
+        F.col("_metadata.file_path").alias("archive"), F.col("_metadata.file_block_start").alias("start"), F.col("value").cast("binary").alias("value")
+    ).mapInPandas(parsed, _RECORDS)
+
+
+def _row(record: dict) -> tuple:
+    """A record as a row of :func:`read_records`."""
+    name, refers_to = record["warc-record-id"].strip("<>"), record.get("warc-refers-to")
+    return (
+        name, record["warc-type"], _number(r"urn:page:(-?\d+)", name), record.get("warc-target-uri"),
+        _number(r"urn:page:(-?\d+)", refers_to), record.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+        record.get("warc-segment-origin-id", "").strip("<>") or None, _number(r"(\d+)", record.get("warc-segment-number")),
+        _number(r"(\d+)", record.get("warc-segment-total-length")), record["block"],
+    )
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
