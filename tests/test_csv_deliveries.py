@@ -47,6 +47,31 @@ def test_a_quote_inside_an_unquoted_field_is_text(spark, folder):
     ]
 
 
+@pytest.mark.parametrize("size", [7, 100_000])
+def test_a_quote_that_never_closes_costs_one_line(spark, size):
+    """Made-up deliveries with one, two and three quotes too many, and more lines behind them."""
+    path = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    line = "{},Ann,TV,1,50,2024-01-05\n".format
+    more = "".join(map(line, range(10, 20)))
+    (path / "one.csv").write_text(f'{HEADER}\n{line(1)}2,"Ann,TV,1,50,\n{more}')
+    (path / "last.csv").write_text(f'{HEADER}\n{line(1)}2,"Ann,TV,1,50,')
+    (path / "later.csv").write_text(f'{HEADER}\n2,"Ann,TV,1,50,\n{more}20,"Bo\nLee",TV,1,50,\n21,"Cy,TV,1,50,\n{line(22)}')
+    (path / "fine.csv").write_text(f'{HEADER}\n{line(1)}')
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+        found: dict[str, list] = {}
+        for r in read_records(spark, str(path)).where("line_no > 1").orderBy("source_file", "line_no").collect():
+            found.setdefault(r.source_file, []).append((r.fields[0], len(r.fields)))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    tens = [(str(k), 6) for k in range(10, 20)]
+    assert found["one.csv"] == [("1", 6), ('2,"Ann,TV,1,50,', 1), *tens]
+    assert found["last.csv"] == [("1", 6), ('2,"Ann,TV,1,50,', 1)]
+    assert found["fine.csv"] == [("1", 6)]
+    assert found["later.csv"][-1] == ("22", 6)
+
+
 @pytest.mark.parametrize("size", [7, 40])
 def test_files_read_in_pieces_give_the_same_records(spark, folder, size):
     whole = {tuple(r) for r in read_records(spark, str(folder)).select("source_file", "line_no", "text").collect()}

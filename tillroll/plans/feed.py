@@ -133,3 +133,30 @@ def upsert_fact_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
         new_rows = ingest.loaded_rows(ingest.assess_feed(inputs.feed_rows, inputs.feed_files, keep))
         result = pipeline.upsert_fact_by_key(inputs.facts("upsert_fact_by_key"), new_rows, _now())
     return result.table.drop("created_at")
+
+
+def withdraw_bad_deliveries(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Load new files, then take out those that aren't what was announced; return the corrected sales.
+
+    ``restored`` marks rows that such a file had replaced and that came back.
+    """
+    inputs = Inputs(spark, data_dir)
+    facts = inputs.facts("withdraw_bad_deliveries", run)
+    state = facts.state()
+    if "withdrawal" not in state.kept:
+        state = facts.keep_state(state, withdrawal=state.number)
+    before = facts.state(state.kept["withdrawal"])
+    pipeline.incremental_feed_load(facts, inputs.feed_rows, inputs.feed_files, None, _now())
+    with store(spark).scratch() as keep:
+        assessed = ingest.assess_feed(inputs.feed_rows, inputs.feed_files, keep)
+        outcomes = deliveries.delivery_outcomes(assessed, inputs.feed_files, inputs.manifests)
+        result = pipeline.withdraw_deliveries(store(spark), facts, outcomes, before)
+    facts.keep_state(facts.state(), withdrawal=None)
+    return result.table.select(*ingest.FACT_COLUMNS, "restored")
+
+
+def backfill_warehouse(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Load missed files month by month; return the dashboard figures that each month's run published."""
+    inputs = Inputs(spark, data_dir)
+    facts = inputs.facts("backfill_warehouse", run)
+    return pipeline.backfill_warehouse(store(spark), facts, inputs.feed_rows, inputs.feed_files, _now()).table

@@ -13,12 +13,12 @@ from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import deliveries as dv, ingest, masterdata as md, quality as qc, reports as rp, revenue as rv
 from tillroll.operators.ids import with_new_ids
-from tillroll.sources.facts import COMPARED, FactTable
+from tillroll.sources.facts import FactTable, State
 from tillroll.sources.tables import BatchTables, TableStore
 
 
@@ -142,6 +142,8 @@ def run_daily_sales_job(
 
 
 _REPORTS = {
+    "backfill_runs": "run_month string, files_loaded bigint, fact_rows bigint, best_product string, "
+    "best_product_revenue decimal(31,2), months_tracked int, total_revenue decimal(31,2)",
     "file_reports": "file_name string, landed_at timestamp, status string, failure string, lines_read bigint, "
     "lines_replayed bigint, lines_loaded bigint, lines_rejected bigint",
 }
@@ -232,9 +234,9 @@ def refresh_warehouse(
     that a refresh began with, so that one that goes on after a stop still compares with it.
     """
     state = facts.state()
-    if not state.progress.get(COMPARED):
-        state = facts.remember(state, **{COMPARED: state.number})
-    before = facts.read(facts.state(state.progress[COMPARED]))
+    if "refresh" not in state.kept:
+        state = facts.keep_state(state, refresh=state.number)
+    before = facts.read(facts.state(state.kept["refresh"]))
     load = incremental_feed_load(facts, feed_rows, feed_files, since, run_time)
     masters = build_master_data(store, load.table)
     after = build_revenue_reports(store, load.table)
@@ -250,7 +252,7 @@ def refresh_warehouse(
     )
     gain = F.coalesce(F.col("revenue_after"), F.lit(0)) - F.coalesce(F.col("revenue_before"), F.lit(0))
     changes = store.write(changes.withColumn("revenue_change", gain.cast("decimal(31,2)")), "report_changes")
-    facts.remember(facts.state(), **{COMPARED: None})
+    facts.keep_state(facts.state(), refresh=None)
     return JobResult(changes, {**load.counts, **masters.counts, **after.counts})
 
 
@@ -290,3 +292,67 @@ def upsert_fact_by_key(facts: FactTable, new_rows: DataFrame, run_time: datetime
     if not written:
         return JobResult(others, {})
     return JobResult(others.unionByName(facts.spark.read.schema(merged.schema).parquet(*written)), {})
+
+
+def withdraw_deliveries(
+    store: TableStore, facts: FactTable, outcomes: DataFrame, before: State
+) -> JobResult:
+    """Take loaded files that proved truncated, surplus or altered back out of the fact table.
+
+    ``outcomes`` is the result of :func:`tillroll.operators.deliveries.delivery_outcomes`. The rows that the
+    files had replaced count again as they were in the state ``before`` the load, with their ids and load
+    times. No sale is written for it. The withdrawn files are listed with their outcome in
+    ``withdrawn_deliveries``, and masters and revenue tables are rebuilt. Withdrawing the same files
+    again changes nothing.
+
+    Returns the corrected fact table; ``restored`` marks the rows that came back.
+    """
+    loaded = file_reports(facts).where("status = 'loaded' and lines_loaded > 0").select("file_name").distinct()
+    bad = outcomes.where(~F.col("outcome").isin("not_arrived", "failed", *dv.TRUSTED)).join(loaded, "file_name", "left_semi")
+    bad = store.write(bad.select(F.col("file_name").alias("source_file"), "outcome"), "withdrawn_deliveries")
+    state = facts.take_back(bad, facts.state(), before)
+    fact = facts.read(state)
+    masters = build_master_data(store, fact)
+    reports = build_revenue_reports(store, fact)
+    names = bad.select("source_file", F.lit(True).alias("restored"))
+    marked = fact.join(names, "source_file", "left").withColumn("restored", F.coalesce("restored", F.lit(False)))
+    return JobResult(marked, {"files_withdrawn": bad.count(), **masters.counts, **reports.counts})
+
+
+def landing_month(landed_at: Column) -> Column:
+    """The UTC calendar month of a landing time as ``yyyy-MM``, whatever the session's time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(landed_at) / 86400).cast("int"))
+    return F.date_format(day, "yyyy-MM")
+
+
+def backfill_warehouse(
+    store: TableStore, facts: FactTable, feed_rows: DataFrame, feed_files: DataFrame, run_time: datetime
+) -> JobResult:
+    """Catch up month by month: load each month's files, rebuild what depends on them, keep the figures.
+
+    There is one run for every calendar month in which files landed, in order. Each loads its files as
+    :func:`incremental_feed_load` does, rebuilds masters, revenue tables and dashboard tables from the fact
+    table, and stores the dashboard's figures as a row of its own. A failing run stops the later ones. A
+    call after a stop skips the runs whose row is stored and goes on with the others.
+    """
+    runs = BatchTables(facts.spark, facts.folder.root, _REPORTS)
+    files = feed_files.withColumn("_month", landing_month(F.col("landed_at")))
+    done = {r[0] for r in runs.read("backfill_runs").select("run_month").collect()}
+    for month in sorted(r[0] for r in files.select("_month").distinct().collect()):
+        if month in done:
+            continue
+        landed = files.where(F.col("_month") == month).drop("_month")
+        fact = incremental_feed_load(facts, feed_rows, landed, None, run_time).table
+        build_master_data(store, fact)
+        build_revenue_reports(store, fact)
+        publish_dashboard(store)
+        top = store.read("dashboard_top_products")
+        figures = rp.kpi_summary(top, store.read("monthly_revenue"))
+        best = top.where("rank = 1").agg(F.max("product_name")).first()[0]
+        loaded = file_reports(facts).where("status = 'loaded' and lines_loaded > 0").join(landed, "file_name", "left_semi").count()
+        row = figures.select(
+            F.lit(month).alias("run_month"), F.lit(loaded).cast("bigint").alias("files_loaded"), F.lit(fact.count()).cast("bigint").alias("fact_rows"),
+            F.lit(best).cast("string").alias("best_product"), "best_product_revenue", "months_tracked", "total_revenue",
+        )
+        runs.write(row, "backfill_runs", int(month.replace("-", "")))
+    return JobResult(runs.read("backfill_runs").drop("batch_id"))

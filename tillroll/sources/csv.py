@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillroll.config import checkpoint_root
+
 # Header of a sales file, in field order.
 SALES_HEADER = ["Transaction_ID", "Customer_Name", "Product_Name", "Quantity", "Price", "Date"]
 SALES_HEADER_LINE = ",".join(SALES_HEADER)
@@ -93,23 +95,11 @@ def _with_open(rows: DataFrame, group: list[str], order: str) -> DataFrame:
     ).drop("_turns", "_settled")
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the CSV files under ``path``, whatever its number of fields.
+def _placed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines with the number of their record (``line_no``) and whether they start it, and the files that end inside a field.
 
-    Columns: source_file (the file's name), landed_at (its modification time), line_no (the
-    record's place in the file, the header being 1), text and fields. Large files are read in
-    pieces by many tasks. A line break belongs to a field when a quoted field is open there. What
-    is open is worked out within each piece for both states it can begin in, then over the pieces.
+    What is open is worked out within each piece for both states it can begin in, then over the pieces.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("_metadata.file_block_start").alias("_piece"),
-        F.monotonically_increasing_id().alias("_pos"),
-        "value",
-        (~F.col("value").rlike(_CLOSED)).alias("_after0"),
-        (~F.concat(F.lit('"'), "value").rlike(_CLOSED)).alias("_after1"),
-    )
     piece = ["source_file", "_piece"]
     in_piece = Window.partitionBy(*piece).orderBy("_pos")
     lines = _with_open(lines, piece, "_pos")
@@ -122,23 +112,62 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         after("_open0").alias("_after0"), after("_open1").alias("_after1"),
         F.count_if(~F.col("_open0")).alias("_starts0"), F.count_if(~F.col("_open1")).alias("_starts1"),
     )
-    pieces = (
-        _with_open(pieces, ["source_file"], "_piece")
-        .withColumn("_starts", F.when(F.col("_open0"), F.col("_starts1")).otherwise(F.col("_starts0")))
-        .select(*piece, F.col("_open0").alias("_open"), F.coalesce(F.sum("_starts").over(earlier), F.lit(0)).alias("_records"))
+    pieces = _with_open(pieces, ["source_file"], "_piece").select(
+        *piece,
+        F.col("_open0").alias("_open"),
+        F.when(F.col("_open0"), F.col("_after1")).otherwise(F.col("_after0")).alias("_ends_open"),
+        F.when(F.col("_open0"), F.col("_starts1")).otherwise(F.col("_starts0")).alias("_starts"),
     )
+    unclosed = pieces.groupBy("source_file").agg(F.max_by("_ends_open", "_piece").alias("_ends_open")).where("_ends_open")
+    counted = pieces.select(*piece, "_open", F.coalesce(F.sum("_starts").over(earlier), F.lit(0)).alias("_records"))
     starts = ~F.when(F.col("_open"), F.col("_open1")).otherwise(F.col("_open0"))
     started = F.sum(starts.cast("bigint")).over(in_piece.rowsBetween(Window.unboundedPreceding, 0))
-    lines = lines.join(pieces, piece).select(
-        "source_file", "landed_at", (F.col("_records") + started).cast("int").alias("line_no"),
-        (starts & ~F.col("_after0")).alias("_whole"), *["_piece", "_pos", "value"],
+    placed = lines.join(counted, piece).withColumns(
+        {"line_no": (F.col("_records") + started).cast("int"), "_starts": starts}
     )
-    parts = F.array_sort(F.collect_list(F.struct("_piece", "_pos", "value")))
+    return placed, unclosed.select("source_file")
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the CSV files under ``path``, whatever its number of fields.
+
+    Columns: source_file (the file's name), landed_at (its modification time), line_no (the
+    record's place in the file, the header being 1), text and fields. Large files are read in
+    pieces by many tasks. A line break belongs to a field when a quoted field is open there.
+
+    A quote that never closes would take in the rest of its file. The line that opens it is a record
+    by itself then, with its whole text as the only field, and reading goes on with the next line.
+    """
+    checkpoint_root(spark)
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("_piece"),
+        F.monotonically_increasing_id().alias("_pos"),
+        "value",
+        (~F.col("value").rlike(_CLOSED)).alias("_after0"),
+        (~F.concat(F.lit('"'), "value").rlike(_CLOSED)).alias("_after1"),
+        F.lit(False).alias("_alone"),
+    )
+    place = ["source_file", "_piece", "_pos"]
+    placed, unclosed = _placed(lines)
+    while not unclosed.isEmpty():
+        last = placed.where("_starts").join(unclosed, "source_file", "left_semi").groupBy("source_file")
+        opening = last.agg(F.max(F.struct("_piece", "_pos")).alias("at")).select("source_file", "at.*", F.lit(True).alias("_opens")).checkpoint()
+        lines = lines.join(opening, place, "left").withColumns({
+            "_after0": F.col("_after0") & F.col("_opens").isNull(),
+            "_after1": F.col("_after1") & F.col("_opens").isNull(),
+            "_alone": F.col("_alone") | F.col("_opens").isNotNull(),
+        }).drop("_opens")
+        placed, unclosed = _placed(lines)
+
     key = ["source_file", "landed_at", "line_no"]
-    joined = lines.where(~F.col("_whole")).groupBy(*key).agg(F.array_join(parts["value"], "\n").alias("value"))
-    records = lines.where("_whole").select(*key, "value").unionByName(joined)
+    whole = F.col("_starts") & ~F.col("_after0")
+    parts = F.array_sort(F.collect_list(F.struct("_piece", "_pos", "value")))
+    joined = placed.where(~whole).groupBy(*key).agg(F.array_join(parts["value"], "\n").alias("value"), F.lit(False).alias("_alone"))
+    records = placed.where(whole).select(*key, "value", "_alone").unionByName(joined)
     text = F.regexp_replace("value", r"\r\z", "")
-    records = records.select(*key, text.alias("text"))
+    records = records.select(*key, text.alias("text"), "_alone")
 
     def plain(field):
         quoted = (F.length(field) > 1) & field.startswith('"') & field.endswith('"')
@@ -146,7 +175,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("text")), F.lit(_FIELD), F.lit(1))
-    return records.withColumn("fields", F.transform(fields, plain))
+    fields = F.when(F.col("_alone"), F.array("text")).otherwise(F.transform(fields, plain))
+    return records.select(*key, "text", fields.alias("fields"))
 
 
 def delivered_feed(records: DataFrame) -> tuple[DataFrame, DataFrame]:

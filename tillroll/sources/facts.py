@@ -38,7 +38,6 @@ FACT_SCHEMA = (
 )
 STORED_COLUMNS = [c.split()[0] for c in FACT_SCHEMA.split(", ")]
 WITHDRAWN_SCHEMA = "part string, source_file string"
-COMPARED = "compared"  # in a state's progress: number of an earlier state that a job still needs
 
 
 class ConflictError(RuntimeError):
@@ -50,7 +49,8 @@ class State:
     """What the table holds after a change.
 
     ``incomplete`` names the parts that have lost source files, listed in the table at
-    ``withdrawn``. ``next_id`` is above every id ever used. ``progress`` is what jobs remember.
+    ``withdrawn``. ``next_id`` is above every id ever used. ``progress`` is what jobs remember,
+    ``kept`` the numbers of earlier states that they still need.
     """
 
     number: int = 0
@@ -59,6 +59,7 @@ class State:
     withdrawn: str | None = None
     next_id: int = 1
     progress: dict = field(default_factory=dict)
+    kept: dict = field(default_factory=dict)
 
     def paths(self) -> set[str]:
         """All folders that reading this state needs."""
@@ -157,6 +158,10 @@ class FactTable:
         """Publish ``state`` with what a job wants to remember."""
         return self._publish(replace(state, progress=state.progress | progress))
 
+    def keep_state(self, state: State, **numbers: int | None) -> State:
+        """Publish ``state`` with earlier states that a job needs, by a name each; None lets one go."""
+        return self._publish(replace(state, kept={k: n for k, n in (state.kept | numbers).items() if n is not None}))
+
     def _withdraw(self, state: State, listed: DataFrame) -> State:
         path = self._write(listed, "withdrawn")
         incomplete = [r[0] for r in self.spark.read.schema(WITHDRAWN_SCHEMA).parquet(path).select("part").distinct().collect()]
@@ -183,8 +188,8 @@ class FactTable:
         """
         newest = self.state().number
         needed = self.state().paths()
-        if compared := self.state().progress.get(COMPARED):
-            needed |= self.state(compared).paths()
+        for number in self.state().kept.values():
+            needed |= self.state(number).paths()
         for number in range(newest - 1, 0, -1):
             if self.folder.modified(_state_file(number + 1)) < time.time() - kept_seconds(self.spark):
                 break
