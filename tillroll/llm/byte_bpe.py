@@ -31,7 +31,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.columns import replacing
+from tillroll.llm.columns import keeps_columns, replacing
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_PIECES = 200_000
@@ -145,6 +145,7 @@ def model(rank_file: bytes) -> ByteBpe:
     return ByteBpe(rank_file)
 
 
+@keeps_columns
 def encode_texts(documents: DataFrame, rank_file: bytes, text_col: str = "text", verify: bool = False) -> DataFrame:
     """``documents`` with ``token_ids`` and ``n_tokens``; NULL and empty texts have no ids.
 
@@ -171,6 +172,7 @@ def encode_texts(documents: DataFrame, rank_file: bytes, text_col: str = "text",
     )
 
 
+@keeps_columns
 def decode_ids(encoded: DataFrame, rank_file: bytes, ids_col: str = "token_ids", to: str = "decoded") -> DataFrame:
     """``encoded`` with the bytes its packed ids stand for in the column ``to`` (NULL ids: none)."""
 

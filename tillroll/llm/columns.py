@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +41,18 @@ def unused_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def keeps_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For operators on DataFrames whose own columns begin with ``_``: input columns named so come out as they went in."""
+
+    @wraps(operator)
+    def applied(rows: DataFrame, *args, **options) -> DataFrame:
+        named = [c for a in (*args, *options.values()) for c in (a if isinstance(a, list) else [a]) if isinstance(c, str)]
+        held = {c: unused_name(rows, f"input{c}") for c in rows.columns if c.startswith("_") and c not in named}
+        if not held:
+            return operator(rows, *args, **options)
+        result = operator(rows.withColumnsRenamed(held), *args, **options)
+        return result.withColumnsRenamed({aside: c for c, aside in held.items()})
+
+    return applied

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.columns import replacing
+from tillroll.llm.columns import keeps_columns, replacing
 
 # Tags that don't end a block of text.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -353,6 +353,7 @@ def main_text(page: str | None) -> str:
     return " ".join(b.text for b, keep in zip(blocks, content, strict=True) if keep)
 
 
+@keeps_columns
 def extract_main_text(pages: DataFrame, html_col: str = "html", to: str = "text") -> DataFrame:
     """``pages`` with the main text of ``html_col`` in the column ``to`` (empty where there is none, and for NULL).
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import checkpoint_root
+from tillroll.llm.columns import keeps_columns
 from tillroll.llm.meetings import chunk_pairs
 from tillroll.operators.components import connected_components
 
@@ -237,6 +238,7 @@ def _unlinked(documents: DataFrame, id_col: str, words: int, percent: int) -> Da
     return documents.join(found, documents[id_col] == found["_gone"], "left_anti")
 
 
+@keeps_columns
 def one_of_each(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``documents`` without those that are linked to one of smaller doc_id, directly or not.
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import checkpoint_root
-from tillroll.llm.columns import WHITE, lower_ascii, replacing, same
+from tillroll.llm.columns import WHITE, keeps_columns, lower_ascii, replacing, same
 
 
 def split_lines(text: Column) -> Column:
@@ -98,6 +98,7 @@ def kept_text(text: Column, keep: Column) -> Column:
     return F.when(keep.isNull(), F.coalesce(text, F.lit(""))).otherwise(F.array_join(lines, "\n"))
 
 
+@keeps_columns
 def dedup_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 10) -> DataFrame:
     """``documents`` with repeated lines removed from the text, and n_lines and n_dropped.
 

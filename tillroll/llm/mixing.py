@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import checkpoint_root
-from tillroll.llm.columns import WORD, count_words, same
+from tillroll.llm.columns import WORD, count_words, keeps_columns, same
 from tillroll.llm.running import with_running_total
 from tillroll.operators.ids import with_dense_ids
 
@@ -162,6 +162,7 @@ def words_at(text: str, runs: list[tuple[int, int]]) -> str:
     return "\n".join(text[spans[first][0] : spans[first + n - 1][1]] for first, n in runs)
 
 
+@keeps_columns
 def mixed_texts(documents: DataFrame, **settings) -> DataFrame:
     """``documents`` as the mix holds them: a row for each document and epoch, with the words taken.
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import checkpoint_root
-from tillroll.llm.columns import WHITE, WORD, replacing
+from tillroll.llm.columns import WHITE, WORD, keeps_columns, replacing
 
 SAMPLE_ROWS = 20_000
 WINDOW = 5
@@ -213,6 +213,7 @@ def fit_rules(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     return learn_rules(counted.where(~base_failed()))
 
 
+@keeps_columns
 def apply_rules(documents: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFrame:
     """``documents`` with the statistics, ``base_failed`` and ``kept``.
 

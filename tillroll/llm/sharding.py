@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import checkpoint_root
-from tillroll.llm.columns import replacing
+from tillroll.llm.columns import keeps_columns, replacing
 from tillroll.llm.running import with_running_total
 
 POINTS = 128
@@ -72,6 +72,7 @@ def _arc(position: Column, nodes: list[tuple[int, int]]) -> Column:
     return F.pmod(before, F.lit(len(nodes)))
 
 
+@keeps_columns
 def shard_rows(rows: DataFrame, key_cols: list[str], shards: int = 8, points: int = POINTS) -> DataFrame:
     """``rows`` with ``shard`` (0 to shards - 1) and ``slot`` (gapless from 0 in each shard).
 
