@@ -19,6 +19,9 @@ from tillroll.functions.names import strip_spaces
 INTEGER_FORM = r"^[+-]?[0-9]+\z"
 NUMBER_FORM = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 ISO_DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+GROUPED_NUMBER_FORM = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?\z"
+SHORT_DATE_FORM = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+CLOCK_TIME = r"T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_bigint(c: Column) -> Column:
@@ -46,6 +49,19 @@ def parse_iso_date(c: Column) -> Column:
     return F.when(s.rlike(ISO_DATE_FORM), F.try_to_date(s, "yyyy-MM-dd"))
 
 
+def parse_grouped_money(c: Column) -> Column:
+    """Like :func:`parse_money`, but commas may group thousands (``1,299.00``)."""
+    s = strip_spaces(c)
+    return parse_money(F.when(s.rlike(GROUPED_NUMBER_FORM), F.replace(s, F.lit(","), F.lit(""))).otherwise(s))
+
+
+def parse_written_date(c: Column) -> Column:
+    """``year-month-day`` or ``day/month/year`` with short days and months and a time to ignore; NULL otherwise."""
+    s = F.regexp_replace(strip_spaces(c), CLOCK_TIME, "")
+    s = F.regexp_replace(s, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", "$3-$2-$1")
+    return F.when(s.rlike(SHORT_DATE_FORM), F.try_to_date(s, "yyyy-M-d"))
+
+
 def is_blank_field(c: Column) -> Column:
     """True for a present field that is empty once outer spaces are removed."""
     return c.isNotNull() & (strip_spaces(c) == F.lit(""))

@@ -20,15 +20,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import (
     is_blank_field,
     parse_bigint,
+    parse_grouped_money,
     parse_iso_date,
     parse_money,
     parse_truncated_int,
+    parse_written_date,
 )
 from tillroll.sources.csv import SALES_HEADER_LINE
 
@@ -51,17 +53,22 @@ def distinct_lines(feed_rows: DataFrame, with_copies: bool = False) -> DataFrame
     return feed_rows.select(*LINE_COLUMNS).distinct()
 
 
-def type_fields(lines: DataFrame) -> DataFrame:
+def type_fields(
+    lines: DataFrame,
+    to_price: Callable[[Column], Column] = parse_money,
+    to_day: Callable[[Column], Column] = parse_iso_date,
+) -> DataFrame:
     """Add typed fields ``t_*`` and ``reject_reason`` to lines holding the raw text fields.
 
     reject_reason is the first of 'malformed' (not six fields), 'transaction_id',
     'quantity', 'price', 'sale_date', else NULL. An empty price or date is NULL without
-    rejecting; an empty or missing id or quantity rejects.
+    rejecting; an empty or missing id or quantity rejects. Prices and dates are read by
+    ``to_price`` and ``to_day``.
     """
     tid = parse_bigint(F.col("transaction_id"))
     qty = parse_truncated_int(F.col("quantity"))
-    price = parse_money(F.col("price"))
-    day = parse_iso_date(F.col("sale_date"))
+    price = to_price(F.col("price"))
+    day = to_day(F.col("sale_date"))
 
     def bad_optional(raw: str, parsed) -> F.Column:
         return F.col(raw).isNotNull() & ~is_blank_field(F.col(raw)) & parsed.isNull()
@@ -239,6 +246,22 @@ def quarantined_lines(assessed: DataFrame) -> DataFrame:
     )
 
 
+def repaired_lines(quarantine: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """Lines of a quarantine that can be typed once common formatting faults are allowed.
+
+    Allowed are headers in other case or with ``;`` between names, prices with grouped thousands,
+    and dates as :func:`~tillroll.functions.parsing.parse_written_date` reads them. Each line is judged by
+    itself: what else was wrong with its file doesn't matter. Several of the lines may share an id.
+    """
+    header = F.lower(F.translate("header_line", ";", ","))
+    known = feed_files.where(header == SALES_HEADER_LINE.lower()).select(F.col("file_name").alias("source_file"))
+    lines = type_fields(quarantine.join(known, "source_file", "left_semi"), parse_grouped_money, parse_written_date)
+    short = [F.coalesce(F.length(f"t_{c}"), F.lit(0)) <= NAME_LIMIT for c in ("customer_name", "product_name")]
+    return lines.where(F.col("reject_reason").isNull() & short[0] & short[1]).select(
+        "source_file", "line_no", "reason", *[F.col(f"t_{c}").alias(c) for c in RAW_FIELDS]
+    )
+
+
 def file_load_report(assessed: DataFrame, feed_files: DataFrame) -> DataFrame:
     """One row per delivered file: lines read, replayed, loaded, rejected, status, failure."""
     per_file = assessed.groupBy("source_file").agg(

@@ -155,6 +155,19 @@ def withdraw_bad_deliveries(spark: SparkSession, data_dir: str, run: str | None
     return result.table.select(*ingest.FACT_COLUMNS, "restored")
 
 
+def recover_quarantined_lines(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Repair quarantined lines and add them to the loaded sales; return the lines that came back.
+
+    Loads the feed first, unless the fact table has been loaded already.
+    """
+    inputs = Inputs(spark, data_dir)
+    facts = inputs.facts("recover_quarantined_lines", run, started=False)
+    if not facts.state().number:
+        pipeline.load_sales_feed(store(spark), facts, inputs.feed_rows, inputs.feed_files, _now())
+    lines = pipeline.recover_quarantined_lines(store(spark), facts, inputs.feed_files, _now()).table
+    return lines.select("source_file", "line_no", "reason", *ingest.RAW_FIELDS)
+
+
 def backfill_warehouse(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Load missed files month by month; return the dashboard figures that each month's run published."""
     inputs = Inputs(spark, data_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import masterdata as md
 from tillroll.operators.matching import customer_match_clusters as _clusters
+from tillroll.plans import pipeline
 from tillroll.plans.inputs import Inputs, store
 
 
@@ -81,6 +82,12 @@ def merge_customer_master(
     return store(spark).write(merged, "customer_master")
 
 
+def anonymize_inactive_customers(spark: SparkSession, data_dir: str, days: int = 180, run: str | None = None) -> DataFrame:
+    """Take inactive customers' names out of the sales; return every sale's name or pseudonym."""
+    facts = Inputs(spark, data_dir).facts("anonymize_inactive_customers", run)
+    return pipeline.anonymize_inactive_customers(store(spark), facts, days).table.select("id", "customer_name", "pseudonym")
+
+
 def customer_master_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish which name each customer carried from when to when (table ``customer_master_history``)."""
     tx = Inputs(spark, data_dir).transactions

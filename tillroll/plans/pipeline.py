@@ -9,6 +9,7 @@ counts as plain dictionaries and their main table as a DataFrame that reads stor
 
 from __future__ import annotations
 
+import secrets
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
@@ -16,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.names import key_text
 from tillroll.operators import deliveries as dv, ingest, masterdata as md, quality as qc, reports as rp, revenue as rv
 from tillroll.operators.ids import with_new_ids
 from tillroll.sources.facts import FactTable, State
@@ -269,7 +271,7 @@ def upsert_fact_by_key(facts: FactTable, new_rows: DataFrame, run_time: datetime
     key = ["transaction_id", "source_file"]
     values = ["customer_name", "product_name", "quantity", "price", "sale_date"]
     state = facts.state()
-    touched = facts.read(state).join(new_rows.select("source_file").distinct(), "source_file", "left_semi")
+    touched = facts.read(state, pseudonyms=True).join(new_rows.select("source_file").distinct(), "source_file", "left_semi")
     new = new_rows.select(*key, *values).withColumn("_new", F.lit(True)).alias("n")
     j = touched.alias("o").join(new, key, "full_outer")
     in_new = F.col("_new").isNotNull()
@@ -285,13 +287,14 @@ def upsert_fact_by_key(facts: FactTable, new_rows: DataFrame, run_time: datetime
         *[F.when(in_new, F.col(f"n.{v}")).otherwise(F.col(f"o.{v}")).alias(v) for v in values],
         action.alias("merge_action"),
         F.when(action.isin("insert", "update"), ts).otherwise(F.col("o.created_at")).alias("created_at"),
+        F.when(F.col("n.customer_name").isNull(), F.col("o.pseudonym")).alias("pseudonym"),
     )
     after = facts.put_files(merged, state)
     written = [p for p in after.parts if p not in state.parts]
     others = facts.read(replace(after, parts=[p for p in after.parts if p in state.parts])).withColumn("merge_action", F.lit("keep"))
     if not written:
         return JobResult(others, {})
-    return JobResult(others.unionByName(facts.spark.read.schema(merged.schema).parquet(*written)), {})
+    return JobResult(others.unionByName(facts.spark.read.schema(merged.drop("pseudonym").schema).parquet(*written)), {})
 
 
 def withdraw_deliveries(
@@ -319,6 +322,77 @@ def withdraw_deliveries(
     return JobResult(marked, {"files_withdrawn": bad.count(), **masters.counts, **reports.counts})
 
 
+def recover_quarantined_lines(
+    store: TableStore, facts: FactTable, feed_files: DataFrame, run_time: datetime
+) -> JobResult:
+    """Bring sales back from the quarantine that :func:`load_sales_feed` has left.
+
+    Each line of ``feed_quarantine`` is read with common formatting faults repaired
+    (:func:`tillroll.operators.ingest.repaired_lines`) and judged by itself. It is added to the fact table
+    if neither a stored sale nor another such line of its file has its transaction id, and leaves the
+    quarantine. ``recovered_lines`` has the lines of this call.
+
+    The fact table remembers which quarantine it has taken lines from. A call after a stop between the
+    two changes only cleans the quarantine, and one with nothing left to repair adds nothing.
+    """
+    key = ["transaction_id", "source_file"]
+    quarantine, path = store.read("feed_quarantine"), store.table_path("feed_quarantine")
+    state = facts.state()
+    taken = state.progress.get("recovered", {})
+    if taken.get("quarantine") == path:
+        recovered = facts.spark.read.parquet(taken["lines"])
+    else:
+        with store.scratch() as keep:
+            lines = keep(ingest.repaired_lines(quarantine, feed_files))
+            repeated = lines.groupBy(*key).count().where("count > 1")
+            held = repeated.select(*key).unionByName(facts.read(state).select(*key))
+            recovered = store.write(lines.join(held, key, "left_anti").select(*lines.columns), "recovered_lines")
+        rows = ingest.with_audit_columns(recovered.select(*ingest.FACT_COLUMNS), run_time)
+        taken = {"quarantine": path, "lines": store.table_path("recovered_lines")}
+        facts.add_rows(with_new_ids(rows, state.next_id), state, recovered=taken)
+    left = store.write(quarantine.join(recovered, ["source_file", "line_no"], "left_anti"), "feed_quarantine")
+    return JobResult(recovered, {"lines_recovered": recovered.count(), "lines_left": left.count()})
+
+
+def anonymize_inactive_customers(store: TableStore, facts: FactTable, days: int) -> JobResult:
+    """Remove the names of customers whose last sale is over ``days`` days older than the newest sale.
+
+    Spellings that share an entity key are one customer. All its sales, undated ones too, lose the name
+    and get a pseudonym, so they can still be counted per customer. Pseudonyms are hashes with a random
+    key that is not stored; those of earlier calls stay. Customers without any dated sale keep their name.
+
+    The fact table changes at once. Then the customer master, the quality summary and the revenue reports
+    are rebuilt, and replaced versions with the names are removed without the usual delay. Versions that
+    other processes wrote or readers hold, and a table that the fact table started with, are only counted
+    (``versions_left``): ``remove_unused(at_once=True)`` lists the former.
+    """
+    state = facts.state()
+    sales = facts.read(state, pseudonyms=True)
+    newest = sales.agg(F.max("sale_date")).first()[0]
+    customers = sales.where("customer_name IS NOT NULL").groupBy(key_text(F.col("customer_name")).alias("_customer"))
+    idle = F.date_diff(F.lit(newest).cast("date"), F.max("sale_date"))
+    with store.scratch() as keep:
+        inactive = keep(customers.agg(idle.alias("_idle")).where(F.col("_idle") > days).select("_customer"))
+        count = inactive.count()
+        if count:
+            pseudonym = F.sha2(F.concat(F.lit(secrets.token_hex(32)), "_customer"), 256)
+            names = inactive.select("_customer", pseudonym.alias("_pseudonym"))
+            marked = sales.withColumn("_customer", key_text(F.col("customer_name"))).join(names, "_customer", "left")
+            cleaned = marked.withColumns({
+                "customer_name": F.when(F.col("_pseudonym").isNull(), F.col("customer_name")),
+                "pseudonym": F.coalesce("_pseudonym", "pseudonym"),
+            })
+            state = facts.replace_all(cleaned.select(*sales.columns), state)
+    fact = facts.read(state, pseudonyms=True)
+    store.write(md.master_customers(fact), "master_customers")
+    store.write(md.data_quality_summary(fact), "data_quality_summary")
+    build_revenue_reports(store, fact)
+    left = facts.remove_unused(at_once=True)
+    for name in ("master_customers", "revenue_reports", "customer_revenue"):
+        left += store.remove_unused(name, at_once=True)
+    return JobResult(fact, {"customers_anonymized": count, "versions_left": len(left)})
+
+
 def landing_month(landed_at: Column) -> Column:
     """The UTC calendar month of a landing time as ``yyyy-MM``, whatever the session's time zone."""
     day = F.date_from_unix_date(F.floor(F.unix_seconds(landed_at) / 86400).cast("int"))

@@ -309,6 +309,21 @@ QUARANTINE_FEED_REJECTS = f"""WITH {ASSESSED}
 SELECT source_file, line_no, reason, transaction_id, customer_name, product_name, quantity, price, sale_date, field_count
 FROM assessed WHERE reason IS NOT NULL"""
 
+RECOVER_QUARANTINED_LINES = rf"""WITH {ASSESSED},
+candidates AS (
+  WITH lines AS (
+    SELECT source_file, line_no, reason, transaction_id, customer_name, product_name, quantity, field_count,
+      CASE WHEN regexp_full_match(trim(price, ' '), '[+-]?[0-9]{{1,3}}(,[0-9]{{3}})+(\.[0-9]+)?') THEN replace(price, ',', '') ELSE price END AS price,
+      regexp_replace(regexp_replace(regexp_replace(regexp_replace(trim(sale_date, ' '), 'T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$', ''),
+        '^([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}})$', '\3-\2-\1'), '-([0-9])(-|$)', '-0\1\2'), '-([0-9])$', '-0\1') AS sale_date
+    FROM assessed a JOIN feed_files f ON f.file_name = a.source_file
+    WHERE lower(replace(f.header_line, ';', ',')) = lower('{HEADER}')),
+  {JUDGED_LINES}
+  SELECT *, count(*) OVER (PARTITION BY source_file, t_tid) AS same_id FROM judged
+  WHERE reject_reason IS NULL AND coalesce(length(t_cust), 0) <= 255 AND coalesce(length(t_prod), 0) <= 255)
+SELECT source_file, line_no, reason, t_tid AS transaction_id, t_cust AS customer_name, t_prod AS product_name,
+       t_qty AS quantity, t_price AS price, t_date AS sale_date FROM candidates WHERE reason IS NOT NULL AND same_id = 1"""
+
 FEED_FILE_LOAD_REPORT = f"""WITH {ASSESSED},
 c AS (SELECT source_file, count(*) AS lines_read, count(*) FILTER (WHERE reason IS NULL) AS lines_loaded,
              any_value(file_failure) AS failure FROM assessed GROUP BY 1),

@@ -36,7 +36,7 @@ FACT_SCHEMA = (
     "id bigint, transaction_id bigint, source_file string, customer_name string, product_name string, "
     "quantity int, price decimal(10,2), sale_date date, created_at timestamp"
 )
-STORED_COLUMNS = [c.split()[0] for c in FACT_SCHEMA.split(", ")]
+PSEUDONYM = "pseudonym string"
 WITHDRAWN_SCHEMA = "part string, source_file string"
 
 
@@ -81,14 +81,18 @@ class FactTable:
             number = int(names[-1][:-5]) if names else 0
         return State(**json.loads(self.folder.read_text(_state_file(number)))) if number else State()
 
-    def read(self, state: State | None = None) -> DataFrame:
-        """The sales of ``state``, by default the newest."""
+    def read(self, state: State | None = None, pseudonyms: bool = False) -> DataFrame:
+        """The sales of ``state``, by default the newest.
+
+        ``pseudonyms`` adds the column that stands for the customer in sales without a name.
+        """
         state = state or self.state()
+        schema = f"{FACT_SCHEMA}, {PSEUDONYM}" if pseudonyms else FACT_SCHEMA
         whole = [p for p in state.parts if p not in state.incomplete]
-        rows = self._stored(*whole) if whole else self.spark.createDataFrame([], FACT_SCHEMA)
+        rows = self._stored(*whole, schema=schema) if whole else self.spark.createDataFrame([], schema)
         if state.incomplete:
-            others = self._tagged(state.incomplete).join(self._withdrawn(state), ["part", "source_file"], "left_anti")
-            rows = rows.unionByName(others.select(*STORED_COLUMNS))
+            others = self._tagged(state.incomplete, schema).join(self._withdrawn(state), ["part", "source_file"], "left_anti")
+            rows = rows.unionByName(others.select(*rows.columns))
         return rows
 
     @contextmanager
@@ -98,12 +102,12 @@ class FactTable:
         with self.folder.hold(state.paths()):
             yield self.read(state)
 
-    def _stored(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(FACT_SCHEMA).parquet(*paths)
+    def _stored(self, *paths: str, schema: str = FACT_SCHEMA) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _tagged(self, parts: list[str]) -> DataFrame:
+    def _tagged(self, parts: list[str], schema: str = FACT_SCHEMA) -> DataFrame:
         """The rows of several parts, withdrawn ones too, with the part they lie in."""
-        return reduce(DataFrame.unionByName, [self._stored(p).withColumn("part", F.lit(p)) for p in parts])
+        return reduce(DataFrame.unionByName, [self._stored(p, schema=schema).withColumn("part", F.lit(p)) for p in parts])
 
     def _withdrawn(self, state: State) -> DataFrame:
         if state.withdrawn:
@@ -133,6 +137,12 @@ class FactTable:
         next_id = max(state.next_id, self._highest_id(part) + 1)
         return self.remember(replace(state, parts=[*state.parts, part], next_id=next_id), **progress)
 
+    def add_rows(self, rows: DataFrame, state: State, **progress) -> State:
+        """Publish ``rows`` next to all sales of ``state``, also those of the same source files."""
+        part = self._write(rows, "parts")
+        next_id = max(state.next_id, self._highest_id(part) + 1)
+        return self.remember(replace(state, parts=[*state.parts, part], next_id=next_id), **progress)
+
     def replace_all(self, rows: DataFrame, state: State, **progress) -> State:
         """Publish ``rows`` as the whole table, on top of ``state``."""
         part = self._write(rows, "parts")
@@ -180,18 +190,18 @@ class FactTable:
         return state
 
     # -- clean-up --------------------------------------------------------------------
-    def remove_unused(self) -> list[str]:
+    def remove_unused(self, at_once: bool = False) -> list[str]:
         """Remove folders that no state of late needs and no reader holds; return those left to others.
 
         A state counts as of late for the time that ``spark.tillroll.keepReplacedMinutes`` sets after
-        another has replaced it. Only what this process has written is removed.
+        another has replaced it, or not at all with ``at_once``. Only what this process has written is removed.
         """
         newest = self.state().number
         needed = self.state().paths()
         for number in self.state().kept.values():
             needed |= self.state(number).paths()
         for number in range(newest - 1, 0, -1):
-            if self.folder.modified(_state_file(number + 1)) < time.time() - kept_seconds(self.spark):
+            if at_once or self.folder.modified(_state_file(number + 1)) < time.time() - kept_seconds(self.spark):
                 break
             needed |= self.state(number).paths()
         stored = {path_join(self.folder.root, kind, n) for kind in ("parts", "withdrawn") for n in self.folder.names(kind)}

@@ -93,10 +93,13 @@ class TableStore:
         # The schema is known, so reading back needs no pass over the file footers.
         return self.spark.read.schema(df.schema).parquet(version_path)
 
-    def remove_unused(self, name: str) -> list[str]:
-        """Remove versions of ``name`` that were replaced long enough ago; return those left to others."""
+    def remove_unused(self, name: str, at_once: bool = False) -> list[str]:
+        """Remove versions of ``name`` that were replaced long enough ago; return those left to others.
+
+        With ``at_once`` all replaced versions go that no reader holds.
+        """
         versions = self._committed_versions(name)
-        latest = time.time() - kept_seconds(self.spark)
+        latest = float("inf") if at_once else time.time() - kept_seconds(self.spark)
         old = [
             path_join(self.root, name, version)
             for version, successor in zip(versions, versions[1:], strict=False)
