@@ -7,15 +7,13 @@ document with the smallest id; shorter lines always stay.
 How it runs:
 
 1. Every line becomes a narrow row of a 128-bit key hash, the document and the position.
-2. The rows are range-partitioned and ordered by hash, document and position. A line that
-   is repeated across very many documents simply fills several partitions.
-3. Inside a partition the first row of a hash names the document that keeps the line. Only
-   the hashes that a partition boundary cuts need a look at other partitions: there are
-   fewer of them than partitions, so their first documents are broadcast.
+2. A sketch finds the most common hashes. Their first documents come from an aggregation and are
+   broadcast: there are ``COMMON_LINES`` of them at most. So no task gets all copies of a very common line.
+3. The other rows are range-partitioned by hash and sorted by hash, document and position. Inside a
+   partition the first row of a hash names the document that keeps the line.
 4. The decisions come back as one keep bitmap per document, not as text.
 
-Everything is DataFrame operations. The two narrow tables are checkpointed, because the
-range bounds are sampled and later steps must see the same partitions.
+Everything is DataFrame operations. The hashes are checkpointed, as several steps read them.
 """
 
 from __future__ import annotations
@@ -26,6 +24,9 @@ from pyspark.sql import functions as F
 from tillroll.config import checkpoint_root
 from tillroll.llm.columns import WHITE, keeps_columns, lower_ascii, replacing, same
 
+#: How many of the most common lines are handled apart. Any other is less than one in so many of all lines.
+COMMON_LINES = 1000
+
 
 def split_lines(text: Column) -> Column:
     """The lines of a text; NULL and the empty text are one empty line."""
@@ -52,22 +53,19 @@ def keep_bitmaps(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     repeat an id don't mix; a repeated row gets the same bitmap. NULL ids count as one
     document that comes after all others.
     """
-    spark = documents.sparkSession
-    checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col("h1"), F.col("h2"), F.col("doc").asc_nulls_last(), F.col("pos")]
+    checkpoint_root(documents.sparkSession)
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hashed = _hashed_lines(documents, id_col, text_col, min_chars).checkpoint()
-    ranged = hashed.repartitionByRange(parts, *order).withColumn("part", F.spark_partition_id()).checkpoint()
-
-    ends = ranged.groupBy("part").agg(F.min(F.struct("h1", "h2")).alias("low"), F.max(F.struct("h1", "h2")).alias("high"))
-    cut = ends.select("low.*").intersect(ends.select("high.*"))
-    cut_first = ranged.join(F.broadcast(cut), ["h1", "h2"]).groupBy("h1", "h2").agg(F.min("doc").alias("cut_first"))
-
-    here = Window.partitionBy("part", "h1", "h2").orderBy(F.col("doc").asc_nulls_last(), "pos")
-    firsts = ranged.withColumn("first", F.first("doc").over(here.rowsBetween(Window.unboundedPreceding, 0)))
-    decided = firsts.join(F.broadcast(cut_first.withColumn("is_cut", F.lit(True))), ["h1", "h2"], "left").withColumn(
-        "first", F.when(F.col("is_cut"), F.col("cut_first")).otherwise(F.col("first"))
+    top = hashed.agg(F.expr(f"approx_top_k(h1, {COMMON_LINES}, {10 * COMMON_LINES})").alias("top"))
+    common = F.broadcast(top.select(F.explode("top.item").alias("h1")))
+    common_first = hashed.join(common, "h1").groupBy("h1", "h2").agg(F.min("doc").alias("first")).checkpoint()
+    others = hashed.join(F.broadcast(common_first), ["h1", "h2"], "left_anti")
+    # Partitions by range of the hash already hold whole hashes, so the window sorts them where they are.
+    here = Window.partitionBy("h1", "h2").orderBy(F.col("doc").asc_nulls_last(), "pos")
+    ranged = others.repartitionByRange(parts, "h1", "h2").withColumn(
+        "first", F.first("doc").over(here.rowsBetween(Window.unboundedPreceding, 0))
     )
+    decided = hashed.join(F.broadcast(common_first), ["h1", "h2"]).unionByName(ranged)
     dropped = decided.where(~same(F.col("doc"), F.col("first")))
     words = dropped.groupBy("doc", "text_hash", F.expr("pos div 64").alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, pos % 64))").alias("bits")
