@@ -1,7 +1,8 @@
 """Connected components of a link table, in rounds that grow with the logarithm of its size.
 
 Each round does two local rewrites of the links, both built from a partial aggregation
-and a join, so a node with very many links is never gathered into one task:
+and a join. Adaptive execution splits the partition of a node with very many links in the joins
+(``spark.sql.adaptive.skewJoin.enabled``):
 
 * every larger neighbour of a node is linked to the node's smallest neighbour instead;
 * every smaller neighbour of a node is linked to the smallest of them.

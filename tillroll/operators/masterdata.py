@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.config import checkpoint_root
 from tillroll.functions.names import entity_key, standardize_name
 from tillroll.operators.ids import max_id, with_dense_ids
 
@@ -239,6 +240,9 @@ def merge_customer_master(prior: DataFrame, tx: DataFrame, run_time) -> DataFram
         .cast("bigint")
         .alias("record_count"),
     )
+    # Known and new spellings are cut from one join, which runs once.
+    checkpoint_root(prior.sparkSession)
+    rows = rows.checkpoint()
     old = rows.where(F.col("_known")).withColumn("customer_id", F.col("_prior_id"))
     new = with_dense_ids(
         rows.where(~F.col("_known")),
