@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.config import checkpoint_root, path_join, run_id, warehouse_root
 from tillroll.plans.inputs import Inputs
 from tillroll.streaming.feed import FEED_LINE_SCHEMA, FeedOutputs, start_feed_stream, start_line_dedup_stream
+from tillroll.streaming.revenue import MonthlyRevenue, start_revenue_stream
 
 
 def _folders(spark: SparkSession, job: str, run: str | None) -> tuple[str, str]:
@@ -38,7 +39,10 @@ def streaming_feed_load(spark: SparkSession, data_dir: str, run: str | None = No
 
 def streaming_monthly_revenue(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Monthly revenue of the streamed feed, with late sales counted apart."""
-    return _feed_outputs(spark, data_dir, run).monthly_revenue(Inputs(spark, data_dir).feed_files)
+    output, checkpoint = _folders(spark, "revenue", run)
+    revenue = MonthlyRevenue(spark, output, lambda: Inputs(spark, data_dir).feed_files)
+    start_revenue_stream(_line_stream(spark, data_dir), revenue, checkpoint).awaitTermination()
+    return revenue.read()
 
 
 def streaming_customer_master(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:

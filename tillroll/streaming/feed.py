@@ -6,7 +6,7 @@ and cut into micro-batches anywhere, even inside a file. Each micro-batch adds t
 
 * the lines not seen before, typed (a replayed line only adds to its file's row count);
 * per file: lines, accepted lines, received rows and the file rules it broke;
-* sums per file of revenue by product, sales by customer spelling, and revenue by day.
+* sums per file of revenue by product and of sales by customer spelling.
 
 A file loads all or nothing, and may break a rule only in its last lines or be listed only
 after they arrived. So files are judged when the outputs are read: everything is kept by
@@ -21,7 +21,9 @@ source offsets each line therefore counts exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,9 +33,6 @@ from tillroll.operators import ingest, reports
 from tillroll.sources.csv import SALES_HEADER_LINE
 from tillroll.sources.tables import BatchTables
 
-# Watermark delay on sale date for the monthly revenue output.
-WATERMARK_DAYS = 30
-
 FEED_LINE_SCHEMA = (
     "source_file string, line_no int, transaction_id string, customer_name string, product_name string, "
     "quantity string, price string, sale_date string, field_count int"
@@ -46,7 +45,6 @@ _SCHEMAS = {
     "files": "source_file string, rows bigint, lines bigint, accepted bigint, duplicate_id boolean, too_long boolean",
     "products": "source_file string, product_name string, total_revenue decimal(31,2)",
     "customers": "source_file string, original_name string, record_count bigint",
-    "days": "source_file string, sale_date date, revenue decimal(31,2), lines bigint",
 }
 
 
@@ -111,39 +109,6 @@ class FeedOutputs:
             name, standardize_name(name).alias("standardized_name"), entity_key(name).alias("customer_key"), "record_count"
         )
 
-    def monthly_revenue(self, feed_files: DataFrame) -> DataFrame:
-        """Revenue per calendar month; sales dated before their file's watermark count as late.
-
-        A file's watermark is the latest sale date of the files landed strictly before it,
-        minus 30 days.
-        """
-        days = self.tables.read("days").join(self.good_files(feed_files), "source_file")
-        late = F.coalesce(F.col("sale_date") < F.col("_watermark"), F.lit(False))
-        return (
-            days.join(_watermarks(days), "landed_at", "left")
-            .groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
-            .agg(
-                F.sum(F.when(~late, F.col("revenue"))).cast(REVENUE_SUM).alias("revenue"),
-                F.sum(F.when(late, 0).otherwise(F.col("lines"))).cast("bigint").alias("lines"),
-                F.sum(F.when(late, F.col("lines")).otherwise(0)).cast("bigint").alias("late_lines"),
-            )
-        )
-
-
-def _watermarks(days: DataFrame) -> DataFrame:
-    """The watermark at every landing time.
-
-    The running maximum is taken over whole landing days first (one row a day) and then
-    within each day, so no task holds the landing times of the whole feed.
-    """
-    times = days.groupBy("landed_at").agg(F.max("sale_date").alias("_latest")).withColumn("_day", F.to_date("landed_at"))
-    earlier_day = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_in_day = Window.partitionBy("_day").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-    per_day = times.groupBy("_day").agg(F.max("_latest").alias("_latest"))
-    before = per_day.select("_day", F.max("_latest").over(earlier_day).alias("_before"))
-    latest = F.greatest(F.max("_latest").over(earlier_in_day), F.col("_before"))
-    return times.join(before, "_day").select("landed_at", F.date_sub(latest, WATERMARK_DAYS).alias("_watermark"))
-
 
 class FeedBatchWriter:
     """The ``foreachBatch`` function of the feed stream."""
@@ -200,9 +165,14 @@ class FeedBatchWriter:
         named = sales.where(F.col("t_customer_name").isNotNull())
         spellings = named.groupBy("source_file", F.col("t_customer_name").alias("original_name"))
         self.tables.write(spellings.agg(F.count(F.lit(1)).alias("record_count")), "customers", batch_id)
-        dated = sales.where(F.col("t_sale_date").isNotNull())
-        days = dated.groupBy("source_file", F.col("t_sale_date").alias("sale_date"))
-        self.tables.write(days.agg(revenue.alias("revenue"), F.count(F.lit(1)).alias("lines")), "days", batch_id)
+
+
+def start_batches(
+    lines: DataFrame, take: Callable[[DataFrame, int], None], checkpoint: str, processing_time: str | None = None
+) -> StreamingQuery:
+    """Hand the streaming ``lines`` to ``take`` in batches, all that are there or in intervals of ``processing_time``."""
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return lines.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def start_feed_stream(
@@ -214,10 +184,7 @@ def start_feed_stream(
     same folders resumes after the last committed batch. The stream ends with the lines that
     are there, or goes on in intervals of ``processing_time``.
     """
-    writer = FeedBatchWriter(FeedOutputs(lines.sparkSession, output_root))
-    stream = lines.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
-    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
-    return stream.trigger(**trigger).start()
+    return start_batches(lines, FeedBatchWriter(FeedOutputs(lines.sparkSession, output_root)), checkpoint, processing_time)
 
 
 def start_line_dedup_stream(lines: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
