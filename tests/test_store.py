@@ -27,3 +27,14 @@ def test_empty_table_round_trips(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     back = store.write(spark.range(4).where("id < 0"), "empty")
     assert back.count() == 0 and back.columns == ["id"]
+
+
+def test_tables_written_together_fail_one_by_one(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    first, second = store.write_all({"a": spark.range(3), "b": spark.range(5)})
+    assert (first.count(), second.count()) == (3, 5)
+    broken = spark.range(4).selectExpr("assert_true(id < 2) as id")
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        store.write_all({"a": broken, "b": spark.range(7)})
+    assert (store.read("a").count(), store.read("b").count()) == (3, 7)
+    assert store.write_all({}) == []

@@ -92,9 +92,11 @@ def build_master_data(store: TableStore, tx: DataFrame) -> JobResult:
     master came out empty. Returns both masters stacked with an ``entity`` column.
     """
     qc.require_rows(tx, "transactions")
-    customers = store.write(md.master_customers(tx), "master_customers")
-    products = store.write(md.master_products(tx), "master_products")
-    quality = store.write(md.data_quality_summary(tx), "data_quality_summary")
+    customers, products, quality = store.write_all({
+        "master_customers": md.master_customers(tx),
+        "master_products": md.master_products(tx),
+        "data_quality_summary": md.data_quality_summary(tx),
+    })
     counts = qc.check_masters(customers, products, quality).collect()[0].asDict()
     stacked = customers.select(
         F.lit("customers").alias("entity"), "original_name", "standardized_name",
@@ -121,8 +123,7 @@ def build_revenue_reports(store: TableStore, tx: DataFrame) -> JobResult:
     customer = stacked.where(F.col("report") == "customer").select(
         F.col("label").alias("customer_name"), "total_revenue"
     )
-    for name, df in (("revenue_per_product", product), ("monthly_revenue", month), ("customer_revenue", customer)):
-        store.write(df, name)
+    store.write_all({"revenue_per_product": product, "monthly_revenue": month, "customer_revenue": customer})
     tables = {"product": "revenue_per_product", "month": "monthly_revenue", "customer": "customer_revenue"}
     per_report = stacked.groupBy("report").agg(F.count(F.lit(1)).alias("n")).collect()
     counts = {tables[r["report"]]: int(r["n"]) for r in per_report}
@@ -216,8 +217,10 @@ def incremental_feed_load(
 
 def publish_dashboard(store: TableStore) -> None:
     """Publish the dashboard's two tables, made of the published revenue tables."""
-    store.write(rp.top_products(store.read("revenue_per_product")), "dashboard_top_products")
-    store.write(rp.monthly_series(store.read("monthly_revenue")), "dashboard_monthly_series")
+    store.write_all({
+        "dashboard_top_products": rp.top_products(store.read("revenue_per_product")),
+        "dashboard_monthly_series": rp.monthly_series(store.read("monthly_revenue")),
+    })
 
 
 def refresh_warehouse(

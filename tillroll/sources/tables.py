@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,6 +95,16 @@ class TableStore:
         # The schema is known, so reading back needs no pass over the file footers.
         return self.spark.read.schema(df.schema).parquet(version_path)
 
+    def write_all(self, tables: dict[str, DataFrame]) -> list[DataFrame]:
+        """Publish tables that don't read each other, at the same time; return them read back, in order.
+
+        Small tables leave most of a cluster idle when they are written one after another. If one
+        fails, its error is raised once the others have ended; those are published all the same.
+        """
+        with ThreadPoolExecutor(max(len(tables), 1)) as pool:
+            writes = [pool.submit(inheritable_thread_target(self.spark)(self.write), df, name) for name, df in tables.items()]
+        return [w.result() for w in writes]
+
     def remove_unused(self, name: str, at_once: bool = False) -> list[str]:
         """Remove versions of ``name`` that were replaced long enough ago; return those left to others.
 
