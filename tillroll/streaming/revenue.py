@@ -61,8 +61,8 @@ class MonthlyRevenue:
     """The sums that a stream has stored under ``root``; also the stream's ``foreachBatch`` function.
 
     ``list_files`` returns the delivered files (file_name, landed_at, header_line, producer) as of now.
-    Lines of files that aren't listed or landed no later than those taken before are ignored:
-    the latter can only be replays.
+    Ignored are lines of files that aren't listed or have no landing time, and of files that landed no
+    later than those taken before, as these can only be replays.
     """
 
     def __init__(self, spark: SparkSession, root: str, list_files: Callable[[], DataFrame]):
