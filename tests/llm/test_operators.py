@@ -250,6 +250,13 @@ def test_vector_links_equal_all_cosines(spark):
         assert found == {i: (expected[i], groups[i]) for i in groups}
 
 
+def test_vectors_are_stored_once_however_many_meet(spark):
+    vectors = spark.range(500).selectExpr("id as vec_id", "array(1D, id / 1000, 0D) as vector")
+    stored = embedding_dedup._chunks(vectors, 25).collect()
+    assert sorted(i for r in stored for i in np.frombuffer(r.ids, "<i8")) == list(range(500))
+    assert len(stored) == 25 and sum(len(r.vectors) for r in stored) == 500 * 3 * 8
+
+
 def test_shards_are_even_and_hardly_move(spark):
     rows = spark.range(1000).selectExpr("if(id % 3 = 0, 7, id) as key")
     found = sharding.shard_rows(rows, ["key"], 8).collect()

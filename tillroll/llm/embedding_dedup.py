@@ -5,16 +5,18 @@ All vectors are turned by one random rotation, which spreads their differences e
 split into blocks of about ``BLOCK_DIMS`` dimensions. If a pair is within the whole budget, it
 is within a block's share of it in one block at least. So each block is range-joined under its
 share: vectors are binned by their first coordinate in the block, as wide as the share allows,
-and meet those of the same and the next bin. What passes the block is checked over
+and meet those of the same and the neighbouring bins. What passes the block is checked over
 all dimensions in double precision.
 
-A pair may pass several blocks; only the first counts it. Tasks report how many links a
-vector has and who is connected, never pairs, and no task gets more than two chunks of
-``CHUNK_VECTORS`` vectors, however many a bin holds.
+Links may lie between any two vectors, so every two chunks of up to ``CHUNK_VECTORS`` vectors meet in a
+task. Chunks are stored once, and tasks read the two that they compare: the work grows with the square
+of the vectors, what is written only with their number. A pair may pass several blocks; only the first
+counts it. Tasks report how many links a vector has and who is connected, never pairs.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,12 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import checkpoint_root
-from tillroll.llm.meetings import chunk_pairs
 from tillroll.operators.components import connected_components
 
 COSINE = 0.9
 BLOCK_DIMS = 16
 CHUNK_VECTORS = 8192
+MIN_CHUNKS = 8
 _SLICE = 512
 _PAIRS = 100_000
 
@@ -55,9 +57,9 @@ def budgets(dims: int, cosine: float) -> np.ndarray:
     return (2 - 2 * cosine) * sizes / dims + 1e-9
 
 
-def unit_rows(packed: list[bytes]) -> np.ndarray:
-    """Packed double-precision vectors of one length as rows of length 1."""
-    rows = np.frombuffer(b"".join(packed), "<f8").reshape(len(packed), -1)
+def unit_rows(packed: list[bytes], dims: int) -> np.ndarray:
+    """Packed double-precision vectors of ``dims`` dimensions as rows of length 1."""
+    rows = np.frombuffer(b"".join(packed), "<f8").reshape(-1, dims)
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)  # so that squares neither overflow nor vanish
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
@@ -98,20 +100,41 @@ def linked_pairs(units: np.ndarray, turned: np.ndarray, left: np.ndarray, right:
             yield a[linked], b[linked]
 
 
-def _binned(vectors: DataFrame, cosine: float) -> DataFrame:
-    """A row for each vector, block and bin that it is at home in or visits."""
+def bins(turned: np.ndarray, block: int, cosine: float) -> np.ndarray:
+    """The bin of each row in ``block``; rows within its share of the distance are one bin apart at most."""
+    start, limit = blocks_of(turned.shape[1])[block].start, budgets(turned.shape[1], cosine)[block]
+    return np.floor(turned[:, start] / (np.sqrt(limit) + 1e-6)).astype("i4")
 
-    def binned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def meetings(left: np.ndarray, right: np.ndarray | None, cell: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """Rows that meet by their bins ``cell``, and whether each of their pairs comes both ways round.
+
+    ``right`` is None if the rows ``left`` meet each other.
+    """
+    others = left if right is None else right
+    for at in np.unique(cell[left]):
+        ours = left[cell[left] == at]
+        if right is None:
+            yield ours, ours, True
+            yield ours, others[cell[others] == at + 1], False
+        else:
+            yield ours, others[np.abs(cell[others] - at) <= 1], False
+
+
+def _chunks(vectors: DataFrame, chunks: int) -> DataFrame:
+    """The vectors dealt evenly into ``chunks`` partitions, each a row of packed vectors for every length."""
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, rows = defaultdict(list), defaultdict(list)
         for batch in batches:
-            batch = batch.assign(dims=batch["vector"].map(len), vector=batch["vector"].map(lambda v: v.astype("<f8").tobytes()))
-            for dims, part in batch.groupby("dims"):
-                turned = unit_rows(part["vector"].tolist()) @ rotation(dims)
-                for k, (block, limit) in enumerate(zip(blocks_of(dims), budgets(dims, cosine), strict=True)):
-                    cell = np.floor(turned[:, block.start] / (np.sqrt(limit) + 1e-6)).astype("i4")
-                    for visit in (0, 1):
-                        yield part.assign(block=k, bin=cell + visit, home=visit == 0)
+            for vec_id, vector in zip(batch["vec_id"], batch["vector"], strict=True):
+                ids[len(vector)].append(vec_id)
+                rows[len(vector)].append(vector.astype("<f8").tobytes())
+        for dims, found in ids.items():
+            yield pd.DataFrame({"dims": [dims], "ids": [np.array(found, "<i8").tobytes()], "vectors": [b"".join(rows[dims])]})
 
-    return vectors.mapInPandas(binned, "vec_id bigint, dims int, block int, bin int, home boolean, vector binary").withColumn("one", F.lit(1))
+    dealt = vectors.repartition(chunks).mapInPandas(packed, "dims int, ids binary, vectors binary")
+    return dealt.withColumn("chunk", F.monotonically_increasing_id()).checkpoint()
 
 
 def link_vectors(vectors: DataFrame, cosine: float = COSINE, chunk_vectors: int = CHUNK_VECTORS) -> DataFrame:
@@ -127,30 +150,40 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, chunk_vectors: int
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     usable = rows.where(F.col("vec_id").isNotNull() & sound).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    met = chunk_pairs(_binned(usable, cosine), ["dims", "block", "bin"], "vec_id", "one", chunk_vectors)
-
-    def compared(table: pa.Table) -> pa.Table:
-        ids, home, chunk = (table[c].to_numpy() for c in ("vec_id", "home", "chunk"))
-        units = unit_rows([x.as_py() for x in table["vector"]])
+    # A few chunks even for small tables, so that all cores have work.
+    chunks = _chunks(usable, max(MIN_CHUNKS, -(-rows.count() // chunk_vectors)))
+    one, other = (chunks.withColumnsRenamed({c: f"{c}_{side}" for c in chunks.columns}) for side in "ab")
+    # Each task of this join reads its two chunks where they are stored; nothing is shuffled or sent to all.
+    met = one.join(other.hint("shuffle_replicate_nl"), F.col("chunk_a") <= F.col("chunk_b"))
+
+    def compared(pair: dict) -> pa.RecordBatch:
+        ids, packed = np.frombuffer(pair["ids_a"], "<i8"), [pair["vectors_a"]]
+        left, right = np.arange(len(ids)), None
+        if pair["chunk_a"] != pair["chunk_b"]:
+            ids = np.concatenate((ids, np.frombuffer(pair["ids_b"], "<i8")))
+            packed.append(pair["vectors_b"])
+            right = np.arange(len(left), len(ids))
+        units = unit_rows(packed, pair["dims_a"])
         turned = units @ rotation(units.shape[1])
-        block, first, last = (table[c][0].as_py() for c in ("block", "left", "right"))
-        at_home, visiting = np.flatnonzero(home), np.flatnonzero(~home)
-        if first == last:
-            meetings = [(at_home, at_home), (visiting, at_home)]
-        else:
-            ours = chunk == first
-            meetings = [(np.flatnonzero(ours), np.flatnonzero(home & ~ours)), (np.flatnonzero(~home & ~ours), np.flatnonzero(home & ours))]
         links, label = np.zeros(len(ids), "i8"), np.arange(len(ids))
-        for k, (left, right) in enumerate(meetings):
-            for a, b in linked_pairs(units, turned, left, right, block, cosine):
-                links += np.bincount(a, minlength=len(ids))
-                if first != last or k:  # else each pair comes both ways round
-                    links += np.bincount(b, minlength=len(ids))
-                label = merge_labels(label, a, b)
+        for block in range(len(blocks_of(units.shape[1]))):
+            for ours, others, both_ways in meetings(left, right, bins(turned, block, cosine)):
+                for a, b in linked_pairs(units, turned, ours, others, block, cosine):
+                    links += np.bincount(a, minlength=len(ids))
+                    if not both_ways:
+                        links += np.bincount(b, minlength=len(ids))
+                    label = merge_labels(label, a, b)
         some = links > 0
-        return pa.table({"vec_id": ids[some], "links": links[some], "root": ids[label[some]]})
+        return pa.RecordBatch.from_pydict({"vec_id": ids[some], "links": links[some], "root": ids[label[some]]})
+
+    def all_compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                pair = batch.slice(k, 1).to_pylist()[0]
+                if pair["dims_a"] == pair["dims_b"]:
+                    yield compared(pair)
 
-    found = met.groupBy("dims", "block", "bin", "left", "right").applyInArrow(compared, "vec_id bigint, links bigint, root bigint").checkpoint()
+    found = met.mapInArrow(all_compared, "vec_id bigint, links bigint, root bigint").checkpoint()
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     groups = connected_components(found.select(F.col("vec_id").alias("src"), F.col("root").alias("dst")))
     return (
