@@ -197,6 +197,15 @@ def test_classifier_ranks_unseen_documents(spark):
     assert all(r.predicted == r.quality for r in found if r.quality is not None)
 
 
+def test_every_label_counts(spark):
+    # The few poor documents have the highest hashes of their ids.
+    rows = spark.range(25_000).selectExpr("id as doc_id", "int(xxhash64(id) < 9000000000000000000) as quality")
+    table = rows.selectExpr("*", "if(quality = 1, concat('a quiet river runs by the town ', doc_id), '### $$$ | ### $$$ |') as text")
+    assert 50 < table.where("quality = 0").count() < 1000
+    model = quality_classifier.fit_quality(table.select("doc_id", "text"), table.select("doc_id", "quality"))
+    assert quality_classifier.score_quality(table, model).where("predicted != quality").count() == 0
+
+
 def test_statistics_and_learned_rules(spark, documents):
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     found = {r.doc_id: tuple(r[n] for n in names) for r in quality_rules.text_statistics(documents).collect()}
