@@ -61,6 +61,31 @@ def test_split_groups_find_the_same_links(spark, documents):
     assert {i: found.get(i, i) for i in texts} == {i: c for i, (_, c) in brute.jaccard_components(texts).items()}
 
 
+def test_linked_sets_have_an_equal_part():
+    draw = np.random.default_rng(6)
+    for n in (1, 2, 8, 9, 10, 17, 18, 19, 40, 99, 300, 2500):
+        for percent in (90, 95):
+            for _ in range(20):
+                lost = draw.integers(0, n * (100 - percent) // 100 + 1)
+                new = draw.integers(0, ((n - lost) * 100 - percent * n) // percent + 1)
+                one = np.unique(draw.integers(0, 2**64, n, "u8"))
+                other = np.unique(np.append(draw.permutation(one)[lost:], draw.integers(0, 2**64, new, "u8")))
+                parts = [jaccard_join.part_hashes(x, percent) for x in (one, other)]
+                assert np.isin(*parts).any(), (n, percent, lost, new)
+
+
+def test_texts_that_share_a_phrase_are_not_compared(spark, monkeypatch):
+    phrase = lambda i: " ".join(f"p{i}x{k}" for k in range(12))
+    texts = [f"{phrase(i)} {' '.join(f'w{i}x{k}' for k in range(60))} {phrase(i + 1)}" for i in range(60)]
+    texts.append(texts[0] + " more")
+    compared = []
+    links = jaccard_join.linked_components
+    monkeypatch.setattr(jaccard_join, "linked_components", lambda members, *a: compared.append(members.count()) or links(members, *a))
+    found = jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), 3, 90)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 60 for i in range(61)}
+    assert compared == [2]
+
+
 def test_one_of_each_judges_every_text_of_an_id(spark):
     text, other = (" ".join(f"{w}{i}" for i in range(100)) for w in "ab")
     rows = [(1, text), (1, text), (2, text + " more"), (2, other), (3, other), (3, other), (4, ""), (4, ""), (5, text), (None, text), (None, text)]
