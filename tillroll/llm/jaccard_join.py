@@ -279,10 +279,10 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
     meeting = rare_hashes(classes, percent)
     if percent >= 2 * SMALL_PART * (100 - percent):
         shared = meeting.groupBy("hash").count().where("count > 1")
-        sets = sets_of(meeting.join(shared, "hash", "left_semi").select("rep").distinct()).checkpoint()
-        members = sets.join(candidate_groups(equal_parts(sets, percent)), "rep").select("group", "rep", "hashes")
-    else:  # parts would have too few shingles to tell more than one rare hash
-        members = sets_of(candidate_groups(meeting))
+        # Most of these sets meet no other, so only their parts are stored; the few that do are made again.
+        meeting = equal_parts(sets_of(meeting.join(shared, "hash", "left_semi").select("rep").distinct()), percent)
+    # Below that percentage parts would have too few shingles to tell more than one rare hash.
+    members = sets_of(candidate_groups(meeting))
     found = linked_components(members, percent).withColumnsRenamed({"node": "rep"})
     joined = classes.select("f1", "f2", "n", "rep").join(found, "rep", "left").select(
         "f1", "f2", "n", F.coalesce("component", "rep").alias("component_id")

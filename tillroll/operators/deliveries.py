@@ -37,8 +37,9 @@ def delivery_outcomes(assessed: DataFrame, feed_files: DataFrame, manifests: Dat
 
     A line's checksum is that of :func:`line_checksum`. The sum does not depend on the order of lines.
     """
-    received = assessed.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum(line_checksum()).alias("_sum"), F.max("file_failure").alias("_failure")
+    counted = assessed.groupBy("source_file", "file_failure").agg(F.count(F.lit(1)).alias("_lines"), F.sum(line_checksum()).alias("_sum"))
+    received = counted.groupBy("source_file").agg(
+        F.sum("_lines").alias("_lines"), F.sum("_sum").alias("_sum"), F.max("file_failure").alias("_failure")
     )
     files = feed_files.select("file_name", F.lit(True).alias("_arrived"))
     announced = manifests.select("file_name", "line_count", "content_sum", F.lit(True).alias("_announced"))

@@ -78,7 +78,7 @@ class FeedOutputs:
 
     def quarantine(self, feed_files: DataFrame) -> DataFrame:
         """Lines kept out of the fact table, with the reason."""
-        return ingest.quarantined_lines(ingest.judge_lines(self.tables.read("lines"), feed_files))
+        return ingest.quarantined_lines(ingest.judge_lines(ingest.mark_repeated_ids(self.tables.read("lines")), feed_files))
 
     def file_report(self, feed_files: DataFrame) -> DataFrame:
         """Every listed file's outcome after what has streamed in so far."""
