@@ -62,6 +62,18 @@ def test_a_run_for_each_month(spark, monkeypatch):
     assert pipeline.file_reports(facts).where("status = 'failed'").count() == 1
 
 
+def test_the_feed_is_typed_once_for_all_months(spark, monkeypatch):
+    sale = lambda i: [str(i), "Ann", "Robot", "1", "10", "2024-05-05"]
+    lines = feed(spark, [("a", 2, sale(1)), ("b", 2, sale(2)), ("c", 2, sale(3))])
+    listed = _files(spark, [(n, dt.datetime(2025, k, 1, tzinfo=UTC), HEADER) for k, n in enumerate("abc", 1)])
+    marked_lines, calls = ingest.marked_lines, []
+    monkeypatch.setattr(ingest, "marked_lines", lambda rows: calls.append(1) or marked_lines(rows))
+    store, facts = _start(spark)
+    rows = pipeline.backfill_warehouse(store, facts, lines, listed, RUN).table.orderBy("run_month").collect()
+    assert [(r.files_loaded, r.fact_rows) for r in rows] == [(1, 10), (1, 11), (1, 12)]
+    assert len(calls) == 1 and not facts.state().kept
+
+
 def test_bad_deliveries_are_taken_back(spark):
     sale = lambda i, price="50": [str(i), "Ann", "TV", "1", price, "2024-05-05"]
     lines = feed(spark, [("sales_data.csv", 2, sale(1)), ("new bad", 2, sale(1)), ("new good", 2, sale(1)), ("unannounced", 2, sale(1)), ("dup", 2, sale(1)), ("dup", 3, sale(1))])
