@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
+
+from tests.fixtures import HEADER, feed, files
+from tillroll.operators import ingest
 from tillroll.operators import masterdata as md
 from tillroll.operators import revenue as rv
 from tillroll.operators import reports as rp
+from tillroll.plans import pipeline
 from tillroll.plans.inputs import Inputs
 
 
@@ -12,6 +17,16 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def long_file_list(spark):
+    """Plan as if the list of files were too long for Spark to broadcast it unasked."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, previous)
+
+
 def test_revenue_reports_scan_only_needed_columns(spark, sf001):
     tx = Inputs(spark, sf001).transactions
     plan = _plan(rv.revenue_reports(rv.with_revenue(rv.enrich_transactions(tx))))
@@ -31,3 +46,11 @@ def test_top_products_is_a_bounded_top_k(spark, sf001):
     tx = Inputs(spark, sf001).transactions
     top = rp.top_products(rv.revenue_per_product(rv.with_revenue(rv.enrich_transactions(tx))))
     assert "TakeOrderedAndProject" in _plan(top)
+
+
+def test_judging_lines_does_not_move_them(spark, long_file_list):
+    landed = files(spark, [("a.csv", HEADER)])
+    lines = pipeline._lines_of(landed, feed(spark, [("a.csv", 2, ["1", "Ann", "TV", "1", "50", "2024-01-05"])]))
+    judged = ingest.judge_lines(ingest.marked_lines(lines), landed)
+    assert "SortMergeJoin" not in _plan(judged)
+    assert [r.loaded for r in judged.collect()] == [True]
