@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
-from tests.fixtures import HEADER, feed, files
+from tests.fixtures import HEADER, feed, files, golden_fact
 from tillroll.operators import ingest
 from tillroll.operators import masterdata as md
 from tillroll.operators import revenue as rv
 from tillroll.operators import reports as rp
 from tillroll.plans import pipeline
 from tillroll.plans.inputs import Inputs
+from tillroll.sources.facts import FactTable
 
 
 def _plan(df) -> str:
@@ -54,3 +57,11 @@ def test_judging_lines_does_not_move_them(spark, long_file_list):
     judged = ingest.judge_lines(ingest.marked_lines(lines), landed)
     assert "SortMergeJoin" not in _plan(judged)
     assert [r.loaded for r in judged.collect()] == [True]
+
+
+def test_reading_sales_with_replaced_files_does_not_move_them(spark, long_file_list):
+    facts = FactTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    first = facts.put_files(golden_fact(spark), facts.state())
+    second = facts.put_files(golden_fact(spark).limit(1), first)
+    assert second.incomplete and "SortMergeJoin" not in _plan(facts.read(second))
+    assert facts.read(second).count() == 1
