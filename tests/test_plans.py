@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from tests.fixtures import HEADER, feed, files, golden_fact
+from tests.fixtures import HEADER, LOADED_AT, feed, files, golden_fact
 from tillroll.operators import ingest
 from tillroll.operators import masterdata as md
 from tillroll.operators import revenue as rv
@@ -14,6 +14,7 @@ from tillroll.operators import reports as rp
 from tillroll.plans import pipeline
 from tillroll.plans.inputs import Inputs
 from tillroll.sources.facts import FactTable
+from tillroll.sources.tables import TableStore
 
 
 def _plan(df) -> str:
@@ -65,3 +66,16 @@ def test_reading_sales_with_replaced_files_does_not_move_them(spark, long_file_l
     second = facts.put_files(golden_fact(spark).limit(1), first)
     assert second.incomplete and "SortMergeJoin" not in _plan(facts.read(second))
     assert facts.read(second).count() == 1
+
+
+def test_marking_restored_sales_does_not_move_them(spark, long_file_list):
+    facts = FactTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    before = facts.put_files(golden_fact(spark), facts.state())
+    landed = files(spark, [("sales_data.csv", HEADER)])
+    lines = feed(spark, [("sales_data.csv", 2, ["1", "Ann", "TV", "1", "50", "2024-01-05"])])
+    pipeline.incremental_feed_load(facts, lines, landed, None, LOADED_AT)
+    outcomes = spark.createDataFrame([("sales_data.csv", "truncated")], "file_name string, outcome string")
+    corrected = pipeline.withdraw_deliveries(store, facts, outcomes, before).table
+    assert "SortMergeJoin" not in _plan(corrected)
+    assert [r.restored for r in corrected.collect()] == [True] * 9
