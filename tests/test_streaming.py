@@ -13,6 +13,7 @@ from tests.fixtures import HEADER, feed, files
 from tillroll.operators import ingest, masterdata as md, reports, revenue as rv
 from tillroll.plans import streaming
 from tillroll.plans.inputs import Inputs
+from tillroll.sources.tables import BatchTables
 from tillroll.streaming.feed import FEED_LINE_SCHEMA, FeedBatchWriter, FeedOutputs, start_feed_stream
 
 
@@ -61,6 +62,35 @@ def test_files_cut_anywhere_give_the_batch_load(spark):
     _matches_batch(out, rows, relisted)
 
 
+def test_batches_of_replayed_lines_and_missing_values(spark):
+    # Made-up lines: a whole file comes again, with one line more the third time; names, products and ids are missing.
+    sale = ["1", None, "TV", "1", "50", "2024-01-05"]
+    first = [("a", 2, sale), ("a", 3, ["2", "", None, "2", None, None]), ("a", 4, [None] * 6), ("b", 2, [None, "Ann", "TV", "1", "5", None])]
+    batches = [first, first, [*first, ("a", 5, ["3", " ann", " tv ", "1", "7", ""])], [("c", 2, sale), ("c", 2, sale)]]
+    listed = files(spark, [(n, HEADER) for n in "abc"])
+    out = FeedOutputs(spark, _folder())
+    for k, lines in enumerate(batches):
+        FeedBatchWriter(out)(feed(spark, lines), k)
+    _matches_batch(out, feed(spark, sum(batches, [])), listed)
+    assert {r.file_name: r.lines_replayed for r in out.file_report(listed).collect()} == {"a": 6, "b": 2, "c": 1}
+
+
+def test_lines_are_stored_as_they_come_and_summed_together(spark, monkeypatch):
+    plans, write = {}, BatchTables.write
+
+    def noting(self, df, name, batch_id):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        write(self, df, name, batch_id)
+
+    monkeypatch.setattr(BatchTables, "write", noting)
+    writer = FeedBatchWriter(FeedOutputs(spark, _folder()))
+    for k, name in enumerate(["a", "b", "a"]):
+        writer(feed(spark, [(name, 2 + k, ["1", "Ann", "TV", "1", "50", "2024-01-05"])]), k)
+        assert "InMemoryTableScan" not in plans["lines"], "typed lines are not cached"
+        assert ("Join" in plans["lines"]) == (k == 2), "only lines of files that have come before are compared"
+        assert "InMemoryTableScan" in plans["files"] and "InMemoryTableScan" in plans["products"]
+
+
 def test_restarted_stream_equals_the_batch_load(spark, sf0001):
     inputs = Inputs(spark, sf0001)
     root = _folder()

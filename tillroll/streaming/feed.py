streaming_feed_load: store new lines as they come instead of caching them

Symptom: each batch of the feed stream kept all its typed lines in Spark's cache, wide text included, only to write them and count rows per file; then it read the stored lines four times for its sums.
Evidence: on 2.6 million lines, filling and reading that cache were the costliest stages, and a quarter of the lines were typed twice while it filled.
Fix: typed lines go straight to storage, and are compared with earlier lines only if their files have come before; files and products are summed in one pass over them. Only those small sums are cached. A batch after the first reads the names of its files from the source first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1568 -> 929 s, shuffle 3.09 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 1.54 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 7498 -> 3859 s, shuffle 20.15 -> 20.63 GB, spill 10.48 -> 9.55 GB, read 61.46 -> 9.95 GB, longest task 65 -> 32 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1320 -> 894 s, shuffle 2.87 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 1.47 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -117,55 +117,65 @@ class FeedBatchWriter:
         self.tables = outputs.tables
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        received = ingest.typed_lines(batch).persist()
-        try:
-            earlier = self._earlier_lines(received, batch_id)
-            is_same = F.col("n.source_file").eqNullSafe(F.col("e.source_file")) & F.col("n.line_no").eqNullSafe(
-                F.col("e.line_no")
-            )
-            new = received.alias("n").join(earlier.alias("e"), is_same, "left_anti")
-            self.tables.write(new, "lines", batch_id)
-            self._write_sums(received, earlier, batch_id)
-        finally:
-            received.unpersist()
-
-    def _earlier_lines(self, received: DataFrame, batch_id: int) -> DataFrame:
-        """Stored lines of this batch's files, read only from the batches that hold any."""
-        names = received.select("source_file").distinct()
-        holding = self.tables.read("files", below=batch_id).join(names, "source_file", "left_semi")
-        batches = [r[0] for r in holding.select("batch_id").distinct().collect()]
-        lines = self.tables.read("lines", below=batch_id).where(F.col("batch_id").isin(batches))
-        return lines.select("source_file", "line_no", "t_transaction_id", "reject_reason")
-
-    def _write_sums(self, received: DataFrame, earlier: DataFrame, batch_id: int) -> None:
+        batches = self._earlier_batches(batch, batch_id)
+        earlier = self.tables.read("lines", below=batch_id).where(F.col("batch_id").isin(batches))
+        is_same = F.col("n.source_file").eqNullSafe(F.col("e.source_file")) & F.col("n.line_no").eqNullSafe(
+            F.col("e.line_no")
+        )
+        new = ingest.typed_lines(batch).alias("n").join(earlier.select("source_file", "line_no").alias("e"), is_same, "left_anti")
+        self.tables.write(new, "lines", batch_id)
+        self._write_sums(batch if batches else None, earlier, batch_id)
+
+    def _earlier_batches(self, batch: DataFrame, batch_id: int) -> list[int]:
+        """The batches before this one that hold lines of its files."""
+        files = self.tables.read("files", below=batch_id)
+        if files.isEmpty():
+            return []
+        holding = files.join(batch.select("source_file").distinct(), "source_file", "left_semi")
+        return [r[0] for r in holding.select("batch_id").distinct().collect()]
+
+    def _write_sums(self, batch: DataFrame | None, earlier: DataFrame, batch_id: int) -> None:
+        """Store the sums of the new lines. ``batch`` is only needed if some of its rows may repeat ``earlier`` lines."""
         new = self.tables.read("lines").where(F.col("batch_id") == batch_id)
         accepted = F.col("reject_reason").isNull()
         sales = new.where(accepted)
-        ids = ["source_file", "t_transaction_id"]
+        product = standardize_name(F.col("t_product_name")).alias("product_name")
+        revenue = F.sum(F.when(accepted, F.col("t_price") * F.col("t_quantity"))).cast(REVENUE_SUM)
+        # Files and products are summed in one pass over the lines.
+        per_product = new.groupBy("source_file", product).agg(
+            F.sum("copies").alias("copies"),
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(accepted).alias("accepted"),
+            F.max("_too_long").alias("too_long"),
+            revenue.alias("total_revenue"),
+        ).persist()
+        try:
+            received = per_product if batch is None else batch.withColumn("copies", F.lit(1))
+            self._write_files(received, per_product, sales.unionByName(earlier.where(accepted)), batch_id)
+            sold = per_product.where("accepted > 0").select("source_file", "product_name", "total_revenue")
+            self.tables.write(sold, "products", batch_id)
+        finally:
+            per_product.unpersist()
+        named = sales.where(F.col("t_customer_name").isNotNull())
+        spellings = named.groupBy("source_file", F.col("t_customer_name").alias("original_name"))
+        self.tables.write(spellings.agg(F.count(F.lit(1)).alias("record_count")), "customers", batch_id)
+
+    def _write_files(self, received: DataFrame, per_product: DataFrame, sales: DataFrame, batch_id: int) -> None:
         repeated = (
-            sales.select(*ids)
-            .unionByName(earlier.where(accepted).select(*ids))
-            .groupBy(*ids)
+            sales.groupBy("source_file", "t_transaction_id")
             .count()
             .where("count > 1")
             .select("source_file", F.lit(True).alias("duplicate_id"))
             .distinct()
         )
         rows = received.groupBy("source_file").agg(F.sum("copies").alias("rows"))
-        read = new.groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("lines"), F.count_if(accepted).alias("accepted"), F.max("_too_long").alias("too_long")
+        read = per_product.groupBy("source_file").agg(
+            F.sum("lines").alias("lines"), F.sum("accepted").alias("accepted"), F.max("too_long").alias("too_long")
         )
         files = rows.join(read, "source_file", "left").join(repeated, "source_file", "left")
         files = files.fillna(0, ["lines", "accepted"]).fillna(False, ["duplicate_id", "too_long"])
         self.tables.write(files, "files", batch_id)
 
-        revenue = F.sum(F.col("t_price") * F.col("t_quantity")).cast(REVENUE_SUM)
-        product = standardize_name(F.col("t_product_name")).alias("product_name")
-        self.tables.write(sales.groupBy("source_file", product).agg(revenue.alias("total_revenue")), "products", batch_id)
-        named = sales.where(F.col("t_customer_name").isNotNull())
-        spellings = named.groupBy("source_file", F.col("t_customer_name").alias("original_name"))
-        self.tables.write(spellings.agg(F.count(F.lit(1)).alias("record_count")), "customers", batch_id)
-
 
 def start_batches(
     lines: DataFrame, take: Callable[[DataFrame, int], None], checkpoint: str, processing_time: str | None = None
