@@ -6,9 +6,11 @@ import tempfile
 
 import pytest
 
+from tests.compare import multiset
 from tests.fixtures import HEADER, LOADED_AT, feed, files, golden_fact
 from tillroll.operators import ingest
 from tillroll.operators import masterdata as md
+from tillroll.operators import quality as qc
 from tillroll.operators import revenue as rv
 from tillroll.operators import reports as rp
 from tillroll.plans import pipeline
@@ -52,6 +54,33 @@ def test_top_products_is_a_bounded_top_k(spark, sf001):
     assert "TakeOrderedAndProject" in _plan(top)
 
 
+def test_masters_and_quality_read_the_sales_once(spark, sf0001, monkeypatch):
+    plans, write = {}, TableStore.write
+
+    def noting(self, df, name):
+        plans[name] = _plan(df)
+        return write(self, df, name)
+
+    monkeypatch.setattr(TableStore, "write", noting)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    pipeline.build_master_data(store, Inputs(spark, sf0001).transactions)
+    assert set(plans) == {"master_customers", "master_products", "data_quality_summary"}
+    assert not [name for name, plan in plans.items() if "store_transactions" in plan]
+
+
+def test_masters_of_missing_and_repeated_names(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    sales = golden_fact(spark)
+    tx = sales.unionByName(sales)
+    pipeline.build_master_data(store, tx)
+    for name, table in {"master_customers": md.master_customers, "master_products": md.master_products, "data_quality_summary": md.data_quality_summary}.items():
+        assert multiset(store.read(name).collect()) == multiset(table(tx).collect())
+    with pytest.raises(qc.CheckFailed, match="no transactions"):
+        pipeline.build_master_data(store, tx.limit(0))
+    with pytest.raises(qc.CheckFailed, match="empty"):  # sales, but no customer has a name
+        pipeline.build_master_data(store, tx.where("customer_name IS NULL"))
+
+
 def test_judging_lines_does_not_move_them(spark, long_file_list):
     landed = files(spark, [("a.csv", HEADER)])
     lines = pipeline._lines_of(landed, feed(spark, [("a.csv", 2, ["1", "Ann", "TV", "1", "50", "2024-01-05"])]))

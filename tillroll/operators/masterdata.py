@@ -7,7 +7,9 @@ collapse them per key.
 
 All of these are one aggregation over the fact table. Spark aggregates partially on every
 partition before the shuffle, so a hot spelling (a large account written the same way in
-millions of sales) costs one partial row per partition, not a hot task.
+millions of sales) costs one partial row per partition, not a hot task. A job that needs
+both masters and the quality summary stores :func:`name_counts` once and gives it to each as
+``counts``; then only that reads the sales.
 """
 
 from __future__ import annotations
@@ -61,12 +63,17 @@ def name_counts(tx: DataFrame) -> DataFrame:
     return stacked.groupBy("entity", "name").agg(F.count(F.lit(1)).alias("record_count"))
 
 
-def _master(tx: DataFrame, column: str, key_name: str) -> DataFrame:
-    counts = (
-        tx.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("original_name"))
-        .agg(F.count(F.lit(1)).alias("record_count"))
-    )
+def _master(tx: DataFrame, entity: str, counts: DataFrame | None) -> DataFrame:
+    column, key_name = ENTITY_COLUMNS[entity], KEY_COLUMNS[entity]
+    if counts is None:
+        counts = (
+            tx.where(F.col(column).isNotNull())
+            .groupBy(F.col(column).alias("original_name"))
+            .agg(F.count(F.lit(1)).alias("record_count"))
+        )
+    else:
+        named = counts.where((F.col("entity") == entity) & F.col("name").isNotNull())
+        counts = named.select(F.col("name").alias("original_name"), "record_count")
     name = F.col("original_name")
     return counts.select(
         "original_name",
@@ -76,23 +83,23 @@ def _master(tx: DataFrame, column: str, key_name: str) -> DataFrame:
     )
 
 
-def master_customers(tx: DataFrame) -> DataFrame:
+def master_customers(tx: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """One row per non-NULL customer spelling: standardized_name, customer_key, record_count."""
-    return _master(tx, "customer_name", "customer_key")
+    return _master(tx, "customers", counts)
 
 
-def master_products(tx: DataFrame) -> DataFrame:
+def master_products(tx: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """One row per non-NULL product spelling: standardized_name, product_key, record_count."""
-    return _master(tx, "product_name", "product_key")
+    return _master(tx, "products", counts)
 
 
-def data_quality_summary(tx: DataFrame) -> DataFrame:
+def data_quality_summary(tx: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Two rows, customers and products: total rows, distinct raw names, repeats.
 
     NULL counts as one distinct name. An empty table still gives both rows, as zeros,
     because a two-row zero frame is added before the final aggregation.
     """
-    per_name = name_counts(tx)
+    per_name = name_counts(tx) if counts is None else counts
     per_entity = per_name.groupBy("entity").agg(
         F.sum("record_count").alias("total_records"),
         F.count(F.lit(1)).alias("unique_records"),
