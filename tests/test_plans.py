@@ -8,6 +8,7 @@ import pytest
 
 from tests.compare import multiset
 from tests.fixtures import HEADER, LOADED_AT, feed, files, golden_fact
+from tillroll.functions.parsing import INTEGER_FORM, ISO_DATE_FORM
 from tillroll.operators import ingest
 from tillroll.operators import masterdata as md
 from tillroll.operators import quality as qc
@@ -81,6 +82,19 @@ def test_masters_of_missing_and_repeated_names(spark):
         pipeline.build_master_data(store, tx.where("customer_name IS NULL"))
 
 
+def test_each_field_of_a_line_is_parsed_once(spark):
+    # Made-up lines with missing, blank and faulty fields.
+    good = ["1", "Ann", "TV", "1", "50", "2024-01-05"]
+    bad = {0: None, 3: " ", 4: "1e3", 5: "2024-02-30"}
+    lines = [good, *[[*good[:k], v, *good[k + 1 :]] for k, v in bad.items()], good[:5], ["1", None, "", "2", None, " "]]
+    typed = ingest.typed_lines(feed(spark, [("a.csv", n, line) for n, line in enumerate(lines)]))
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(form) for form in (ISO_DATE_FORM, INTEGER_FORM)] == [1, 1]
+    assert [r.reject_reason for r in typed.orderBy("line_no").collect()] == [
+        None, "transaction_id", "quantity", "price", "sale_date", "malformed", None,
+    ]
+
+
 def test_judging_lines_does_not_move_them(spark, long_file_list):
     landed = files(spark, [("a.csv", HEADER)])
     lines = pipeline._lines_of(landed, feed(spark, [("a.csv", 2, ["1", "Ann", "TV", "1", "50", "2024-01-05"])]))

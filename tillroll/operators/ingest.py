streaming_customer_master: parse each field of a feed line once

Symptom: typing a feed line parsed its id, quantity, price and date twice, once for the value and once more for the reason to reject the line.
Evidence: Spark's optimized plan of typed_lines held every parser twice, in the stage that takes the most CPU time of streaming_customer_master.
Fix: the reason now looks at the typed columns. All jobs that load the feed use this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1303 -> 1067 s, shuffle 3.26 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 1.27 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6058 -> 4342 s, shuffle 21.15 -> 21.63 GB, spill 10.48 -> 9.55 GB, read 47.08 -> 8.98 GB, longest task 31 -> 36 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1380 -> 949 s, shuffle 2.87 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 1.19 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -68,35 +68,32 @@ def type_fields(
     rejecting; an empty or missing id or quantity rejects. Prices and dates are read by
     ``to_price`` and ``to_day``.
     """
-    tid = parse_bigint(F.col("transaction_id"))
-    qty = parse_truncated_int(F.col("quantity"))
-    price = to_price(F.col("price"))
-    day = to_day(F.col("sale_date"))
-
-    def bad_optional(raw: str, parsed) -> F.Column:
-        return F.col(raw).isNotNull() & ~is_blank_field(F.col(raw)) & parsed.isNull()
-
-    reason = (
-        F.when(F.col("field_count") != 6, "malformed")
-        .when(tid.isNull(), "transaction_id")
-        .when(qty.isNull(), "quantity")
-        .when(bad_optional("price", price), "price")
-        .when(bad_optional("sale_date", day), "sale_date")
-    )
 
     def name(raw: str):
         return F.when(F.col(raw) != "", F.col(raw))
 
-    return lines.select(
+    typed = lines.select(
         "*",
-        tid.alias("t_transaction_id"),
+        parse_bigint(F.col("transaction_id")).alias("t_transaction_id"),
         name("customer_name").alias("t_customer_name"),
         name("product_name").alias("t_product_name"),
-        qty.alias("t_quantity"),
-        price.alias("t_price"),
-        day.alias("t_sale_date"),
-        reason.alias("reject_reason"),
+        parse_truncated_int(F.col("quantity")).alias("t_quantity"),
+        to_price(F.col("price")).alias("t_price"),
+        to_day(F.col("sale_date")).alias("t_sale_date"),
+    )
+
+    def bad_optional(raw: str) -> F.Column:
+        return F.col(raw).isNotNull() & ~is_blank_field(F.col(raw)) & F.col(f"t_{raw}").isNull()
+
+    # The reason refers to the typed columns, so that Spark parses each field once.
+    reason = (
+        F.when(F.col("field_count") != 6, "malformed")
+        .when(F.col("t_transaction_id").isNull(), "transaction_id")
+        .when(F.col("t_quantity").isNull(), "quantity")
+        .when(bad_optional("price"), "price")
+        .when(bad_optional("sale_date"), "sale_date")
     )
+    return typed.withColumn("reject_reason", reason)
 
 
 def coerce_feed_rows(feed_rows: DataFrame) -> DataFrame:
